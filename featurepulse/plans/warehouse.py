@@ -11,7 +11,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from featurepulse.functions.time import utc_date
-from featurepulse.operators import activity, counts, delivery, latency, metrics, summaries
+from featurepulse.operators import (
+    activity,
+    counts,
+    delivery,
+    latency,
+    metrics,
+    summaries,
+    validation,
+)
+from featurepulse.plans import ingest
+from featurepulse.session import scratch_path
 from featurepulse.sources import tables
 
 
@@ -198,3 +208,43 @@ def late_arrival_profile(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def events_by_time(spark: SparkSession, base_dir: str) -> DataFrame:
     return delivery.events_by_time(_events(spark, base_dir))
+
+
+# --- landed files: validation and ingest -------------------------------------------
+
+
+def _landed(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
+    return tables.event_log_rows(spark, base_dir), tables.landing_files(spark, base_dir)
+
+
+def required_columns(spark: SparkSession, base_dir: str) -> DataFrame:
+    return validation.required_columns(tables.landing_files(spark, base_dir))
+
+
+def normalize_timestamps(spark: SparkSession, base_dir: str) -> DataFrame:
+    return validation.normalize_timestamps(tables.event_log_rows(spark, base_dir))
+
+
+def coerce_latency(spark: SparkSession, base_dir: str) -> DataFrame:
+    return validation.coerce_latency(tables.event_log_rows(spark, base_dir))
+
+
+def timestamp_validation(spark: SparkSession, base_dir: str) -> DataFrame:
+    return validation.timestamp_validation(tables.event_log_rows(spark, base_dir))
+
+
+def identifier_validation(spark: SparkSession, base_dir: str) -> DataFrame:
+    return validation.identifier_validation(tables.event_log_rows(spark, base_dir))
+
+
+def ingest_rejections(spark: SparkSession, base_dir: str) -> DataFrame:
+    rows, files = _landed(spark, base_dir)
+    return validation.ingest_rejections(rows, files)
+
+
+def ingest_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Run the ingest job into a fresh folder and read the written events back."""
+    rows, files = _landed(spark, base_dir)
+    out = scratch_path(spark, "ingest")
+    result = ingest.run_ingest(spark, rows, files, f"{out}/events", f"{out}/rejected")
+    return spark.read.parquet(result.events_path)
