@@ -15,8 +15,10 @@ from featurepulse.operators import (
     activity,
     counts,
     delivery,
+    graph,
     latency,
     metrics,
+    sessions,
     summaries,
     validation,
 )
@@ -248,3 +250,14 @@ def ingest_job(spark: SparkSession, base_dir: str) -> DataFrame:
     out = scratch_path(spark, "ingest")
     result = ingest.run_ingest(spark, rows, files, f"{out}/events", f"{out}/rejected")
     return spark.read.parquet(result.events_path)
+
+
+# --- sessions and navigation -----------------------------------------------------
+
+
+def sessionize_events(spark: SparkSession, base_dir: str) -> DataFrame:
+    return sessions.sessionize_events(_events(spark, base_dir))
+
+
+def feature_transition_rank(spark: SparkSession, base_dir: str) -> DataFrame:
+    return graph.feature_transition_rank(_events(spark, base_dir))
