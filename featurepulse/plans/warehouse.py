@@ -18,13 +18,16 @@ from featurepulse.operators import (
     graph,
     latency,
     metrics,
+    rollups,
     sessions,
+    storage,
     summaries,
     validation,
 )
-from featurepulse.plans import ingest
+from featurepulse.plans import daily, ingest, reports
 from featurepulse.session import scratch_path
-from featurepulse.sources import tables
+from featurepulse.sources import sinks, tables
+from featurepulse.sources.optional import optional_parquet
 
 
 def _events(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -261,3 +264,104 @@ def sessionize_events(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def feature_transition_rank(spark: SparkSession, base_dir: str) -> DataFrame:
     return graph.feature_transition_rank(_events(spark, base_dir))
+
+
+# --- report jobs -------------------------------------------------------------------
+
+
+def report_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Reports over the daily metrics of the events, written to a fresh folder; the summary row."""
+    events = _events(spark, base_dir)
+    out = scratch_path(spark, "report")
+    metrics_path = daily.run_daily_metrics(spark, events, f"{out}/daily_metrics")
+    written = reports.write_reports(
+        spark, spark.read.parquet(metrics_path), f"{out}/reports", tables.table_path(base_dir, tables.USAGE_EVENTS)
+    )
+    return written.summary
+
+
+def rollup_report_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Reports over the archived rollup table as stored; the summary row."""
+    out = scratch_path(spark, "rollup-report")
+    return reports.write_reports(spark, _rollups(spark, base_dir), out).summary
+
+
+def raw_report_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Reports straight from raw events; the summary row."""
+    path = tables.table_path(base_dir, tables.USAGE_EVENTS)
+    out = scratch_path(spark, "raw-report")
+    return reports.write_reports(spark, _events(spark, base_dir), out, path).summary
+
+
+def csv_to_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Landed rows -> ingest -> daily metrics -> reports; the summary row."""
+    rows, files = _landed(spark, base_dir)
+    out = scratch_path(spark, "csv-to-report")
+    result = ingest.run_ingest(spark, rows, files, f"{out}/events", f"{out}/rejected")
+    events = spark.read.parquet(result.events_path)
+    metrics_path = daily.run_daily_metrics(spark, events, f"{out}/daily_metrics")
+    written = reports.write_reports(
+        spark, spark.read.parquet(metrics_path), f"{out}/reports", result.events_path
+    )
+    return written.summary
+
+
+def optional_events_scan(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The events table read as an optional report input (present here)."""
+    return optional_parquet(spark, tables.table_path(base_dir, tables.USAGE_EVENTS))
+
+
+# --- sinks -------------------------------------------------------------------------
+
+
+def events_parquet_sink(spark: SparkSession, base_dir: str) -> DataFrame:
+    out = scratch_path(spark, "events-parquet")
+    return spark.read.parquet(sinks.write_events_parquet(spark, _events(spark, base_dir), out))
+
+
+def metrics_parquet_sink(spark: SparkSession, base_dir: str) -> DataFrame:
+    out = scratch_path(spark, "metrics-parquet")
+    return spark.read.parquet(daily.run_daily_metrics(spark, _events(spark, base_dir), out))
+
+
+def events_csv_export(spark: SparkSession, base_dir: str) -> DataFrame:
+    events = _events(spark, base_dir)
+    out = scratch_path(spark, "events-csv")
+    return sinks.read_events_csv(spark, sinks.write_events_csv(spark, events, out), events.schema)
+
+
+# --- rollup archive ----------------------------------------------------------------
+
+
+def rollup_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return rollups.rollup_conflicts(_rollups(spark, base_dir))
+
+
+def reconcile_rollups_with_events(spark: SparkSession, base_dir: str) -> DataFrame:
+    computed = counts.daily_feature_events(_events(spark, base_dir))
+    return rollups.reconcile_counts(_rollups(spark, base_dir), computed)
+
+
+def daily_metrics_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Merge recomputed metrics into a copy of the rollup table in a fresh folder."""
+    out = scratch_path(spark, "rollups")
+    path = daily.upsert_into_rollups(spark, _events(spark, base_dir), _rollups(spark, base_dir), out)
+    return spark.read.parquet(path)
+
+
+def backfill_daily_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Metrics for April 2026 only, written as a backfill into a fresh metrics folder."""
+    out = scratch_path(spark, "backfill")
+    path = daily.run_backfill(spark, _events(spark, base_dir), out, "2026-04-01", "2026-04-30")
+    return spark.read.parquet(path)
+
+
+# --- storage -----------------------------------------------------------------------
+
+
+def storage_footprint(spark: SparkSession, base_dir: str) -> DataFrame:
+    return storage.storage_footprint(tables.dataset_files(spark, base_dir))
+
+
+def storage_footprint_by_partition(spark: SparkSession, base_dir: str) -> DataFrame:
+    return storage.storage_footprint_by_partition(tables.dataset_files(spark, base_dir))
