@@ -13,11 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from featurepulse.functions.time import utc_date
 from featurepulse.operators import (
     activity,
+    approx,
     counts,
     delivery,
+    enrich,
     graph,
     latency,
     metrics,
+    models,
     rollups,
     sessions,
     storage,
@@ -365,3 +368,42 @@ def storage_footprint(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def storage_footprint_by_partition(spark: SparkSession, base_dir: str) -> DataFrame:
     return storage.storage_footprint_by_partition(tables.dataset_files(spark, base_dir))
+
+
+# --- enrichment, approximations and models ------------------------------------------
+
+
+def latency_enrichment(spark: SparkSession, base_dir: str, seed: int = 42) -> DataFrame:
+    return enrich.enrich_latency(_events(spark, base_dir), seed)
+
+
+def latency_model_fit(spark: SparkSession, base_dir: str) -> DataFrame:
+    return enrich.latency_model_fit(_events(spark, base_dir))
+
+
+def approx_daily_active_users(spark: SparkSession, base_dir: str) -> DataFrame:
+    return approx.approx_daily_active_users(_events(spark, base_dir))
+
+
+def approx_rolling_active_users(spark: SparkSession, base_dir: str) -> DataFrame:
+    return approx.approx_rolling_active_users(_events(spark, base_dir), 30)
+
+
+def approx_feature_distinct_users(spark: SparkSession, base_dir: str) -> DataFrame:
+    return approx.approx_feature_distinct_users(_events(spark, base_dir))
+
+
+def sampled_feature_usage(spark: SparkSession, base_dir: str, seed: int = 17) -> DataFrame:
+    return approx.sampled_feature_usage(_events(spark, base_dir), seed)
+
+
+def heavy_users(spark: SparkSession, base_dir: str) -> DataFrame:
+    return approx.heavy_users(_events(spark, base_dir), 0.01)
+
+
+def dau_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
+    return models.dau_forecast(_events(spark, base_dir))
+
+
+def user_usage_segments(spark: SparkSession, base_dir: str) -> DataFrame:
+    return models.user_usage_segments(_events(spark, base_dir))
