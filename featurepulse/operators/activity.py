@@ -48,7 +48,7 @@ def daily_active_users(events: DataFrame) -> DataFrame:
     )
 
 
-def _rolling_sweep(pairs: DataFrame, window_days: int, keys: list[str]) -> DataFrame:
+def rolling_sweep(pairs: DataFrame, window_days: int, keys: list[str]) -> DataFrame:
     """Interval sweep over distinct (keys..., user_id, date) pairs.
 
     Returns (keys..., date, active, starts) for every day on which some
@@ -91,7 +91,7 @@ def rolling_active_users(events: DataFrame, window_days: int = 30) -> DataFrame:
     Days without rows use up the window but get no row; windows at the start
     are partial and still reported.
     """
-    swept = _rolling_sweep(active_user_days(events), window_days, [])
+    swept = rolling_sweep(active_user_days(events), window_days, [])
     return swept.where(F.col("starts") > 0).select(
         "date", F.col("active").alias(f"mau_{window_days}d")
     )
@@ -99,7 +99,7 @@ def rolling_active_users(events: DataFrame, window_days: int = 30) -> DataFrame:
 
 def daily_and_rolling_users(events: DataFrame, window_days: int = 30) -> DataFrame:
     """(date, dau, mau_{N}d) for days with a non-null user, from one sweep."""
-    swept = _rolling_sweep(active_user_days(events), window_days, [])
+    swept = rolling_sweep(active_user_days(events), window_days, [])
     return swept.where(F.col("starts") > 0).select(
         "date",
         F.col("starts").alias("dau"),
@@ -128,7 +128,7 @@ def feature_rolling_active_users(events: DataFrame, window_days: int = 30) -> Da
         .select("feature_id", utc_date(F.col("timestamp")).alias("date"), "user_id")
         .distinct()
     )
-    swept = _rolling_sweep(pairs, window_days, ["feature_id"])
+    swept = rolling_sweep(pairs, window_days, ["feature_id"])
     return swept.where(F.col("starts") > 0).select(
         "date", "feature_id", F.col("active").alias(f"users_{window_days}d")
     )
