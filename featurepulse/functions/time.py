@@ -21,7 +21,8 @@ EVENT_TIME_PATTERN = (
     r"^(\d{4}-\d{2}-\d{2})"
     r"(?:[T ](\d{2}:\d{2})(?::(\d{2})(?:\.(\d{1,9}))?)?(Z|[+-]\d{2}:\d{2})?)?$"
 )
-_CANONICAL_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+# Strict parse of a shape-checked text that always ends in a zone.
+_PARSE_FORMAT = "yyyy-MM-dd[['T'][' ']HH:mm[:ss[.SSSSSSSSS]]]XXX"
 
 
 def _col(c: Column | str) -> Column:
@@ -55,29 +56,14 @@ def month_start(day: Column | str) -> Column:
 def parse_event_time(text: Column | str) -> Column:
     """Parse ISO-8601 event-time text to a UTC instant, null when it does not parse.
 
-    The text is first checked against :data:`EVENT_TIME_PATTERN`, then rebuilt
-    in one canonical form with an explicit offset (``Z`` and no zone both mean
-    UTC) and parsed strictly, so impossible dates such as 2026-02-30 give null
-    and the result never depends on the session zone.  Fraction digits below
-    a microsecond are dropped.
+    One regular expression (:data:`EVENT_TIME_PATTERN`) decides whether the
+    text has an accepted shape; a single strict parse then reads it.  Text
+    without a zone gets 'Z' appended, so every parse carries an explicit
+    offset and the result never depends on the session zone.  Impossible
+    dates (2026-02-30) and times (24:00) give null; fraction digits below a
+    microsecond are dropped.
     """
     t = _col(text)
-
-    def part(i: int) -> Column:
-        return F.nullif(F.regexp_extract(t, EVENT_TIME_PATTERN, i), F.lit(""))
-
-    day, hhmm, ss, frac, zone = (part(i) for i in range(1, 6))
-    micros = F.rpad(F.coalesce(F.substring(frac, 1, 6), F.lit("")), 6, "0")
-    offset = F.when(zone.isNull() | (zone == F.lit("Z")), F.lit("+00:00")).otherwise(zone)
-    canonical = F.concat(
-        day,
-        F.lit("T"),
-        F.coalesce(hhmm, F.lit("00:00")),
-        F.lit(":"),
-        F.coalesce(ss, F.lit("00")),
-        F.lit("."),
-        micros,
-        offset,
-    )
-    parsed = F.try_to_timestamp(canonical, F.lit(_CANONICAL_FORMAT))
-    return F.when(t.rlike(EVENT_TIME_PATTERN), parsed)
+    has_zone = (F.length(t) > 10) & (t.endswith("Z") | F.substring(t, -6, 1).isin("+", "-"))
+    zoned = F.when(has_zone, t).otherwise(F.concat(t, F.lit("Z")))
+    return F.when(t.rlike(EVENT_TIME_PATTERN), F.try_to_timestamp(zoned, F.lit(_PARSE_FORMAT)))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from featurepulse.functions.time import MICROS_PER_DAY, utc_date
@@ -53,18 +53,17 @@ def dedup_events(events: DataFrame) -> DataFrame:
     """One row per event_id: the first received delivery.
 
     Ties on received_at are broken by the remaining columns in
-    :data:`FIRST_DELIVERY_ORDER`, ascending with nulls first, NaN above all
-    numbers and text by code point, which is exactly Spark's ordering of a
-    struct.  ``min`` of that struct is a partial aggregate: copies collapse on
-    the map side and no per-event sort is needed.
+    :data:`FIRST_DELIVERY_ORDER`, ascending with nulls first; Spark orders NaN
+    above all numbers and text by code point.  Copies of an id are few, so
+    the rows are shuffled by event_id once and ranked within each id; a
+    map-side partial aggregate would cost a sort and save almost nothing.
     """
-    cols = [c for c in FIRST_DELIVERY_ORDER if c in events.columns]
-    others = [c for c in events.columns if c not in cols and c != "event_id"]
-    picked = events.groupBy("event_id").agg(
-        F.min(F.struct(*[F.col(c) for c in cols + others])).alias("first")
-    )
-    return picked.select("event_id", *[F.col(f"first.{c}").alias(c) for c in cols + others]).select(
-        *events.columns
+    order = [F.col(c).asc_nulls_first() for c in FIRST_DELIVERY_ORDER if c in events.columns]
+    first = Window.partitionBy("event_id").orderBy(*order)
+    return (
+        events.withColumn("_copy", F.row_number().over(first))
+        .where(F.col("_copy") == 1)
+        .drop("_copy")
     )
 
 

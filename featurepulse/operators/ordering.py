@@ -1,11 +1,13 @@
 """Global ordering with consecutive positions, without a single-task window.
 
 ``row_number()`` over an unpartitioned window moves every row into one task.
-Instead the frame is range-partitioned and sorted once; each row's position is
-its index within its sorted partition plus the number of rows in all earlier
-partitions.  The per-partition counts form a table with one row per partition,
-so joining it back is a broadcast of a size bounded by the partition count,
-and the sorted exchange is reused by both branches.
+Instead the frame is range-partitioned and sorted once, and each row records
+its partition and its index within it.  That sorted frame is checkpointed to
+the shared checkpoint folder, so the per-partition counts and the positions
+are both derived from the very same partitions (and an executor loss cannot
+make them disagree).  Position = index within the partition + rows in all
+earlier partitions; the offsets table has one row per partition, a broadcast
+whose size is bounded by the partition count.
 """
 
 from __future__ import annotations
@@ -13,16 +15,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from featurepulse.session import checkpoint_dir
+
 _PARTITION_SHIFT = 2**33
 
 
 def with_position(df: DataFrame, order: list[Column], name: str = "position") -> DataFrame:
     """Add a 1-based position column following ``order``; other columns unchanged."""
     cols = df.columns
-    sorted_df = df.orderBy(*order).select(
-        *cols,
-        F.spark_partition_id().alias("_part"),
-        F.monotonically_increasing_id().alias("_mid"),
+    checkpoint_dir(df.sparkSession)
+    sorted_df = (
+        df.orderBy(*order)
+        .select(*cols, F.spark_partition_id().alias("_part"), F.monotonically_increasing_id().alias("_mid"))
+        .checkpoint(eager=True)
     )
     counts = sorted_df.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, Window.currentRow)
