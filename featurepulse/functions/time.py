@@ -32,7 +32,9 @@ def _col(c: Column | str) -> Column:
 def utc_date(ts: Column | str) -> Column:
     """UTC calendar day of a timestamp; midnight belongs to the day it starts."""
     micros = F.unix_micros(_col(ts))
-    days = (micros - F.pmod(micros, F.lit(MICROS_PER_DAY))) / F.lit(MICROS_PER_DAY)
+    # The numerator is an exact multiple of a day; rounding the quotient keeps
+    # it exact even where a double cannot hold every microsecond count.
+    days = F.round((micros - F.pmod(micros, F.lit(MICROS_PER_DAY))) / F.lit(MICROS_PER_DAY))
     return F.date_from_unix_date(days.cast("int"))
 
 

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from featurepulse.functions.time import utc_date, utc_hour
-from featurepulse.operators.ordering import with_position
 
 
 def daily_feature_events(events: DataFrame) -> DataFrame:
@@ -57,9 +56,15 @@ def feature_usage_from_metrics(metrics: DataFrame) -> DataFrame:
 
 
 def rank_features(usage: DataFrame) -> DataFrame:
-    """(position, feature_id, events): most used first, ties by feature_id."""
-    return with_position(usage, [F.col("events").desc(), F.col("feature_id").asc()]).select(
-        "position", "feature_id", "events"
+    """(position, feature_id, events): most used first, ties by feature_id.
+
+    The input is already aggregated to one row per feature, so numbering it
+    in a single ordered window is cheap; unbounded tables use
+    :func:`featurepulse.operators.ordering.with_position` instead.
+    """
+    order = Window.orderBy(F.col("events").desc(), F.col("feature_id").asc())
+    return usage.select(
+        F.row_number().over(order).cast("bigint").alias("position"), "feature_id", "events"
     )
 
 

@@ -87,7 +87,7 @@ def late_arrival_profile(events: DataFrame) -> DataFrame:
     Delay is floored, so a device clock running ahead gives a negative day.
     """
     delay = F.unix_micros(F.col("received_at")) - F.unix_micros(F.col("timestamp"))
-    delay_days = ((delay - F.pmod(delay, F.lit(MICROS_PER_DAY))) / F.lit(MICROS_PER_DAY)).cast(
+    delay_days = F.round((delay - F.pmod(delay, F.lit(MICROS_PER_DAY))) / F.lit(MICROS_PER_DAY)).cast(
         "bigint"
     )
     return (

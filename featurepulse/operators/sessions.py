@@ -36,7 +36,7 @@ def _segments(events: DataFrame, gap_minutes: int) -> tuple[DataFrame, DataFrame
         "user_id",
         "timestamp",
         "feature_id",
-        ((micros - F.pmod(micros, F.lit(MICROS_PER_HOUR))) / F.lit(MICROS_PER_HOUR))
+        F.round((micros - F.pmod(micros, F.lit(MICROS_PER_HOUR))) / F.lit(MICROS_PER_HOUR))
         .cast("bigint")
         .alias("bucket"),
         micros.alias("us"),

@@ -29,19 +29,25 @@ _PICK_ORDER = [
 ]
 
 
-def _first_delivery_picker(order: list[str]):
-    """State function for one event id, built as a closure so workers need no import."""
+def _first_delivery_picker(order: list[str], out_columns: list[str]):
+    """State function for one event id, built as a closure so workers need no import.
+
+    Most ids arrive once, so a single row is passed through without any
+    pandas work; only ids with several copies in one micro-batch are sorted.
+    """
 
     def pick(key, frames: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
         if state.exists:
             for _ in frames:
                 pass
             return
-        rows = pd.concat(list(frames), ignore_index=True)
-        cols = [c for c in order if c in rows.columns]
-        first = rows.sort_values(cols, na_position="first", kind="stable").head(1)
+        parts = list(frames)
+        rows = parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True)
+        if len(rows) > 1:
+            cols = [c for c in order if c in rows.columns]
+            rows = rows.sort_values(cols, na_position="first", kind="stable").head(1)
         state.update((True,))
-        yield first.drop(columns=["_lat_rank", "_lat_sort"])
+        yield rows[out_columns]
 
     return pick
 
@@ -65,7 +71,7 @@ def start_dedup(stream: DataFrame, out_path: str, checkpoint: str, trigger=None)
     )
     carried = ranked.drop("_lat_rank", "_lat_sort").schema
     picked = ranked.groupBy("event_id").applyInPandasWithState(
-        _first_delivery_picker(list(_PICK_ORDER)),
+        _first_delivery_picker(list(_PICK_ORDER), carried.fieldNames()),
         outputStructType=carried,
         stateStructType="seen boolean",
         outputMode="append",
