@@ -11,7 +11,6 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from featurepulse.functions.time import MICROS_PER_HOUR
-from featurepulse.streaming import changelog
 from featurepulse.streaming.aggregates import DEFAULT_TRIGGER, _start_keyed, daily_feature_events
 
 # Order that picks the first delivery among copies with the same event id.
@@ -124,5 +123,3 @@ def read_file_sink(spark, path: str):
     """Rows committed by a file-sink query (its metadata log lists them)."""
     return spark.read.parquet(path)
 
-
-__all__ = ["start_dedup", "start_late_split", "late_mask", "read_file_sink", "changelog"]
