@@ -200,3 +200,20 @@ def weekly_retention_cohorts(events: DataFrame) -> DataFrame:
     return active.join(sizes, "cohort_week").select(
         "cohort_week", "week_offset", "cohort_size", "active_users"
     )
+
+
+def version_adoption(events: DataFrame) -> DataFrame:
+    """Per UTC day and app version: distinct active users and their share of the day's users.
+
+    Follows a release rollout.  A user seen on two versions the same day
+    counts for both, so shares of a day can add up to more than one; a null
+    version is its own group.  Days count only rows with a user.
+    """
+    rows = events.where(F.col("user_id").isNotNull()).select(
+        utc_date(F.col("timestamp")).alias("date"), "app_version", "user_id"
+    )
+    per_version = rows.groupBy("date", "app_version").agg(F.count_distinct("user_id").alias("users"))
+    per_day = rows.groupBy("date").agg(F.count_distinct("user_id").alias("dau"))
+    return per_version.join(per_day, "date").select(
+        "date", "app_version", "users", (F.col("users") / F.col("dau")).alias("share")
+    )

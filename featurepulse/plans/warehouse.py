@@ -407,3 +407,7 @@ def dau_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def user_usage_segments(spark: SparkSession, base_dir: str) -> DataFrame:
     return models.user_usage_segments(_events(spark, base_dir))
+
+
+def version_adoption(spark: SparkSession, base_dir: str) -> DataFrame:
+    return activity.version_adoption(_events(spark, base_dir))
