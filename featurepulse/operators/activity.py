@@ -217,3 +217,29 @@ def version_adoption(events: DataFrame) -> DataFrame:
     return per_version.join(per_day, "date").select(
         "date", "app_version", "users", (F.col("users") / F.col("dau")).alias("share")
     )
+
+
+def feature_retention_cohorts(events: DataFrame) -> DataFrame:
+    """Weekly retention per feature: of users who first used a feature in a week,
+    how many use it again in each later week.
+
+    (feature_id, cohort_week, week_offset, cohort_size, active_users); weeks
+    start on Monday (UTC).  Work is over distinct (feature, user, week)
+    triples, so a busy feature or account costs one row per active week.
+    """
+    weeks = (
+        events.where(F.col("user_id").isNotNull() & F.col("feature_id").isNotNull())
+        .select("feature_id", "user_id", week_start(utc_date(F.col("timestamp"))).alias("week"))
+        .distinct()
+    )
+    first = Window.partitionBy("feature_id", "user_id")
+    active = (
+        weeks.withColumn("cohort_week", F.min("week").over(first))
+        .withColumn("week_offset", (F.datediff("week", "cohort_week") / F.lit(7)).cast("bigint"))
+        .groupBy("feature_id", "cohort_week", "week_offset")
+        .agg(F.count(F.lit(1)).alias("active_users"))
+    )
+    size = Window.partitionBy("feature_id", "cohort_week")
+    return active.withColumn(
+        "cohort_size", F.max(F.when(F.col("week_offset") == 0, F.col("active_users"))).over(size)
+    ).select("feature_id", "cohort_week", "week_offset", "cohort_size", "active_users")

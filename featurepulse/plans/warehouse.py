@@ -411,3 +411,7 @@ def user_usage_segments(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def version_adoption(spark: SparkSession, base_dir: str) -> DataFrame:
     return activity.version_adoption(_events(spark, base_dir))
+
+
+def feature_retention_cohorts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return activity.feature_retention_cohorts(_events(spark, base_dir))
