@@ -56,18 +56,54 @@ def latency_value_counts(events: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
+def ranked_percentiles(counts: DataFrame, keys: list[str], qs: dict[str, float]) -> DataFrame:
+    """(keys..., n, <name>...) exact interpolated percentiles from (keys..., value, cnt).
+
+    Instead of an in-memory buffer of a group's distinct values, the counted
+    values are sorted per group (a sort that spills to disk) and a running
+    count gives each value the range of ranks it covers.  The value at
+    position (n - 1) * q is the one covering rank floor of it, interpolated
+    towards the one covering the next rank.  Used where one group may hold a
+    large share of all rows, so its distinct values need not fit in memory.
+    """
+    per_group = Window.partitionBy(*keys)
+    running = per_group.orderBy("value").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = (
+        counts.withColumn("_upto", F.sum("cnt").over(running))
+        .withColumn("n", F.sum("cnt").over(per_group))
+        .withColumn("_from", F.col("_upto") - F.col("cnt"))
+    )
+    aggs = [F.first("n").alias("n")]
+    for name, q in qs.items():
+        pos = (F.col("n") - F.lit(1)) * F.lit(q)
+        lo = F.floor(pos)
+        hi = F.least(lo + F.lit(1), F.col("n") - F.lit(1))
+
+        def covers(rank):
+            return (F.col("_from") <= rank) & (rank < F.col("_upto"))
+
+        aggs.append(F.max(F.when(covers(lo), F.col("value"))).alias(f"_{name}_lo"))
+        aggs.append(F.max(F.when(covers(hi), F.col("value"))).alias(f"_{name}_hi"))
+        aggs.append(F.first(pos - lo).alias(f"_{name}_frac"))
+    out = ranked.groupBy(*keys).agg(*aggs)
+    return out.select(
+        *keys,
+        "n",
+        *[
+            (F.col(f"_{k}_lo") + F.col(f"_{k}_frac") * (F.col(f"_{k}_hi") - F.col(f"_{k}_lo"))).alias(k)
+            for k in qs
+        ],
+    )
+
+
 def latency_percentiles(events: DataFrame, keys: list[str], qs: dict[str, float]) -> DataFrame:
     """(keys..., n, <name>...) exact interpolated percentiles per group.
 
     Groups need at least one usable latency.  Values are pre-counted per
-    (group, value) and the percentile reads the counts as frequencies, which
-    gives identical results with far fewer rows in the final aggregate.
+    (group, value) and ranked by :func:`ranked_percentiles`, so a group that
+    holds a large share of all rows never needs its values in memory.
     """
-    counts = latency_value_counts(events, keys)
-    names = list(qs)
-    q = _quantiles(F.col("value"), [qs[k] for k in names], F.col("cnt"))
-    agg = counts.groupBy(*keys).agg(F.sum("cnt").alias("n"), q.alias("q"))
-    return agg.select(*keys, "n", *[F.col("q")[i].alias(k) for i, k in enumerate(names)])
+    return ranked_percentiles(latency_value_counts(events, keys), keys, qs)
 
 
 def latency_percentiles_by_feature(events: DataFrame) -> DataFrame:
@@ -95,26 +131,31 @@ def latency_box_stats(events: DataFrame) -> DataFrame:
     outliers included.  With iqr = q3 - q1, ``whisker_low`` is the lesser of
     q1 and the smallest value >= q1 - 1.5 iqr, and ``whisker_high`` the greater
     of q3 and the largest value <= q3 + 1.5 iqr.  Features without a usable
-    latency give no row.
+    latency give no row.  Quartiles come from the rank-based percentiles; the
+    whiskers from one more pass over the counted values, joined with the
+    one-row-per-feature quartile table.
     """
     counts = latency_value_counts(events.where(F.col("feature_id").isNotNull()), ["feature_id"])
-    quart = _quantiles(F.col("value"), [0.25, 0.5, 0.75], F.col("cnt"))
-    per_feature = Window.partitionBy("feature_id")
-    with_q = counts.withColumn("q", quart.over(per_feature)).withColumn(
-        "n", F.sum("cnt").over(per_feature)
-    )
-    q1, med, q3 = F.col("q")[0], F.col("q")[1], F.col("q")[2]
+    quart = ranked_percentiles(counts, ["feature_id"], {"q1": 0.25, "median": 0.5, "q3": 0.75})
+    q1, q3 = F.col("q1"), F.col("q3")
     iqr = q3 - q1
     v = F.col("value")
-    return with_q.groupBy("feature_id").agg(
-        F.first("n").alias("n"),
-        F.first(q1).alias("q1"),
-        F.first(med).alias("median"),
-        F.first(q3).alias("q3"),
-        F.least(F.first(q1), F.min(F.when(v >= q1 - F.lit(1.5) * iqr, v))).alias("whisker_low"),
-        F.greatest(F.first(q3), F.max(F.when(v <= q3 + F.lit(1.5) * iqr, v))).alias(
-            "whisker_high"
-        ),
+    return (
+        counts.join(quart, "feature_id")
+        .groupBy("feature_id", "n", "q1", "median", "q3")
+        .agg(
+            F.min(F.when(v >= q1 - F.lit(1.5) * iqr, v)).alias("_low"),
+            F.max(F.when(v <= q3 + F.lit(1.5) * iqr, v)).alias("_high"),
+        )
+        .select(
+            "feature_id",
+            "n",
+            "q1",
+            "median",
+            "q3",
+            F.least(q1, F.col("_low")).alias("whisker_low"),
+            F.greatest(q3, F.col("_high")).alias("whisker_high"),
+        )
     )
 
 
