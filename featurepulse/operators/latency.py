@@ -3,46 +3,52 @@
 Percentiles are exact and linearly interpolated: over the ascending values of
 a group (NaN and null left out), the value at position ``(n - 1) * q`` with
 the first position 0, interpolated between the two neighbouring values.
-Spark's ``percentile`` aggregate computes exactly this; all quantiles of a
-group are requested in one call so they share one buffer of distinct values.
-
-Where the same values feed several passes (box statistics), rows are first
-pre-counted per (group, value).  That shuffle is keyed by the value too, so a
-hot feature is spread over many tasks, and every later pass reads the compact
-(group, value, count) table instead of the events.
+Spark's ``percentile`` aggregate computes exactly this, but it keeps a
+group's distinct values in one in-memory map; latencies are fractional, so on
+a hot feature that map grows with the data.  The exact percentiles here
+therefore pre-count rows per (group, value) -- a shuffle keyed by the value
+too, so a hot feature is spread over many tasks -- and rank the compact
+(group, value, count) rows in a sorted window that can spill to disk.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from featurepulse.functions.numbers import usable_latency
 from featurepulse.functions.time import utc_date
 
 
-def _quantiles(value: Column, qs: list[float], frequency: Column | None = None) -> Column:
-    arr = F.array(*[F.lit(q) for q in qs])
-    if frequency is None:
-        return F.percentile(value, arr)
-    return F.percentile(value, arr, frequency)
-
-
 def valid_latency_events(events: DataFrame) -> DataFrame:
     """Rows with a feature and a latency that is neither null nor NaN; columns unchanged."""
     lat = F.col("latency_ms")
     return events.where(F.col("feature_id").isNotNull() & lat.isNotNull() & ~F.isnan(lat))
 
 
-def daily_latency_percentiles(events: DataFrame) -> DataFrame:
-    """Exact p50 and p95 per (UTC date, feature); null when a group has no usable latency."""
-    q = _quantiles(usable_latency("latency_ms"), [0.5, 0.95])
+def daily_value_counts(events: DataFrame) -> DataFrame:
+    """(date, feature_id, value, cnt) for every row with a feature.
+
+    value is the usable latency, or null for a missing or NaN one, so the
+    counts of a group add up to all of its rows while ranking sees only the
+    usable values.
+    """
     return (
         events.where(F.col("feature_id").isNotNull())
-        .select(utc_date(F.col("timestamp")).alias("date"), "feature_id", "latency_ms")
-        .groupBy("date", "feature_id")
-        .agg(q.alias("q"))
-        .select("date", "feature_id", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p95"))
+        .groupBy(
+            utc_date(F.col("timestamp")).alias("date"),
+            "feature_id",
+            usable_latency("latency_ms").alias("value"),
+        )
+        .agg(F.count(F.lit(1)).alias("cnt"))
+    )
+
+
+def daily_latency_percentiles(events: DataFrame) -> DataFrame:
+    """Exact p50 and p95 per (UTC date, feature); null when a group has no usable latency."""
+    counts = daily_value_counts(events)
+    return ranked_percentiles(counts, ["date", "feature_id"], {"p50": 0.5, "p95": 0.95}).select(
+        "date", "feature_id", "p50", "p95"
     )
 
 
@@ -56,7 +62,9 @@ def latency_value_counts(events: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
-def ranked_percentiles(counts: DataFrame, keys: list[str], qs: dict[str, float]) -> DataFrame:
+def ranked_percentiles(
+    counts: DataFrame, keys: list[str], qs: dict[str, float], rows: str | None = None
+) -> DataFrame:
     """(keys..., n, <name>...) exact interpolated percentiles from (keys..., value, cnt).
 
     Instead of an in-memory buffer of a group's distinct values, the counted
@@ -65,15 +73,24 @@ def ranked_percentiles(counts: DataFrame, keys: list[str], qs: dict[str, float])
     position (n - 1) * q is the one covering rank floor of it, interpolated
     towards the one covering the next rank.  Used where one group may hold a
     large share of all rows, so its distinct values need not fit in memory.
+
+    A null value counts rows without a usable value: they are left out of n
+    and the ranks (a group with only those gets null percentiles).  When
+    ``rows`` names a column, it carries every row of the group, null values
+    included.
     """
     per_group = Window.partitionBy(*keys)
     running = per_group.orderBy("value").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked_cnt = F.when(F.col("value").isNotNull(), F.col("cnt")).otherwise(F.lit(0))
     ranked = (
-        counts.withColumn("_upto", F.sum("cnt").over(running))
-        .withColumn("n", F.sum("cnt").over(per_group))
-        .withColumn("_from", F.col("_upto") - F.col("cnt"))
+        counts.withColumn("_cnt", ranked_cnt)
+        .withColumn("_upto", F.sum("_cnt").over(running))
+        .withColumn("n", F.sum("_cnt").over(per_group))
+        .withColumn("_from", F.col("_upto") - F.col("_cnt"))
     )
     aggs = [F.first("n").alias("n")]
+    if rows is not None:
+        aggs.append(F.sum("cnt").alias(rows))
     for name, q in qs.items():
         pos = (F.col("n") - F.lit(1)) * F.lit(q)
         lo = F.floor(pos)
@@ -89,6 +106,7 @@ def ranked_percentiles(counts: DataFrame, keys: list[str], qs: dict[str, float])
     return out.select(
         *keys,
         "n",
+        *([rows] if rows is not None else []),
         *[
             (F.col(f"_{k}_lo") + F.col(f"_{k}_frac") * (F.col(f"_{k}_hi") - F.col(f"_{k}_lo"))).alias(k)
             for k in qs

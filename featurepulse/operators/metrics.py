@@ -11,11 +11,14 @@ Columns, in order: date, feature_id, events, p50, p95, dau, mau_{N}d.
   feature included), repeated on each feature row of the day: dau is 0 and
   mau null on a day whose rows all lack a user.
 
-Plan: one aggregate over events grouped by (date, feature_id) computes the
-count and both percentiles together; the users side is the interval sweep of
-:mod:`featurepulse.operators.activity` over distinct (user, day) pairs.  The
-two meet in a join on date whose right side has one row per observed day;
-adaptive execution measures it at run time and broadcasts it when small.
+Plan: rows are pre-counted per (date, feature_id, usable latency) with a
+map-side partial count; ranking those counted values per (date, feature_id)
+gives the event count and both exact percentiles in one pass that can spill,
+so a hot feature-day never needs its values in memory.  The users side is the
+interval sweep of :mod:`featurepulse.operators.activity` over distinct
+(user, day) pairs.  The two meet in a join on date whose right side has one
+row per observed day; adaptive execution measures it at run time and
+broadcasts it when small.
 """
 
 from __future__ import annotations
@@ -23,9 +26,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from featurepulse.functions.numbers import usable_latency
 from featurepulse.functions.time import utc_date
 from featurepulse.operators.activity import daily_and_rolling_users
+from featurepulse.operators.latency import daily_value_counts, ranked_percentiles
 
 METRIC_COLUMNS = ["date", "feature_id", "events", "p50", "p95", "dau"]
 
@@ -37,21 +40,17 @@ def require_parsed_timestamps(events: DataFrame) -> None:
 
 
 def feature_day_stats(events: DataFrame) -> DataFrame:
-    """(date, feature_id, events, p50, p95) in one aggregate."""
+    """(date, feature_id, events, p50, p95) from one pre-count and one ranking pass."""
+    if "latency_ms" in events.columns:
+        counts = daily_value_counts(events)
+        qs = {"p50": 0.5, "p95": 0.95}
+        return ranked_percentiles(counts, ["date", "feature_id"], qs, rows="events").select(
+            "date", "feature_id", "events", "p50", "p95"
+        )
     dated = events.where(F.col("feature_id").isNotNull()).withColumn(
         "date", utc_date(F.col("timestamp"))
     )
-    grouped = dated.groupBy("date", "feature_id")
-    if "latency_ms" in events.columns:
-        q = F.percentile(usable_latency("latency_ms"), F.array(F.lit(0.5), F.lit(0.95)))
-        return grouped.agg(F.count(F.lit(1)).alias("events"), q.alias("q")).select(
-            "date",
-            "feature_id",
-            "events",
-            F.col("q")[0].alias("p50"),
-            F.col("q")[1].alias("p95"),
-        )
-    return grouped.agg(F.count(F.lit(1)).alias("events")).select(
+    return dated.groupBy("date", "feature_id").agg(F.count(F.lit(1)).alias("events")).select(
         "date",
         "feature_id",
         "events",

@@ -19,7 +19,7 @@ def duck_result(base_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
         path = os.path.join(base_dir, f"{t}.parquet")
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
-    table = con.execute(sql).to_arrow_table()
+    table = con.sql(sql).to_arrow_table()
     rows = list(zip(*[table.column(i).to_pylist() for i in range(table.num_columns)]))
     return table.column_names, [tuple(norm(v) for v in r) for r in rows]
 

@@ -35,3 +35,16 @@ def test_single_value_and_pair(spark):
     got = {r.g: (r.n, r.p50, r.p95) for r in ranked_percentiles(counts, ["g"], {"p50": 0.5, "p95": 0.95}).collect()}
     assert got["a"] == (1, 7.0, 7.0)
     assert got["b"][0] == 2 and got["b"][1] == pytest.approx(55.5) and got["b"][2] == pytest.approx(62.25)
+
+
+def test_null_values_count_as_rows_only(spark):
+    counts = spark.createDataFrame(
+        [("a", None, 3), ("a", 10.0, 1), ("a", 20.0, 1), ("b", None, 2)],
+        "g string, value double, cnt long",
+    )
+    got = {
+        r.g: r
+        for r in ranked_percentiles(counts, ["g"], {"p50": 0.5}, rows="events").collect()
+    }
+    assert (got["a"].n, got["a"].events, got["a"].p50) == (2, 5, 15.0)
+    assert (got["b"].n, got["b"].events, got["b"].p50) == (0, 2, None)
