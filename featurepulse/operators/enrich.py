@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from featurepulse.functions.noise import seeded_half_normal_jitter
+from featurepulse.operators.latency import latency_value_counts, ranked_percentiles
 
 # Baseline latency in ms per feature; every other feature (and a missing one) gets the default.
 BASELINE_MS = {"menu": 30, "inventory": 30, "matchmake": 60, "level_load": 60}
@@ -58,25 +59,37 @@ def latency_model_fit(events: DataFrame, quantile: float = 0.01) -> DataFrame:
     jitter and share of zero jitter are reported next to the model's
     expectations (sigma * sqrt(2/pi) - 1/2 and erf(1 / (sigma sqrt 2))).
 
+    Plan: latencies are pre-counted per (feature, value) and the baseline
+    quantile is ranked from those counts; jitter is then counted per
+    (feature, jitter) from the value counts, and its median, mean and zero
+    share come from that compact table.  No step holds a feature's values in
+    memory, so one feature may carry a large share of all rows.
+
     Columns: feature_id, n, baseline_ms, sigma_ms, mean_jitter, zero_share,
     model_mean_jitter, model_zero_share.
     """
-    lat = F.col("latency_ms")
-    valid = events.where(F.col("feature_id").isNotNull() & lat.isNotNull() & ~F.isnan(lat))
-    per_feature = Window.partitionBy("feature_id")
-    based = valid.withColumn(
-        "baseline", F.floor(F.percentile(lat, F.lit(quantile)).over(per_feature))
-    ).withColumn("n", F.count(F.lit(1)).over(per_feature))
-    jitter = F.floor(F.col("latency_ms") - F.col("baseline"))
+    counts = latency_value_counts(events.where(F.col("feature_id").isNotNull()), ["feature_id"])
+    base = ranked_percentiles(counts, ["feature_id"], {"q": quantile}).select(
+        "feature_id", "n", F.floor("q").alias("baseline")
+    )
+    jitter = (
+        counts.join(base, "feature_id")
+        .where(F.col("value") >= F.col("baseline"))
+        .groupBy("feature_id", F.floor(F.col("value") - F.col("baseline")).alias("value"))
+        .agg(F.sum("cnt").alias("cnt"))
+    )
+    median = ranked_percentiles(jitter, ["feature_id"], {"median_jitter": 0.5}).select(
+        "feature_id", "median_jitter"
+    )
+    moments = jitter.groupBy("feature_id").agg(
+        (F.sum(F.col("value") * F.col("cnt")) / F.sum("cnt")).alias("mean_jitter"),
+        (F.sum(F.when(F.col("value") == 0, F.col("cnt")).otherwise(F.lit(0))) / F.sum("cnt")).alias(
+            "zero_share"
+        ),
+    )
     fitted = (
-        based.where(F.col("latency_ms") >= F.col("baseline"))
-        .withColumn("j", jitter)
-        .groupBy("feature_id", "n", "baseline")
-        .agg(
-            F.percentile("j", F.lit(0.5)).alias("median_jitter"),
-            F.avg("j").alias("mean_jitter"),
-            F.avg(F.when(F.col("j") == 0, 1.0).otherwise(0.0)).alias("zero_share"),
-        )
+        base.join(median, "feature_id")
+        .join(moments, "feature_id")
         .withColumn("sigma_ms", (F.col("median_jitter") + F.lit(0.5)) / F.lit(_HALF_NORMAL_MEDIAN))
     )
     sigma = F.col("sigma_ms")

@@ -97,6 +97,27 @@ def test_latency_model_fit_recovers_enrichment(events):
     assert fit["search"].sigma_ms == pytest.approx(10.0, rel=0.1)
 
 
+@pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
+def test_latency_model_fit_equals_brute_force(spark, request, folder):
+    import numpy as np
+
+    raw = usage_events(spark, request.getfixturevalue(folder))
+    got = {r.feature_id: r for r in enrich.latency_model_fit(raw, quantile=0.1).collect()}
+    pdf = raw.select("feature_id", "latency_ms").toPandas()
+    pdf = pdf[pdf.feature_id.notna() & pdf.latency_ms.notna()]
+    assert set(got) == set(pdf.feature_id.unique())
+    for feature, group in pdf.groupby("feature_id"):
+        values = group.latency_ms.to_numpy()
+        baseline = math.floor(np.quantile(values, 0.1))
+        j = np.floor(values[values >= baseline] - baseline)
+        row = got[feature]
+        assert row.n == len(values)
+        assert row.baseline_ms == baseline
+        assert row.mean_jitter == pytest.approx(j.mean(), rel=1e-12)
+        assert row.zero_share == pytest.approx((j == 0).mean(), rel=1e-12)
+        assert row.sigma_ms == pytest.approx((np.median(j) + 0.5) / 0.6744897501960817, rel=1e-12)
+
+
 def test_dau_forecast_shape(events):
     rows = models.dau_forecast(events, horizon_days=7).collect()
     assert len(rows) == 7
