@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from featurepulse.functions.time import MICROS_PER_DAY, utc_date
@@ -54,16 +54,16 @@ def dedup_events(events: DataFrame) -> DataFrame:
 
     Ties on received_at are broken by the remaining columns in
     :data:`FIRST_DELIVERY_ORDER`, ascending with nulls first; Spark orders NaN
-    above all numbers and text by code point.  Copies of an id are few, so
-    the rows are shuffled by event_id once and ranked within each id; a
-    map-side partial aggregate would cost a sort and save almost nothing.
+    above all numbers and text by code point.  The pick is the minimum of a
+    struct of the rows in that order: a partial minimum runs in every map
+    task before the shuffle, so an id delivered a huge number of times (or a
+    flood of exact copies) leaves at most one row per map task.  All rows
+    without an id form one group, like a null key of a grouping.
     """
-    order = [F.col(c).asc_nulls_first() for c in FIRST_DELIVERY_ORDER if c in events.columns]
-    first = Window.partitionBy("event_id").orderBy(*order)
-    return (
-        events.withColumn("_copy", F.row_number().over(first))
-        .where(F.col("_copy") == 1)
-        .drop("_copy")
+    order = [c for c in FIRST_DELIVERY_ORDER if c in events.columns]
+    first = events.groupBy("event_id").agg(F.min(F.struct(*order)).alias("_first"))
+    return first.select(
+        *[F.col("event_id") if c == "event_id" else F.col(f"_first.{c}").alias(c) for c in events.columns]
     )
 
 
