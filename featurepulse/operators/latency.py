@@ -142,6 +142,19 @@ def latency_percentiles_by_version(events: DataFrame) -> DataFrame:
     )
 
 
+def latency_percentiles_by_platform(events: DataFrame) -> DataFrame:
+    """Exact p50 and p95 per (platform, feature) over the whole period.
+
+    Compares client platforms on the same feature; a null platform is its own
+    group.
+    """
+    return latency_percentiles(
+        events.where(F.col("feature_id").isNotNull()),
+        ["platform", "feature_id"],
+        {"p50": 0.5, "p95": 0.95},
+    )
+
+
 def latency_box_stats(events: DataFrame) -> DataFrame:
     """Box-plot statistics of latency per feature over all days.
 

@@ -133,6 +133,10 @@ def latency_percentiles_by_version(spark: SparkSession, base_dir: str) -> DataFr
     return latency.latency_percentiles_by_version(_events(spark, base_dir))
 
 
+def platform_latency_percentiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    return latency.latency_percentiles_by_platform(_events(spark, base_dir))
+
+
 def latency_trend(spark: SparkSession, base_dir: str) -> DataFrame:
     return latency.latency_trend(_events(spark, base_dir))
 
