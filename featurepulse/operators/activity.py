@@ -202,6 +202,36 @@ def weekly_retention_cohorts(events: DataFrame) -> DataFrame:
     )
 
 
+def user_churn_days(events: DataFrame, gap_days: int = 7) -> DataFrame:
+    """Per UTC day: active users and those who then stay away at least ``gap_days`` whole days.
+
+    A user active on day d churns there when their next active day is more
+    than ``gap_days`` later, or never comes.  That is only known once the
+    ``gap_days`` days after d are inside the table, so churned_users and
+    churn_rate are null for days later than the last active day minus
+    ``gap_days``.  Work is over distinct (user, day) pairs: the per-user
+    window sees one row per day a user was active, and the step that finds
+    the last day sees one row per day.
+
+    Columns: date, active_users, churned_users, churn_rate.
+    """
+    pairs = active_user_days(events).where(F.col("date").isNotNull())
+    next_day = F.lead("date").over(Window.partitionBy("user_id").orderBy("date"))
+    leaving = F.col("next_date").isNull() | (F.datediff("next_date", "date") > F.lit(gap_days))
+    per_day = (
+        pairs.withColumn("next_date", next_day)
+        .groupBy("date")
+        .agg(F.count(F.lit(1)).alias("active_users"), F.count_if(leaving).alias("leaving"))
+    )
+    known = F.col("date") <= F.date_sub(F.max("date").over(Window.partitionBy()), gap_days)
+    return per_day.select(
+        "date",
+        "active_users",
+        F.when(known, F.col("leaving")).alias("churned_users"),
+        F.when(known, F.col("leaving") / F.col("active_users")).alias("churn_rate"),
+    )
+
+
 def version_adoption(events: DataFrame) -> DataFrame:
     """Per UTC day and app version: distinct active users and their share of the day's users.
 

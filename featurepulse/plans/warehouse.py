@@ -413,6 +413,10 @@ def user_usage_segments(spark: SparkSession, base_dir: str) -> DataFrame:
     return models.user_usage_segments(_events(spark, base_dir))
 
 
+def user_churn_days(spark: SparkSession, base_dir: str) -> DataFrame:
+    return activity.user_churn_days(_events(spark, base_dir))
+
+
 def version_adoption(spark: SparkSession, base_dir: str) -> DataFrame:
     return activity.version_adoption(_events(spark, base_dir))
 
