@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from featurepulse.functions.noise import seeded_half_normal_jitter
@@ -30,18 +30,50 @@ def baseline_latency(feature: str = "feature_id", columns: list[str] | None = No
     return expr
 
 
-def enrich_latency(events: DataFrame, seed: int, sigma: float = JITTER_SIGMA_MS) -> DataFrame:
+# Copies of one row regenerated by a single task; content repeated more often
+# is split into chunks of this many copies that are spread over tasks.
+COPY_CHUNK = 1_000_000
+
+
+def enrich_latency(
+    events: DataFrame, seed: int, sigma: float = JITTER_SIGMA_MS, copy_chunk: int = COPY_CHUNK
+) -> DataFrame:
     """Overwrite (or append) latency_ms with baseline + floor(|N(0, sigma)|).
 
     Each row gets its own draw from a hash of the seed, the row's content and
     its index among identical copies, so results do not depend on how the
     data is split and exact copies still draw independently.  Columns keep
     their order; latency_ms is appended when the input has none.
+
+    Plan: rows that agree on everything but latency are counted with a
+    map-side partial count, then regenerated with their copy index 1..n --
+    exact, because the latency they differ in is overwritten.  A flood of
+    identical rows is thereby collapsed before the shuffle, and content with
+    more than ``copy_chunk`` copies is regenerated in chunks spread over
+    tasks, so no single task rebuilds a huge group.
     """
     cols = events.columns
     content = [c for c in cols if c != "latency_ms"]
-    copies = Window.partitionBy(*content).orderBy(F.lit(1))
-    keyed = events.withColumn("_copy", F.row_number().over(copies))
+    counted = events.groupBy(*content).agg(F.count(F.lit(1)).alias("_n"))
+    one = F.lit(1).cast("bigint")
+    few = counted.where(F.col("_n") <= copy_chunk).select(
+        *content, F.explode(F.sequence(one, F.col("_n"))).alias("_copy")
+    )
+    chunk = F.lit(copy_chunk).cast("bigint")
+    last_chunk = F.floor((F.col("_n") - one) / chunk).cast("bigint")
+    tasks = int(events.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    many = (
+        counted.where(F.col("_n") > copy_chunk)
+        .select(*content, "_n", F.explode(F.sequence(F.lit(0).cast("bigint"), last_chunk)).alias("_chunk"))
+        .repartition(tasks, "_chunk", *content)
+        .select(
+            *content,
+            F.explode(
+                F.sequence(F.col("_chunk") * chunk + one, F.least((F.col("_chunk") + one) * chunk, F.col("_n")))
+            ).alias("_copy"),
+        )
+    )
+    keyed = few.unionByName(many)
     key = F.to_json(F.struct(*[F.col(c) for c in content], F.col("_copy")), {"ignoreNullFields": "false"})
     latency = baseline_latency("feature_id", cols) + seeded_half_normal_jitter(seed, key, sigma)
     out_cols = cols if "latency_ms" in cols else cols + ["latency_ms"]

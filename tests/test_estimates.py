@@ -89,6 +89,14 @@ def test_latency_enrichment_laws(events):
     assert a == 0 and b == 0
 
 
+def test_latency_enrichment_chunks_agree(spark, odd_dir):
+    raw = usage_events(spark, odd_dir)
+    whole = enrich.enrich_latency(raw, seed=5)
+    chunked = enrich.enrich_latency(raw, seed=5, copy_chunk=2)
+    assert chunked.count() == raw.count()
+    assert whole.exceptAll(chunked).count() == 0 and chunked.exceptAll(whole).count() == 0
+
+
 def test_latency_model_fit_recovers_enrichment(events):
     enriched = enrich.enrich_latency(events, seed=11)
     fit = {r.feature_id: r for r in enrich.latency_model_fit(enriched, quantile=0.0).collect()}
