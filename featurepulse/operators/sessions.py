@@ -79,14 +79,25 @@ def _stitch(segments: DataFrame, gap_minutes: int) -> DataFrame:
 
 
 def sessionize_events(events: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES) -> DataFrame:
-    """One row per session: (user_id, session_start, session_end, events, features)."""
+    """One row per session: (user_id, session_start, session_end, events, features).
+
+    Segment feature sets are exploded and counted distinct per session, which
+    Spark aggregates per (user, session, feature) with a map that can spill;
+    a session of an always-on account spanning many hours never gathers its
+    segments' feature lists in one buffer.  Each segment's rows count once,
+    on its first exploded row.
+    """
     segments, _ = _segments(events, gap_minutes)
     stitched = _stitch(segments, gap_minutes)
-    return stitched.groupBy("user_id", "session").agg(
+    flat = stitched.select(
+        "user_id", "session", "start", "end", "events", F.posexplode_outer("features").alias("_pos", "_feature")
+    )
+    first_of_segment = F.col("_pos").isNull() | (F.col("_pos") == 0)
+    return flat.groupBy("user_id", "session").agg(
         F.min("start").alias("session_start"),
         F.max("end").alias("session_end"),
-        F.sum("events").cast("bigint").alias("events"),
-        F.size(F.array_distinct(F.flatten(F.collect_list("features")))).cast("bigint").alias("features"),
+        F.sum(F.when(first_of_segment, F.col("events"))).cast("bigint").alias("events"),
+        F.count_distinct("_feature").alias("features"),
     ).drop("session")
 
 
