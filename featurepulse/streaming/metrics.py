@@ -5,7 +5,8 @@ partitioned by event day and batch:
 
 - ``values``: rows counted per (date, feature_id, latency value), with a null
   value for rows without a usable latency; sums give event counts and the
-  counts serve as frequencies for exact percentiles;
+  counted values are ranked for exact percentiles in a sorted pass that can
+  spill, so a hot feature-day needs no value buffer in memory;
 - ``pairs``: distinct (date, user_id) pairs of the batch.
 
 The batch's event days decide what to recompute: every metric row on days
@@ -27,6 +28,7 @@ from pyspark.sql.streaming import StreamingQuery
 from featurepulse.functions.numbers import usable_latency
 from featurepulse.functions.time import utc_date
 from featurepulse.operators.activity import rolling_sweep
+from featurepulse.operators.latency import ranked_percentiles
 from featurepulse.streaming import changelog
 from featurepulse.streaming.aggregates import DEFAULT_TRIGGER
 
@@ -57,19 +59,16 @@ def _fold_batch(batch: DataFrame, batch_id: int, state_dir: str, out_path: str,
     needed = sorted({d - dt.timedelta(days=k) for d in touched for k in range(window_days)})
 
     all_values = spark.read.parquet(f"{state_dir}/values").where(_in_days(touched))
-    q = F.percentile(F.col("value"), F.array(F.lit(0.5), F.lit(0.95)), F.col("cnt"))
-    stats = all_values.groupBy("date", "feature_id").agg(
-        F.sum("cnt").cast("bigint").alias("events"), q.alias("q")
-    )
+    stats = ranked_percentiles(all_values, METRIC_KEYS, {"p50": 0.5, "p95": 0.95}, rows="events")
     all_pairs = spark.read.parquet(f"{state_dir}/pairs").where(_in_days(needed)).select("date", "user_id").distinct()
     users = rolling_sweep(all_pairs, window_days, []).where(F.col("starts") > 0)
     mau = f"mau_{window_days}d"
     rows = stats.join(users, "date", "left").select(
         "date",
         "feature_id",
-        "events",
-        F.col("q")[0].alias("p50"),
-        F.col("q")[1].alias("p95"),
+        F.col("events").cast("bigint").alias("events"),
+        "p50",
+        "p95",
         F.coalesce(F.col("starts"), F.lit(0)).cast("bigint").alias("dau"),
         F.col("active").cast("bigint").alias(mau),
     )
