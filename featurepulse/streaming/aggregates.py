@@ -3,7 +3,9 @@
 Windows are UTC days (or hours) of the event time, not of receipt.  No
 watermark is set: every row counts however late it arrives, and state is
 one entry per (day, feature) or per distinct (day, user), which grows with
-calendar time rather than with rows.
+calendar time rather than with rows.  Daily percentiles keep counted values
+in a durable changelog instead of streaming state (see
+:func:`start_daily_latency_percentiles`).
 """
 
 from __future__ import annotations
@@ -12,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from featurepulse.functions.numbers import usable_latency
 from featurepulse.functions.time import utc_date, utc_hour
+from featurepulse.operators.latency import daily_value_counts, ranked_percentiles
 from featurepulse.streaming import changelog
 
 DEFAULT_TRIGGER = {"availableNow": True}
@@ -70,17 +72,6 @@ def daily_active_users(stream: DataFrame) -> DataFrame:
     return pairs.groupBy("date").agg(F.count("user_id").alias("dau"))
 
 
-def daily_latency_percentiles(stream: DataFrame) -> DataFrame:
-    q = F.percentile(usable_latency("latency_ms"), F.array(F.lit(0.5), F.lit(0.95)))
-    return (
-        stream.where(F.col("feature_id").isNotNull())
-        .select(utc_date(F.col("timestamp")).alias("date"), "feature_id", "latency_ms")
-        .groupBy("date", "feature_id")
-        .agg(q.alias("q"))
-        .select("date", "feature_id", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p95"))
-    )
-
-
 def trailing_active_users(stream: DataFrame, window_days: int) -> DataFrame:
     """(date, mau_{N}d) for every day some active user's window covers.
 
@@ -112,8 +103,43 @@ def start_daily_active_users(stream, out_path, checkpoint, trigger=None) -> Stre
     return _start_keyed(daily_active_users(stream), out_path, checkpoint, None, trigger)
 
 
-def start_daily_latency_percentiles(stream, out_path, checkpoint, trigger=None) -> StreamingQuery:
-    return _start_keyed(daily_latency_percentiles(stream), out_path, checkpoint, None, trigger)
+def _fold_latency_percentiles(batch: DataFrame, batch_id: int, counts_path: str, out_path: str) -> None:
+    counts = daily_value_counts(batch)
+    changelog.write_batch(counts, counts_path, batch_id, ["date"])
+    # One value per calendar day present in the batch: a bounded list.
+    days = sorted(r.date for r in counts.select("date").distinct().collect())
+    if not days:
+        return
+    touched = batch.sparkSession.read.parquet(counts_path).where(F.col("date").isin(days))
+    stats = ranked_percentiles(touched, ["date", "feature_id"], {"p50": 0.5, "p95": 0.95})
+    changelog.write_batch(stats.select("date", "feature_id", "p50", "p95"), out_path, batch_id)
+
+
+def start_daily_latency_percentiles(
+    stream, out_path, checkpoint, trigger=None, counts_path: str | None = None
+) -> StreamingQuery:
+    """Exact daily p50 / p95 per feature, kept current from the event stream.
+
+    A percentile aggregate in streaming state would keep every distinct
+    latency of a (day, feature) in one state entry, rewritten each batch.
+    Instead each micro-batch appends its rows counted per (day, feature,
+    usable latency) to a durable counts changelog (by default inside the
+    checkpoint folder), and the days the batch touched are ranked again from
+    all their counts in a sorted pass that can spill.  Replaying a batch
+    rewrites the same partitions.  Read the result with :func:`read_keyed`
+    on keys (date, feature_id).
+    """
+    counts = counts_path or f"{checkpoint.rstrip('/')}/value-counts"
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        _fold_latency_percentiles(batch, batch_id, counts, out_path)
+
+    return (
+        stream.writeStream.option("checkpointLocation", checkpoint)
+        .foreachBatch(sink)
+        .trigger(**(trigger or DEFAULT_TRIGGER))
+        .start()
+    )
 
 
 def start_rolling_active_users(

@@ -25,10 +25,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from featurepulse.functions.numbers import usable_latency
 from featurepulse.functions.time import utc_date
 from featurepulse.operators.activity import rolling_sweep
-from featurepulse.operators.latency import ranked_percentiles
+from featurepulse.operators.latency import daily_value_counts, ranked_percentiles
 from featurepulse.streaming import changelog
 from featurepulse.streaming.aggregates import DEFAULT_TRIGGER
 
@@ -42,11 +41,7 @@ def _in_days(days: list[dt.date]):
 def _fold_batch(batch: DataFrame, batch_id: int, state_dir: str, out_path: str, window_days: int) -> None:
     spark = batch.sparkSession
     dated = batch.withColumn("date", utc_date(F.col("timestamp")))
-    values = (
-        dated.where(F.col("feature_id").isNotNull())
-        .groupBy("date", "feature_id", usable_latency("latency_ms").alias("value"))
-        .agg(F.count(F.lit(1)).alias("cnt"))
-    )
+    values = daily_value_counts(batch)
     pairs = dated.where(F.col("user_id").isNotNull()).select("date", "user_id").distinct()
     changelog.write_batch(values, f"{state_dir}/values", batch_id, ["date"])
     changelog.write_batch(pairs, f"{state_dir}/pairs", batch_id, ["date"])
