@@ -280,3 +280,33 @@ def test_enrichment_baselines(spark):
     assert out["menu"] >= 30 and out["matchmake"] >= 60 and out["search"] >= 45 and out["Menu"] >= 45
     assert out[None] >= 45
     assert all(v == int(v) and v != 999.0 for v in out.values())
+
+
+def test_user_churn_days_gap_boundaries(spark):
+    rows = [
+        # a returns exactly 7 days later: still retained on 03-01.
+        (ts("2025-03-01T10:00:00Z"), "a", "use", "search", None),
+        (ts("2025-03-08T10:00:00Z"), "a", "use", "search", None),
+        # b returns 8 days later: churned on 03-01; repeated row counts once.
+        (ts("2025-03-01T23:59:59Z"), "b", "use", "menu", None),
+        (ts("2025-03-01T23:59:59Z"), "b", "use", "menu", None),
+        (ts("2025-03-09T00:00:00Z"), "b", "use", "menu", None),
+        # c never returns.
+        (ts("2025-03-02T00:00:00Z"), "c", "use", "menu", None),
+        # z is active on the last day only; a null user counts nowhere.
+        (ts("2025-03-20T12:00:00Z"), "z", "use", "menu", None),
+        (ts("2025-03-20T12:00:00Z"), None, "use", "menu", None),
+    ]
+    got = by_key(activity.user_churn_days(events_df(spark, rows), gap_days=7), "date")
+    day = dt.date.fromisoformat
+    assert got[(day("2025-03-01"),)]["active_users"] == 2
+    assert got[(day("2025-03-01"),)]["churned_users"] == 1
+    assert got[(day("2025-03-01"),)]["churn_rate"] == pytest.approx(0.5)
+    assert got[(day("2025-03-02"),)]["churned_users"] == 1
+    assert got[(day("2025-03-08"),)]["churned_users"] == 1
+    assert got[(day("2025-03-09"),)]["churned_users"] == 1
+    # Days whose following 7 days are not all in the table stay undecided.
+    assert got[(day("2025-03-20"),)]["active_users"] == 1
+    assert got[(day("2025-03-20"),)]["churned_users"] is None
+    assert got[(day("2025-03-20"),)]["churn_rate"] is None
+    assert set(got) == {(day(d),) for d in ["2025-03-01", "2025-03-02", "2025-03-08", "2025-03-09", "2025-03-20"]}
