@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from featurepulse.functions.numbers import usable_latency
 from featurepulse.functions.time import MICROS_PER_DAY, utc_date
+from featurepulse.operators.latency import ranked_percentiles
 from featurepulse.operators.ordering import with_position
 
 EVENT_COLUMNS = [
@@ -97,6 +99,52 @@ def late_arrival_profile(events: DataFrame) -> DataFrame:
     )
 
 
+def late_event_impact(events: DataFrame, publish_lag_days: int = 1) -> DataFrame:
+    """How late receipts restate already-published daily figures, per (UTC day, feature).
+
+    A day's figures are taken as published at UTC midnight ``publish_lag_days``
+    after the day ends; rows received before then are in the published
+    figures, all rows are in the final ones.  Columns: date, feature_id,
+    published_events, final_events, late_events, published_p50, final_p50,
+    published_p95, final_p95 (exact interpolated percentiles of usable
+    latencies; null when a side has none).  A day and feature whose rows all
+    came late has 0 published events.
+
+    Rows are pre-counted once per (day, feature, usable latency, published);
+    the final and the published figures rank those counts in two passes
+    that can spill, and meet on (day, feature) without another shuffle.
+    """
+    date = utc_date(F.col("timestamp"))
+    cutoff = (F.unix_date(date) + F.lit(1 + publish_lag_days)) * F.lit(MICROS_PER_DAY)
+    published = F.coalesce(F.unix_micros(F.col("received_at")) < cutoff, F.lit(False))
+    counts = (
+        events.where(F.col("feature_id").isNotNull())
+        .groupBy(
+            date.alias("date"),
+            "feature_id",
+            usable_latency("latency_ms").alias("value"),
+            published.alias("published"),
+        )
+        .agg(F.count(F.lit(1)).alias("cnt"))
+    )
+    keys = ["date", "feature_id"]
+    qs = {"p50": 0.5, "p95": 0.95}
+    final = ranked_percentiles(counts, keys, qs, rows="events")
+    early = ranked_percentiles(counts.where(F.col("published")), keys, qs, rows="events")
+    f, e = final.alias("f"), early.alias("e")
+    published_events = F.coalesce(F.col("e.events"), F.lit(0)).cast("bigint")
+    return f.join(e, keys, "left").select(
+        *keys,
+        published_events.alias("published_events"),
+        F.col("f.events").cast("bigint").alias("final_events"),
+        (F.col("f.events") - published_events).cast("bigint").alias("late_events"),
+        F.col("e.p50").alias("published_p50"),
+        F.col("f.p50").alias("final_p50"),
+        F.col("e.p95").alias("published_p95"),
+        F.col("f.p95").alias("final_p95"),
+    )
+
+
 def events_by_time(events: DataFrame) -> DataFrame:
     """All rows in ascending time order with a stable tie-break, numbered from 1."""
     order = [F.col(c).asc_nulls_first() for c in TIME_ORDER if c in events.columns]

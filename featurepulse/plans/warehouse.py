@@ -218,6 +218,10 @@ def late_arrival_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     return delivery.late_arrival_profile(_events(spark, base_dir))
 
 
+def late_event_impact(spark: SparkSession, base_dir: str) -> DataFrame:
+    return delivery.late_event_impact(_events(spark, base_dir))
+
+
 def events_by_time(spark: SparkSession, base_dir: str) -> DataFrame:
     return delivery.events_by_time(_events(spark, base_dir))
 

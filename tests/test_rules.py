@@ -310,3 +310,25 @@ def test_user_churn_days_gap_boundaries(spark):
     assert got[(day("2025-03-20"),)]["churned_users"] is None
     assert got[(day("2025-03-20"),)]["churn_rate"] is None
     assert set(got) == {(day(d),) for d in ["2025-03-01", "2025-03-02", "2025-03-08", "2025-03-09", "2025-03-20"]}
+
+
+def test_late_event_impact_cutoff(spark):
+    from featurepulse.operators.delivery import late_event_impact
+
+    schema = "timestamp timestamp, feature_id string, latency_ms double, received_at timestamp"
+    rows = [
+        # Published: received before UTC midnight one day after 03-01 ended.
+        (ts("2025-03-01T22:00:00Z"), "search", 10.0, ts("2025-03-02T23:59:59Z")),
+        # Late: received exactly at that midnight, and later.
+        (ts("2025-03-01T23:00:00Z"), "search", 30.0, ts("2025-03-03T00:00:00Z")),
+        (ts("2025-03-01T23:30:00Z"), "search", float("nan"), ts("2025-03-09T00:00:00Z")),
+        # All rows of this day and feature came late.
+        (ts("2025-03-04T01:00:00Z"), "menu", 5.0, ts("2025-03-07T00:00:00Z")),
+    ]
+    got = by_key(late_event_impact(spark.createDataFrame(rows, schema)), "feature_id")
+    s = got[("search",)]
+    assert (s["published_events"], s["final_events"], s["late_events"]) == (1, 3, 2)
+    assert (s["published_p50"], s["final_p50"]) == (10.0, 20.0)
+    m = got[("menu",)]
+    assert (m["published_events"], m["final_events"], m["late_events"]) == (0, 1, 1)
+    assert m["published_p95"] is None and m["final_p95"] == 5.0
