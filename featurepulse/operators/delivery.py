@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from featurepulse.functions.numbers import usable_latency
 from featurepulse.functions.time import MICROS_PER_DAY, utc_date
-from featurepulse.operators.latency import ranked_percentiles
+from featurepulse.operators.latency import ranked_percentiles_of_counts
 from featurepulse.operators.ordering import with_position
 
 EVENT_COLUMNS = [
@@ -110,38 +110,31 @@ def late_event_impact(events: DataFrame, publish_lag_days: int = 1) -> DataFrame
     latencies; null when a side has none).  A day and feature whose rows all
     came late has 0 published events.
 
-    Rows are pre-counted once per (day, feature, usable latency, published);
-    the final and the published figures rank those counts in two passes
-    that can spill, and meet on (day, feature) without another shuffle.
+    Rows are pre-counted once per (day, feature, usable latency), with all
+    rows and published rows as two counts, and both figures are ranked from
+    that one table in a single sorted pass that can spill.
     """
     date = utc_date(F.col("timestamp"))
     cutoff = (F.unix_date(date) + F.lit(1 + publish_lag_days)) * F.lit(MICROS_PER_DAY)
     published = F.coalesce(F.unix_micros(F.col("received_at")) < cutoff, F.lit(False))
     counts = (
         events.where(F.col("feature_id").isNotNull())
-        .groupBy(
-            date.alias("date"),
-            "feature_id",
-            usable_latency("latency_ms").alias("value"),
-            published.alias("published"),
-        )
-        .agg(F.count(F.lit(1)).alias("cnt"))
+        .groupBy(date.alias("date"), "feature_id", usable_latency("latency_ms").alias("value"))
+        .agg(F.count(F.lit(1)).alias("cnt"), F.count_if(published).alias("published_cnt"))
     )
     keys = ["date", "feature_id"]
     qs = {"p50": 0.5, "p95": 0.95}
-    final = ranked_percentiles(counts, keys, qs, rows="events")
-    early = ranked_percentiles(counts.where(F.col("published")), keys, qs, rows="events")
-    f, e = final.alias("f"), early.alias("e")
-    published_events = F.coalesce(F.col("e.events"), F.lit(0)).cast("bigint")
-    return f.join(e, keys, "left").select(
+    sides = {"final_": "cnt", "published_": "published_cnt"}
+    ranked = ranked_percentiles_of_counts(counts, keys, qs, sides, rows="events")
+    return ranked.select(
         *keys,
-        published_events.alias("published_events"),
-        F.col("f.events").cast("bigint").alias("final_events"),
-        (F.col("f.events") - published_events).cast("bigint").alias("late_events"),
-        F.col("e.p50").alias("published_p50"),
-        F.col("f.p50").alias("final_p50"),
-        F.col("e.p95").alias("published_p95"),
-        F.col("f.p95").alias("final_p95"),
+        F.col("published_events").cast("bigint").alias("published_events"),
+        F.col("final_events").cast("bigint").alias("final_events"),
+        (F.col("final_events") - F.col("published_events")).cast("bigint").alias("late_events"),
+        "published_p50",
+        "final_p50",
+        "published_p95",
+        "final_p95",
     )
 
 

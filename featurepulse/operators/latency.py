@@ -63,7 +63,7 @@ def latency_value_counts(events: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def ranked_percentiles(
-    counts: DataFrame, keys: list[str], qs: dict[str, float], rows: str | None = None
+    counts: DataFrame, keys: list[str], qs: dict[str, float], rows: str | None = None, count: str = "cnt"
 ) -> DataFrame:
     """(keys..., n, <name>...) exact interpolated percentiles from (keys..., value, cnt).
 
@@ -77,41 +77,55 @@ def ranked_percentiles(
     A null value counts rows without a usable value: they are left out of n
     and the ranks (a group with only those gets null percentiles).  When
     ``rows`` names a column, it carries every row of the group, null values
-    included.
+    included.  ``count`` names the count column.
+    """
+    return ranked_percentiles_of_counts(counts, keys, qs, {"": count}, rows)
+
+
+def ranked_percentiles_of_counts(
+    counts: DataFrame, keys: list[str], qs: dict[str, float], sides: dict[str, str], rows: str | None = None
+) -> DataFrame:
+    """Percentiles of several counts of the same counted values, in one sorted pass.
+
+    ``sides`` maps an output prefix to a count column of ``counts``; each
+    side gets ``<prefix>n``, ``<prefix><rows>`` (when ``rows`` is given) and
+    ``<prefix><name>`` for every quantile, as :func:`ranked_percentiles`
+    computes them.  One table counting, say, all rows and a subset of them is
+    thus shuffled and sorted once for both.
     """
     per_group = Window.partitionBy(*keys)
     running = per_group.orderBy("value").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked_cnt = F.when(F.col("value").isNotNull(), F.col("cnt")).otherwise(F.lit(0))
-    ranked = (
-        counts.withColumn("_cnt", ranked_cnt)
-        .withColumn("_upto", F.sum("_cnt").over(running))
-        .withColumn("n", F.sum("_cnt").over(per_group))
-        .withColumn("_from", F.col("_upto") - F.col("_cnt"))
-    )
-    aggs = [F.first("n").alias("n")]
-    if rows is not None:
-        aggs.append(F.sum("cnt").alias(rows))
-    for name, q in qs.items():
-        pos = (F.col("n") - F.lit(1)) * F.lit(q)
-        lo = F.floor(pos)
-        hi = F.least(lo + F.lit(1), F.col("n") - F.lit(1))
-
-        def covers(rank):
-            return (F.col("_from") <= rank) & (rank < F.col("_upto"))
-
-        aggs.append(F.max(F.when(covers(lo), F.col("value"))).alias(f"_{name}_lo"))
-        aggs.append(F.max(F.when(covers(hi), F.col("value"))).alias(f"_{name}_hi"))
-        aggs.append(F.first(pos - lo).alias(f"_{name}_frac"))
-    out = ranked.groupBy(*keys).agg(*aggs)
-    return out.select(
-        *keys,
-        "n",
-        *([rows] if rows is not None else []),
-        *[
-            (F.col(f"_{k}_lo") + F.col(f"_{k}_frac") * (F.col(f"_{k}_hi") - F.col(f"_{k}_lo"))).alias(k)
-            for k in qs
-        ],
-    )
+    ranked = counts
+    aggs, finals = [], []
+    for prefix, count in sides.items():
+        cnt, upto, start, n = f"_{prefix}cnt", f"_{prefix}upto", f"_{prefix}from", f"{prefix}n"
+        ranked = (
+            ranked.withColumn(cnt, F.when(F.col("value").isNotNull(), F.col(count)).otherwise(F.lit(0)))
+            .withColumn(upto, F.sum(cnt).over(running))
+            .withColumn(n, F.sum(cnt).over(per_group))
+            .withColumn(start, F.col(upto) - F.col(cnt))
+        )
+        aggs.append(F.first(n).alias(n))
+        finals.append(F.col(n))
+        if rows is not None:
+            aggs.append(F.sum(count).alias(f"{prefix}{rows}"))
+            finals.append(F.col(f"{prefix}{rows}"))
+        for name, q in qs.items():
+            pos = (F.col(n) - F.lit(1)) * F.lit(q)
+            lo = F.floor(pos)
+            hi = F.least(lo + F.lit(1), F.col(n) - F.lit(1))
+
+            def covers(rank, start=start, upto=upto):
+                return (F.col(start) <= rank) & (rank < F.col(upto))
+
+            lo_c, hi_c, frac_c = f"_{prefix}{name}_lo", f"_{prefix}{name}_hi", f"_{prefix}{name}_frac"
+            aggs.append(F.max(F.when(covers(lo), F.col("value"))).alias(lo_c))
+            aggs.append(F.max(F.when(covers(hi), F.col("value"))).alias(hi_c))
+            aggs.append(F.first(pos - lo).alias(frac_c))
+            finals.append(
+                (F.col(lo_c) + F.col(frac_c) * (F.col(hi_c) - F.col(lo_c))).alias(f"{prefix}{name}")
+            )
+    return ranked.groupBy(*keys).agg(*aggs).select(*keys, *finals)
 
 
 def latency_percentiles(events: DataFrame, keys: list[str], qs: dict[str, float]) -> DataFrame:
