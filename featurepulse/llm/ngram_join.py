@@ -10,7 +10,8 @@ matrix of documents by n-grams times its transpose, taken block by block.
    3e-15, so classes that share fewer with all others are done.
 3. Every n-gram in sketches has a leader, the class with the smallest hash among
    those holding it.  Classes with a leader in common form a group, so each
-   candidate pair meets in at least one group.  Large groups are cut into cells,
+   candidate pair meets in at least one group.  A class leaves the groups it has
+   least in common with, as far as that holds.  Large groups are cut into cells,
    and every pair of cells is a task of bounded size.
 4. A task multiplies the incidence matrices of its two cells, a block of n-grams
    at a time.  After each block it drops classes whose overlap so far plus their
@@ -184,10 +185,25 @@ def linked_documents(documents: DataFrame, n: int = 5, percent: int = 80) -> Dat
         .withColumn("holders", F.count("*").over(holders))
         .withColumn("leader", F.min(F.xxhash64("rep")).over(holders))
         .where("holders > 1")
+        .groupBy("rep", "size", "leader")
+        .agg(F.count("*").alias("shared"))
         .groupBy("rep", "size")
-        .agg(F.count("*").alias("shared"), F.collect_set("leader").alias("leaders"))
-        .where(F.col("shared") >= F.least(F.lit(SHARED), F.ceil(F.col("size") * percent / 100)))
+        .agg(F.sum("shared").alias("shared"), F.array_sort(F.collect_list(F.struct("shared", "leader"))).alias("leaders"))
+        .withColumn("needed", F.least(F.lit(SHARED), F.ceil(F.col("size") * percent / 100)))
+        .where("shared >= needed")
     )
+    # Two linked classes share at least ``needed`` n-grams.  Each may leave the leaders of fewer than
+    # half of them, those of its fewest n-grams, and the two still have a leader in common.
+    spared = F.aggregate(
+        "leaders",
+        F.struct(F.lit(0).cast("long").alias("left"), F.array().cast("array<long>").alias("kept")),
+        lambda done, x: F.struct(
+            (done["left"] + x["shared"]).alias("left"),
+            F.when(2 * (done["left"] + x["shared"]) < F.col("needed"), done["kept"]).otherwise(F.array_append(done["kept"], x["leader"])).alias("kept"),
+        ),
+        lambda done: done["kept"],
+    )
+    shared = shared.select("rep", "size", spared.alias("leaders"))
     shared = staged(shared, "sharing-classes")
     members = shared.select("rep", "size", F.explode("leaders").alias("leader"))
     groups = members.groupBy("leader").agg(F.count("*").alias("members"), F.ceil(F.sum(F.col("size") + DOCUMENT_COST) / CELL).alias("cells")).where("members > 1")
