@@ -12,9 +12,11 @@ from __future__ import annotations
 
 import os
 import zlib
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
+import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
@@ -24,15 +26,16 @@ from featurepulse.llm.staging import staged
 from featurepulse.llm.textbytes import slices
 
 ID_BYTES = 4
-_CACHED_WORDS = 500_000
+_CACHED_WORDS = 1_000_000
 _PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
 
 
 class WordTokenizer:
-    """Token ids of whole texts from a tokenizer whose tokens never span white space.
+    """Token ids of whole texts from a lower-casing tokenizer whose tokens never span white space.
 
     Ids are looked up per white-space separated word; each worker remembers the
-    words it met, up to a fixed number.
+    words it met, up to a fixed number.  New words of letters only are encoded
+    together: each ends with the one token that carries the end-of-word mark.
     """
 
     def __init__(self, path: str):
@@ -40,17 +43,48 @@ class WordTokenizer:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(path)
+        vocabulary = self._tokenizer.get_vocab()
+        self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self._ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
+        self._stop = {c: self._single([c])[0] for c in ",."}
         self._known: dict[bytes, bytes] = {}
 
+    def _single(self, words: list[str]) -> list[bytes]:
+        return [array("I", c.ids).tobytes() for c in self._tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+
+    def _letters(self, words: list[str]) -> list[bytes]:
+        ids = np.array(self._tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)[0].ids, "<u4")
+        ends = np.flatnonzero(self._ends_word[ids]) + 1 if len(ids) else ids
+        if len(ends) != len(words):
+            return self._single(words)
+        data, cuts = ids.tobytes(), [0, *(ends * ID_BYTES).tolist()]
+        return [data[a:b] for a, b in zip(cuts, cuts[1:], strict=False)]
+
+    def _learn(self, new: set[bytes]) -> None:
+        stopped, stems, others = [], set(), []
+        for raw in new:
+            word = raw.decode("utf-8", "replace")
+            if word.isalpha():
+                stems.add(word)
+            elif word[-1] in self._stop and word[:-1].isalpha():
+                stems.add(word[:-1])
+                stopped.append((raw, word[:-1], word[-1]))
+            else:
+                others.append((raw, word))
+        listed = list(stems)
+        coded = dict(zip(listed, self._letters(listed), strict=True))
+        self._known.update((w.encode(), ids) for w, ids in coded.items())
+        self._known.update((raw, coded[stem] + self._stop[c]) for raw, stem, c in stopped)
+        self._known.update(zip([raw for raw, _ in others], self._single([w for _, w in others]), strict=True))
+
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """Per text its ids as little-endian unsigned 32-bit numbers."""
-        split = [t.split() for t in texts]
-        new = list(set().union(*split).difference(self._known))
-        if len(self._known) + len(new) > _CACHED_WORDS:
+        # Marks of special tokens are told apart by case, everything else is not.
+        split = [(t if b"<|" in t else t.lower()).split() for t in texts]
+        distinct = set().union(*split)
+        if len(self._known) > _CACHED_WORDS:
             self._known.clear()
-            new = list(set().union(*split))
-        coded = self._tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in new], add_special_tokens=False)
-        self._known.update((w, b"".join([i.to_bytes(ID_BYTES, "little") for i in c.ids])) for w, c in zip(new, coded, strict=True))
+        self._learn({w for w in distinct if w not in self._known})
         return [b"".join(map(self._known.__getitem__, s)) for s in split]
 
 
