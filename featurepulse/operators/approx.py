@@ -7,6 +7,8 @@ sample for usage totals.  The exact operators remain the default.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -55,30 +57,30 @@ def approx_feature_distinct_users(events: DataFrame, rsd: float = DISTINCT_RSD)
 
 
 def sampled_feature_usage(events: DataFrame, seed: int = 17, fraction: float = 0.01) -> DataFrame:
-    """(feature_id, events_estimate) from a Bernoulli sample of rows, scaled up."""
-    kept = events.where(F.col("feature_id").isNotNull()).sample(False, fraction, seed)
+    """(feature_id, events_estimate) from a Bernoulli sample of rows, scaled up.
+
+    ``events`` is read straight from files: a row is kept by a hash of the
+    seed, its file and its place in it, so a seed gives the same sample however
+    the files are split into tasks, and exact copies are drawn independently.
+    """
+    draw = F.pmod(F.xxhash64(F.lit(seed), "_metadata.file_name", "_metadata.row_index"), F.lit(1_000_000))
+    kept = events.where(F.col("feature_id").isNotNull() & (draw < round(fraction * 1_000_000)))
     return kept.groupBy("feature_id").agg(
         F.round(F.count(F.lit(1)) / F.lit(fraction)).cast("bigint").alias("events_estimate")
     )
 
 
 def heavy_users(events: DataFrame, share: float = 0.01) -> DataFrame:
-    """Users sending at least ``share`` of all rows with a user.
+    """Users sending at least ``share`` of all rows with a user, with estimated counts.
 
-    A frequent-items summary (a bounded number of counters per task) proposes
-    candidates at half the share, so every user at or above the share is
-    among them; a second pass counts the candidates exactly, against a
-    broadcast list of at most 2/share ids, and keeps those at or above the
-    share of the total.
+    One pass over the events: a frequent-items sketch with a fixed number of
+    counters, whose error is far below a tenth of ``share``, next to the total.
+    Users down to three quarters of the share may be listed too.
     """
-    with_user = events.where(F.col("user_id").isNotNull()).select("user_id")
-    candidates = with_user.stat.freqItems(["user_id"], share / 2).select(
-        F.explode("user_id_freqItems").alias("user_id")
-    )
-    total = with_user.agg(F.count(F.lit(1))).scalar()
-    counts = (
-        with_user.join(F.broadcast(candidates), "user_id", "left_semi")
-        .groupBy("user_id")
-        .agg(F.count(F.lit(1)).alias("events_estimate"))
+    most = math.ceil(2 / share)
+    found = events.agg(F.expr(f"approx_top_k(user_id, {most}, {100 * most})").alias("top"), F.count("user_id").alias("total"))
+    return (
+        found.select("total", F.explode("top").alias("user"))
+        .where(F.col("user.item").isNotNull() & (F.col("user.count") >= 0.75 * share * F.col("total")))
+        .select(F.col("user.item").alias("user_id"), F.col("user.count").alias("events_estimate"))
     )
-    return counts.where(F.col("events_estimate") >= F.lit(share) * total)

@@ -30,8 +30,7 @@ def baseline_latency(feature: str = "feature_id", columns: list[str] | None = No
     return expr
 
 
-# Copies of one row regenerated by a single task; content repeated more often
-# is split into chunks of this many copies that are spread over tasks.
+# Copies of one row that a single task regenerates.
 COPY_CHUNK = 1_000_000
 
 
@@ -48,22 +47,17 @@ def enrich_latency(
     Plan: rows that agree on everything but latency are counted with a
     map-side partial count, then regenerated with their copy index 1..n --
     exact, because the latency they differ in is overwritten.  A flood of
-    identical rows is thereby collapsed before the shuffle, and content with
-    more than ``copy_chunk`` copies is regenerated in chunks spread over
-    tasks, so no single task rebuilds a huge group.
+    identical rows is thereby collapsed before the shuffle, and its copies are
+    regenerated in chunks of ``copy_chunk`` spread over tasks.
     """
     cols = events.columns
     content = [c for c in cols if c != "latency_ms"]
-    counted = events.groupBy(*content).agg(F.count(F.lit(1)).alias("_n"))
-    one = F.lit(1).cast("bigint")
-    few = counted.where(F.col("_n") <= copy_chunk).select(
-        *content, F.explode(F.sequence(one, F.col("_n"))).alias("_copy")
-    )
-    chunk = F.lit(copy_chunk).cast("bigint")
+    one, chunk = F.lit(1).cast("bigint"), F.lit(copy_chunk).cast("bigint")
     last_chunk = F.floor((F.col("_n") - one) / chunk).cast("bigint")
     tasks = int(events.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    many = (
-        counted.where(F.col("_n") > copy_chunk)
+    keyed = (
+        events.groupBy(*content)
+        .agg(F.count(F.lit(1)).alias("_n"))
         .select(*content, "_n", F.explode(F.sequence(F.lit(0).cast("bigint"), last_chunk)).alias("_chunk"))
         .repartition(tasks, "_chunk", *content)
         .select(
@@ -73,8 +67,10 @@ def enrich_latency(
             ).alias("_copy"),
         )
     )
-    keyed = few.unionByName(many)
-    key = F.to_json(F.struct(*[F.col(c) for c in content], F.col("_copy")), {"ignoreNullFields": "false"})
+    # Instants count by their microseconds: as text they would follow the session time zone and lose digits.
+    instants = {name for name, kind in events.dtypes if kind == "timestamp"}
+    parts = [F.unix_micros(c).alias(c) if c in instants else F.col(c) for c in content]
+    key = F.to_json(F.struct(*parts, F.col("_copy")), {"ignoreNullFields": "false"})
     latency = baseline_latency("feature_id", cols) + seeded_half_normal_jitter(seed, key, sigma)
     out_cols = cols if "latency_ms" in cols else cols + ["latency_ms"]
     return keyed.withColumn("latency_ms", latency.cast("double")).select(*out_cols)

@@ -32,7 +32,8 @@ def stationary_scores(
     up in the step's aggregate) and, for nodes without outgoing edges, a link
     to a null destination that collects the score they spread evenly.  Each
     step reads the previous scores once, so the plan grows linearly until the
-    next checkpoint.
+    next checkpoint.  Raises RuntimeError when the scores have not settled to
+    within ``tolerance`` after ``max_iterations`` steps.
     """
     spark = nodes.sparkSession
     checkpoint_dir(spark)
@@ -78,10 +79,10 @@ def stationary_scores(
             )
             scores = new_scores
             if change is not None and change < tolerance:
-                break
+                return scores
         else:
             scores = new_scores
-    return scores
+    raise RuntimeError(f"scores still change by {tolerance} or more after {max_iterations} iterations")
 
 
 def feature_transition_rank(events: DataFrame, damping: float = 0.85) -> DataFrame:

@@ -8,8 +8,8 @@ segments.  Neither collects events to the driver.
 from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import OneHotEncoder, VectorAssembler
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.feature import StringIndexer, VectorAssembler
+from pyspark.ml.linalg import Vectors, VectorUDT
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,43 +17,33 @@ from pyspark.sql import functions as F
 from featurepulse.operators.activity import daily_active_users
 
 
-def dau_forecast(
-    events: DataFrame, horizon_days: int = 14, history_days: int = 56, min_share_of_median: float = 0.1
-) -> DataFrame:
+def dau_forecast(events: DataFrame, horizon_days: int = 14, stray_share: float = 0.1) -> DataFrame:
     """Forecast DAU for the ``horizon_days`` after the data ends.
 
-    History is the last ``history_days`` calendar days of the daily DAU
-    series, ending at the last day whose DAU is at least
-    ``min_share_of_median`` of the median day (so a few rows from devices
-    with clocks in the future do not define the end).  The model is a linear
-    trend plus a day-of-week effect, fitted by least squares; the band is
-    +/- 1.96 residual standard deviations.
+    All days between the first and the last one whose DAU reaches
+    ``stray_share`` of the median day are history, quiet days included.  Days
+    outside come from devices with wrong clocks.  The model is a linear trend
+    plus a day-of-week effect, fitted by least squares; the band is +/- 1.96
+    residual standard deviations.  A weekday that history lacks has no effect
+    of its own.
 
     Columns: date, dau_forecast, lower, upper, trained_days.
     """
     daily = daily_active_users(events)
     everyone = Window.partitionBy()
-    scored = daily.withColumn("median_dau", F.percentile("dau", F.lit(0.5)).over(everyone))
-    real = scored.where(F.col("dau") >= F.lit(min_share_of_median) * F.col("median_dau"))
-    last_day = F.max("date").over(everyone)
+    busy = F.when(F.col("dau") >= stray_share * F.col("median_dau"), F.col("date"))
     history = (
-        real.withColumn("last_day", last_day)
-        .where(F.col("date") > F.date_sub(F.col("last_day"), history_days))
-        .select("date", F.col("dau").cast("double").alias("dau"), "last_day")
+        daily.withColumn("median_dau", F.percentile("dau", F.lit(0.5)).over(everyone))
+        .select("date", F.col("dau").cast("double").alias("dau"), F.min(busy).over(everyone).alias("first_day"), F.max(busy).over(everyone).alias("last_day"))
+        .where(F.col("date").between(F.col("first_day"), F.col("last_day")))
     )
+    weekdays = {f"weekday_{k}": (F.dayofweek("date") == k).cast("double") for k in range(2, 8)}
+    assembler = VectorAssembler(inputCols=["t", *weekdays], outputCol="features")
 
     def features(df: DataFrame) -> DataFrame:
-        with_cols = df.withColumn("t", F.datediff("date", "last_day").cast("double")).withColumn(
-            "dow", (F.dayofweek("date") - 1).cast("double")
-        )
-        return with_cols
-
-    encoder = OneHotEncoder(inputCols=["dow"], outputCols=["dow_vec"], dropLast=True)
-    train = features(history)
-    enc_model = encoder.fit(train)
-    assembler = VectorAssembler(inputCols=["t", "dow_vec"], outputCol="features")
-    train_v = assembler.transform(enc_model.transform(train))
-    model = LinearRegression(featuresCol="features", labelCol="dau", regParam=0.0).fit(train_v)
+        return assembler.transform(df.withColumns({"t": F.datediff("date", "last_day").cast("double"), **weekdays}))
+
+    model = LinearRegression(featuresCol="features", labelCol="dau", regParam=0.0).fit(features(history))
     residual_sd = float(model.summary.rootMeanSquaredError)
     trained = model.summary.numInstances
 
@@ -66,7 +56,7 @@ def dau_forecast(
             "last_day",
         )
     )
-    predicted = model.transform(assembler.transform(enc_model.transform(features(future_days))))
+    predicted = model.transform(features(future_days))
     band = F.lit(1.96 * residual_sd)
     return predicted.select(
         "date",
@@ -77,46 +67,30 @@ def dau_forecast(
     )
 
 
-def user_usage_segments(events: DataFrame, k: int = 6, top_features: int = 20, seed: int = 7) -> DataFrame:
-    """Cluster users by the share of their events on each of the most used features.
+def user_usage_segments(events: DataFrame, k: int = 6, seed: int = 7) -> DataFrame:
+    """Cluster users by the share of their events on each feature.
 
-    Each user becomes a vector of ``top_features + 1`` shares: one per feature
-    among the globally most used ones and one for all other features.  The
-    feature list is a top-k of a per-feature count, so its size is bounded by
-    ``top_features``.  K-means (Spark ML) groups the vectors.
+    Every feature is a dimension of its own; a user's vector holds only the
+    features they used.  K-means (Spark ML) groups the vectors.
 
     Columns: user_id, segment, events, top_feature (the user's most used
     feature, ties by name).
     """
     rows = events.where(F.col("user_id").isNotNull() & F.col("feature_id").isNotNull())
-    per_feature = rows.groupBy("feature_id").agg(F.count(F.lit(1)).alias("n"))
-    ranked = per_feature.orderBy(F.col("n").desc(), F.col("feature_id")).limit(top_features)
-    slots = ranked.select(
-        "feature_id",
-        (F.row_number().over(Window.orderBy(F.col("n").desc(), F.col("feature_id"))) - 1).alias("slot"),
-    )
     pairs = rows.groupBy("user_id", "feature_id").agg(F.count(F.lit(1)).alias("n"))
-    slotted = pairs.join(F.broadcast(slots), "feature_id", "left").withColumn(
-        "slot", F.coalesce(F.col("slot"), F.lit(top_features))
-    )
-    per_user = slotted.groupBy("user_id").agg(
+    names = StringIndexer(inputCol="feature_id", outputCol="slot", stringOrderType="alphabetAsc").fit(pairs)
+    per_user = names.transform(pairs).groupBy("user_id").agg(
         F.sum("n").alias("events"),
-        F.min(F.struct((-F.col("n")).alias("neg"), F.col("feature_id").alias("f"))).getField("f").alias(
-            "top_feature"
-        ),
-        F.collect_list(F.struct("slot", "n")).alias("cells"),
+        F.min(F.struct((-F.col("n")).alias("neg"), F.col("feature_id").alias("f"))).getField("f").alias("top_feature"),
+        F.sort_array(F.collect_list(F.struct(F.col("slot").cast("int").alias("slot"), F.col("n").alias("n")))).alias("cells"),
     )
-    dims = top_features + 1
-    shares = F.transform(
-        F.sequence(F.lit(0), F.lit(dims - 1)),
-        lambda i: F.aggregate(
-            F.col("cells"),
-            F.lit(0.0),
-            lambda acc, c: acc + F.when(c["slot"] == i, c["n"].cast("double")).otherwise(F.lit(0.0)),
-        )
-        / F.col("events"),
-    )
-    vectors = per_user.select("user_id", "events", "top_feature", array_to_vector(shares).alias("features"))
+    size = len(names.labels)
+
+    @F.udf(VectorUDT())
+    def shares(cells, events):
+        return Vectors.sparse(size, [(c["slot"], c["n"] / events) for c in cells])
+
+    vectors = per_user.select("user_id", "events", "top_feature", shares("cells", "events").alias("features"))
     model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="segment").fit(vectors)
     return model.transform(vectors).select(
         "user_id", F.col("segment").cast("int").alias("segment"), "events", "top_feature"

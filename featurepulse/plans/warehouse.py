@@ -45,9 +45,9 @@ def _rollups(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def daily_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
-    events = _events(spark, base_dir)
-    metrics.require_parsed_timestamps(events)
-    return metrics.daily_metrics(events, 30)
+    """Daily metrics of all events, written as Parquet to a fresh folder and read back."""
+    out = scratch_path(spark, "daily-metrics")
+    return spark.read.parquet(daily.run_daily_metrics(spark, _events(spark, base_dir), out, 30))
 
 
 def metrics_without_latency(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -382,7 +382,9 @@ def storage_footprint_by_partition(spark: SparkSession, base_dir: str) -> DataFr
 
 
 def latency_enrichment(spark: SparkSession, base_dir: str, seed: int = 42) -> DataFrame:
-    return enrich.enrich_latency(_events(spark, base_dir), seed)
+    """Events with synthetic latency, written to a fresh folder and read back."""
+    out = scratch_path(spark, "enriched-events")
+    return spark.read.parquet(sinks.write_events_parquet(spark, enrich.enrich_latency(_events(spark, base_dir), seed), out))
 
 
 def latency_model_fit(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -427,3 +429,10 @@ def version_adoption(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def feature_retention_cohorts(spark: SparkSession, base_dir: str) -> DataFrame:
     return activity.feature_retention_cohorts(_events(spark, base_dir))
+
+
+def csv_file_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Events of the landed CSV files that pass all checks, written to a fresh folder and read back."""
+    out = scratch_path(spark, "csv-ingest")
+    files = tables.read_table(spark, base_dir, "landed_csv_files")
+    return spark.read.parquet(ingest.run_csv_ingest(spark, files, f"{out}/events", f"{out}/refused").events_path)

@@ -108,6 +108,10 @@ def read_events_csv(spark: SparkSession, path: str, schema) -> DataFrame:
     """Read CSV written by :func:`write_events_csv`, binding columns by header name."""
     return (
         spark.read.options(**CSV_OPTIONS)
+        # A quoted empty field is an empty string.  An unquoted one is null: it reads as a character that no
+        # text holds, so that the two stay apart.
+        .option("emptyValue", "")
+        .option("nullValue", "\ufdd0")
         .option("multiLine", "true")
         .option("enforceSchema", "false")
         .option("mode", "FAILFAST")

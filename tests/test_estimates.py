@@ -7,7 +7,8 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from featurepulse.operators import activity, approx, counts, enrich, models
+from featurepulse.operators import activity, approx, counts, enrich, graph, models
+from featurepulse.sources.sinks import read_events_csv, write_events_csv
 from featurepulse.sources.tables import usage_events
 
 
@@ -46,10 +47,15 @@ def test_approx_feature_distinct_users(events):
     assert all(_within(got[f], exact[f]) for f in exact)
 
 
-def test_sampled_feature_usage_is_reproducible_and_bounded(events):
+def test_sampled_feature_usage_is_reproducible_and_bounded(spark, events):
+    import os
+
+    files = usage_events(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"))
     exact = {r.feature_id: r.events for r in counts.feature_usage_from_events(events).collect()}
-    first = {r.feature_id: r.events_estimate for r in approx.sampled_feature_usage(events, 5).collect()}
-    again = {r.feature_id: r.events_estimate for r in approx.sampled_feature_usage(events, 5).collect()}
+    first = {r.feature_id: r.events_estimate for r in approx.sampled_feature_usage(files, 5).collect()}
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "100k")
+    again = {r.feature_id: r.events_estimate for r in approx.sampled_feature_usage(files, 5).collect()}
+    spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert first == again
     for f, est in first.items():
         assert abs(est - exact[f]) <= 4 * math.sqrt(99 * exact[f]) + 100
@@ -137,3 +143,51 @@ def test_user_segments_cover_users(events):
     users = events.where("user_id IS NOT NULL AND feature_id IS NOT NULL").select("user_id").distinct()
     assert seg.count() == users.count()
     assert {r.segment for r in seg.select("segment").distinct().collect()} <= set(range(4))
+
+
+def test_enrichment_ignores_session_zone_and_draws_per_microsecond(spark):
+    rows = spark.range(600).select(
+        F.timestamp_micros(F.lit(1_740_000_000_000_000) + F.col("id")).alias("timestamp"), F.lit("menu").alias("feature_id")
+    )
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    results = []
+    for name in ("UTC", "Asia/Tokyo"):
+        spark.conf.set("spark.sql.session.timeZone", name)
+        enriched = enrich.enrich_latency(rows, seed=1)
+        results.append(sorted((r.t, r.latency_ms) for r in enriched.select(F.unix_micros("timestamp").alias("t"), "latency_ms").collect()))
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    assert results[0] == results[1]
+    assert len({latency for _, latency in results[0]}) > 10
+
+
+def test_forecast_without_saturdays_uses_all_days(spark):
+    days = spark.range(100).select((F.date_add(F.lit("2025-01-01").cast("date"), F.col("id").cast("int"))).alias("d")).where(F.dayofweek("d") != 7)
+    rows = days.select(F.col("d").cast("timestamp_ntz").cast("string").alias("t"), F.explode(F.sequence(F.lit(1), F.lit(20))).alias("user_id"))
+    events = rows.select(F.to_timestamp(F.concat("t", F.lit("Z"))).alias("timestamp"), F.col("user_id").cast("string"))
+    got = models.dau_forecast(events, horizon_days=7).collect()
+    assert {r.trained_days for r in got} == {days.count()}
+    assert all(r.dau_forecast == pytest.approx(20, abs=0.5) for r in got)
+
+
+def test_segments_keep_every_feature_apart(spark):
+    rows = [(f"u{f}_{i}", f"f{f:02}") for f in range(30) for i in range(3)]
+    seg = models.user_usage_segments(spark.createDataFrame(rows, "user_id string, feature_id string"), k=30)
+    by_feature = {}
+    for r in seg.collect():
+        by_feature.setdefault(r.top_feature, set()).add(r.segment)
+    # Users of one feature only always share a segment; rare features are not merged into one.
+    assert all(len(s) == 1 for s in by_feature.values())
+    assert len(set.union(*by_feature.values())) > 21
+
+
+def test_scores_that_do_not_settle_raise(spark):
+    nodes = spark.createDataFrame([("a",), ("b",), ("c",)], "feature_id string")
+    edges = spark.createDataFrame([("a", "b", 1.0), ("b", "a", 1.0), ("c", "a", 1.0)], "src string, dst string, weight double")
+    with pytest.raises(RuntimeError, match="after 10 iterations"):
+        graph.stationary_scores(nodes, edges, max_iterations=10)
+
+
+def test_csv_export_keeps_empty_strings(spark, tmp_out):
+    rows = spark.createDataFrame([("", "a"), (None, "b"), (" ", "c")], "user_id string, event string")
+    write_events_csv(spark, rows, tmp_out + "/csv")
+    assert sorted(read_events_csv(spark, tmp_out + "/csv", rows.schema).collect(), key=lambda r: r.event) == rows.collect()
