@@ -21,7 +21,7 @@ from pyspark.sql.window import Window
 
 DIMENSION_BLOCK = 16
 QUERY_BLOCK = 64
-_LONG = np.iinfo(np.int64)
+_LONG = np.iinfo(np.int64)  # scores are longs
 
 
 def integer_rows(ids: pa.Array, vectors: pa.Array, scale: int) -> tuple[np.ndarray, np.ndarray]:
@@ -88,6 +88,8 @@ def search_block(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, ca
             keep = (reach >= least[:, None] - np.abs(np.nan_to_num(least, neginf=0))[:, None] * 1e-12).any(axis=0)
             if not keep.all():
                 ids, columns, total, tails_c = ids[keep], columns[:, keep], total[:, keep], tails_c[keep]
+    if total.dtype == object:
+        total = np.minimum(np.maximum(total, _LONG.min), _LONG.max)
     for k, own in enumerate(best):
         fit = (total[k] >= own.least) & (ids != query_ids[k])
         if fit.any():
@@ -100,7 +102,7 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 10, scale: int = 1024
     ``vectors`` has a 64-bit ``vec_id`` and an array ``embedding``; components x
     count as ``floor(scale * x)``.  Every usable row but those with the query's
     own id is a candidate.  If a query id is repeated, its smallest vector asks.
-    Scores beyond the range of a long are returned as its nearest end.
+    Scores beyond the range of a long count as its nearest end.
 
     Queries are taken in sets of about ``queries_at_once`` by hash of their id,
     so only a bounded number is broadcast at a time; each set scans all
@@ -126,8 +128,8 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 10, scale: int = 1024
                     search_block(query_ids[block], queries[block], ids, candidates, best[block])
             for query_id, own in zip(query_ids.tolist(), best, strict=True):
                 if len(own.ids):
-                    scores = [min(max(int(s), _LONG.min), _LONG.max) for s in own.scores]
-                    yield pa.record_batch([pa.array([query_id] * len(scores)), pa.array(own.ids), pa.array(scores)], ["query_id", "vec_id", "score"])
+                    scores = pa.array([int(s) for s in own.scores])
+                    yield pa.record_batch([pa.array([query_id] * len(scores)), pa.array(own.ids), scores], ["query_id", "vec_id", "score"])
 
         found.append(rows.mapInArrow(search, "query_id long, vec_id long, score long"))
     # Every task has cut its rows to k per query, so a query has k rows per task here.
