@@ -15,6 +15,7 @@ import zlib
 from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -88,6 +89,12 @@ class WordTokenizer:
         return [b"".join(map(self._known.__getitem__, s)) for s in split]
 
 
+@lru_cache(maxsize=2)
+def tokenizer_of(path: str) -> WordTokenizer:
+    """The worker's tokenizer for a file; the words it has learned serve all its tasks."""
+    return WordTokenizer(path)
+
+
 @dataclass
 class Piece:
     """Consecutive ids of one document; ``start`` counts its ids before them."""
@@ -193,7 +200,7 @@ def packed(
     """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, packer = WordTokenizer(tokenizer_path), Packer(size, open_windows)
+        tokenizer, packer = tokenizer_of(tokenizer_path), Packer(size, open_windows)
         partition, done = TaskContext.get().partitionId(), 0
         end = end_id.to_bytes(ID_BYTES, "little")
 
