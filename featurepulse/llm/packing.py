@@ -24,19 +24,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from featurepulse.llm.staging import staged
-from featurepulse.llm.textbytes import slices
+from featurepulse.llm.textbytes import joined, slices, word_table, words
 
 ID_BYTES = 4
 _CACHED_WORDS = 1_000_000
+_SLICE_BYTES = 1 << 20
+_WORDS = word_table()
 _PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
 
 
 class WordTokenizer:
     """Token ids of whole texts from a lower-casing tokenizer whose tokens never span white space.
 
-    Ids are looked up per white-space separated word; each worker remembers the
-    words it met, up to a fixed number.  New words of letters only are encoded
-    together: each ends with the one token that carries the end-of-word mark.
+    Ids are looked up per white-space separated word, by the word's 64-bit hash;
+    each worker remembers the words it met, up to a fixed number.  New words of
+    letters only are encoded together: each ends with the one token that carries
+    the end-of-word mark.
     """
 
     def __init__(self, path: str):
@@ -48,7 +51,12 @@ class WordTokenizer:
         self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
         self._ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
         self._stop = {c: self._single([c])[0] for c in ",."}
-        self._known: dict[bytes, bytes] = {}
+        self._forget()
+
+    def _forget(self) -> None:
+        # Sorted word hashes; the ids of word k are ids[firsts[k] : firsts[k] + sizes[k]].
+        self._hashes, self._ids = np.zeros(0, np.uint64), np.zeros(0, "<u4")
+        self._firsts, self._sizes = np.zeros(0, np.int64), np.zeros(0, np.int64)
 
     def _single(self, words: list[str]) -> list[bytes]:
         return [array("I", c.ids).tobytes() for c in self._tokenizer.encode_batch_fast(words, add_special_tokens=False)]
@@ -61,32 +69,46 @@ class WordTokenizer:
         data, cuts = ids.tobytes(), [0, *(ends * ID_BYTES).tolist()]
         return [data[a:b] for a, b in zip(cuts, cuts[1:], strict=False)]
 
-    def _learn(self, new: set[bytes]) -> None:
-        stopped, stems, others = [], set(), []
-        for raw in new:
-            word = raw.decode("utf-8", "replace")
-            if word.isalpha():
-                stems.add(word)
-            elif word[-1] in self._stop and word[:-1].isalpha():
-                stems.add(word[:-1])
-                stopped.append((raw, word[:-1], word[-1]))
-            else:
-                others.append((raw, word))
-        listed = list(stems)
-        coded = dict(zip(listed, self._letters(listed), strict=True))
-        self._known.update((w.encode(), ids) for w, ids in coded.items())
-        self._known.update((raw, coded[stem] + self._stop[c]) for raw, stem, c in stopped)
-        self._known.update(zip([raw for raw, _ in others], self._single([w for _, w in others]), strict=True))
+    def _coded(self, new: list[bytes]) -> list[bytes]:
+        """The ids of each word."""
+        listed = [raw.decode("utf-8", "replace") for raw in new]
+        stems = [w[:-1] if w[-1] in self._stop else w for w in listed]
+        plain = list({s for s in stems if s.isalpha()})
+        coded = dict(zip(plain, self._letters(plain), strict=True))
+        others = [w for w, s in zip(listed, stems, strict=True) if s not in coded]
+        rest = iter(self._single(others))
+        return [(coded[s] if s == w else coded[s] + self._stop[w[-1]]) if s in coded else next(rest) for w, s in zip(listed, stems, strict=True)]
+
+    def _learn(self, hashes: np.ndarray, new: list[bytes]) -> None:
+        coded = self._coded(new)
+        sizes = np.fromiter(map(len, coded), np.int64, len(coded)) // ID_BYTES
+        firsts = len(self._ids) + np.cumsum(sizes) - sizes
+        self._ids = np.append(self._ids, np.frombuffer(b"".join(coded), "<u4"))
+        at = np.searchsorted(self._hashes, hashes)
+        self._hashes = np.insert(self._hashes, at, hashes)
+        self._firsts, self._sizes = np.insert(self._firsts, at, firsts), np.insert(self._sizes, at, sizes)
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """Per text its ids as little-endian unsigned 32-bit numbers."""
         # Marks of special tokens are told apart by case, everything else is not.
-        split = [(t if b"<|" in t else t.lower()).split() for t in texts]
-        distinct = set().union(*split)
-        if len(self._known) > _CACHED_WORDS:
-            self._known.clear()
-        self._learn({w for w in distinct if w not in self._known})
-        return [b"".join(map(self._known.__getitem__, s)) for s in split]
+        data, starts = joined(pa.array([t if b"<|" in t else t.lower() for t in texts], pa.binary()))
+        found = words(data, starts, _WORDS)
+        distinct, first, word = np.unique(found.hashes, return_index=True, return_inverse=True)
+        if len(self._hashes) > _CACHED_WORDS:
+            self._forget()
+        at = np.searchsorted(self._hashes, distinct)
+        new = np.append(self._hashes, 0)[at] != distinct
+        new |= at == len(self._hashes)
+        if new.any():
+            spans = zip(found.starts[first[new]].tolist(), found.ends[first[new]].tolist(), strict=True)
+            raw = data.tobytes()
+            self._learn(distinct[new], [raw[a:b] for a, b in spans])
+        known = np.searchsorted(self._hashes, distinct)[word]
+        sizes = self._sizes[known]
+        ends = np.append(0, np.cumsum(sizes))
+        ids = self._ids[np.repeat(self._firsts[known] - ends[:-1], sizes) + np.arange(ends[-1])].tobytes()
+        cuts = (ends[found.firsts] * ID_BYTES).tolist()
+        return [ids[a:b] for a, b in zip(cuts, cuts[1:], strict=False)]
 
 
 @lru_cache(maxsize=2)
@@ -205,7 +227,7 @@ def packed(
         end = end_id.to_bytes(ID_BYTES, "little")
 
         for batch in batches:
-            for part in slices(batch):
+            for part in slices(batch, limit=_SLICE_BYTES):
                 rows = []
                 texts = [t or b"" for t in part["text"].cast(pa.binary()).to_pylist()]
                 for doc_id, ids in zip(part["doc_id"].to_pylist(), tokenizer.encode(texts), strict=True):
