@@ -8,18 +8,37 @@ group's distinct values in one in-memory map; latencies are fractional, so on
 a hot feature that map grows with the data.  The exact percentiles here
 therefore pre-count rows per (group, value) -- a shuffle keyed by the value
 too, so a hot feature is spread over many tasks -- and rank the compact
-(group, value, count) rows in a sorted window that can spill to disk.
+(group, value, count) rows.  Ranking cuts each group into narrow bands of
+values: the totals of the bands say how many values come before each, so the
+bands of one hot group are sorted by different tasks.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from functools import reduce
+from operator import and_
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from featurepulse.functions.numbers import usable_latency
 from featurepulse.functions.time import utc_date
 
 
+BANDS_PER_DOUBLING = 64
+
+
+def value_band(value: Column) -> Column:
+    """Number of the narrow range a value lies in; larger values never have a smaller number.
+
+    Bands grow with the value (about 1% wide), which suits latencies of any
+    unit.  Zero and null share band 0.
+    """
+    # Doubles lie between 2^-1074 and 2^1024; the offset keeps every band of a positive value above 0.
+    size = F.floor(F.least(F.log2(F.abs(value)), F.lit(1025.0)) * BANDS_PER_DOUBLING) + 1075 * BANDS_PER_DOUBLING
+    return F.when(value < 0, -1 - size).when(value > 0, 1 + size).otherwise(0).cast("long")
+
+
 def valid_latency_events(events: DataFrame) -> DataFrame:
     """Rows with a feature and a latency that is neither null nor NaN; columns unchanged."""
     lat = F.col("latency_ms")
@@ -68,8 +87,9 @@ def ranked_percentiles(
     """(keys..., n, <name>...) exact interpolated percentiles from (keys..., value, cnt).
 
     Instead of an in-memory buffer of a group's distinct values, the counted
-    values are sorted per group (a sort that spills to disk) and a running
-    count gives each value the range of ranks it covers.  The value at
+    values are sorted per band of a group (a sort that spills to disk), and the
+    running count, on top of all lower bands, gives each value the range of
+    ranks it covers.  The value at
     position (n - 1) * q is the one covering rank floor of it, interpolated
     towards the one covering the next rank.  Used where one group may hold a
     large share of all rows, so its distinct values need not fit in memory.
@@ -85,7 +105,7 @@ def ranked_percentiles(
 def ranked_percentiles_of_counts(
     counts: DataFrame, keys: list[str], qs: dict[str, float], sides: dict[str, str], rows: str | None = None
 ) -> DataFrame:
-    """Percentiles of several counts of the same counted values, in one sorted pass.
+    """Percentiles of several counts of the same counted values, ranked together.
 
     ``sides`` maps an output prefix to a count column of ``counts``; each
     side gets ``<prefix>n``, ``<prefix><rows>`` (when ``rows`` is given) and
@@ -93,17 +113,24 @@ def ranked_percentiles_of_counts(
     computes them.  One table counting, say, all rows and a subset of them is
     thus shuffled and sorted once for both.
     """
+    usable = {f"_{p}cnt": F.when(F.col("value").isNotNull(), F.col(c)).otherwise(F.lit(0)) for p, c in sides.items()}
+    banded = counts.withColumns({**usable, "_band": value_band(F.col("value"))})
     per_group = Window.partitionBy(*keys)
-    running = per_group.orderBy("value").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = counts
+    lower = per_group.orderBy("_band").rowsBetween(Window.unboundedPreceding, -1)
+    totals = banded.groupBy(*keys, "_band").agg(*[F.sum(c).alias(c) for c in usable])
+    bands = totals.select(
+        *[F.col(k).alias(f"_at_{k}") for k in [*keys, "_band"]],
+        *[F.sum(f"_{p}cnt").over(per_group).alias(f"{p}n") for p in sides],
+        *[F.coalesce(F.sum(f"_{p}cnt").over(lower), F.lit(0)).alias(f"_{p}lower") for p in sides],
+    )
+    same_band = [F.col(k).eqNullSafe(F.col(f"_at_{k}")) for k in [*keys, "_band"]]
+    running = Window.partitionBy(*keys, "_band").orderBy("value").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = banded.join(bands, reduce(and_, same_band))
     aggs, finals = [], []
     for prefix, count in sides.items():
         cnt, upto, start, n = f"_{prefix}cnt", f"_{prefix}upto", f"_{prefix}from", f"{prefix}n"
-        ranked = (
-            ranked.withColumn(cnt, F.when(F.col("value").isNotNull(), F.col(count)).otherwise(F.lit(0)))
-            .withColumn(upto, F.sum(cnt).over(running))
-            .withColumn(n, F.sum(cnt).over(per_group))
-            .withColumn(start, F.col(upto) - F.col(cnt))
+        ranked = ranked.withColumn(upto, F.col(f"_{prefix}lower") + F.sum(cnt).over(running)).withColumn(
+            start, F.col(upto) - F.col(cnt)
         )
         aggs.append(F.first(n).alias(n))
         finals.append(F.col(n))

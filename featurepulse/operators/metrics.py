@@ -23,7 +23,9 @@ broadcasts it when small.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from datetime import date, timedelta
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from featurepulse.functions.time import utc_date
@@ -87,11 +89,14 @@ def metrics_for_dates(
 
     Rolling users on the first days still count activity up to ``window_days``
     earlier, so events are pruned to [first - (N - 1), last] before anything
-    is computed; both the pruning and the final range are on event days.
+    is computed.  The pruning compares instants, so it reaches the scan.
     """
-    lo = F.date_sub(F.to_date(F.lit(first)), window_days - 1)
-    hi = F.to_date(F.lit(last))
-    day = utc_date(F.col("timestamp"))
-    scoped = events.where((day >= lo) & (day <= hi))
+
+    def midnight(day: date) -> Column:
+        return F.lit(f"{day.isoformat()}T00:00:00Z").cast("timestamp")
+
+    since = midnight(date.fromisoformat(first) - timedelta(days=window_days - 1))
+    until = midnight(date.fromisoformat(last) + timedelta(days=1))
+    scoped = events.where((F.col("timestamp") >= since) & (F.col("timestamp") < until))
     metrics = daily_metrics(scoped, window_days)
     return metrics.where(F.col("date") >= F.to_date(F.lit(first)))

@@ -7,6 +7,9 @@ Catalyst prunes columns and pushes filters into them.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from featurepulse.functions.time import parse_event_time
 
 USAGE_EVENTS = "usage_events"
 EVENT_LOG_ROWS = "event_log_rows"
@@ -23,9 +26,26 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base_dir, name))
 
 
+def with_instants(events: DataFrame, column: str = "timestamp") -> DataFrame:
+    """``events`` with ``column`` as instants, whatever form another tool wrote.
+
+    Text is read as ISO-8601, time without a zone as UTC, whole numbers as
+    nanoseconds since the epoch; digits below a microsecond are dropped.
+    Instants stay as they are, and filters on them reach the scan.
+    """
+    kind, c = events.schema[column].dataType.typeName(), F.col(column)
+    if kind in ("string", "timestamp_ntz"):
+        return events.withColumn(column, parse_event_time(c.cast("string")))
+    if kind == "long":
+        return events.withColumn(column, F.timestamp_micros(F.call_function("div", c - F.pmod(c, F.lit(1000)), F.lit(1000))))
+    return events
+
+
 def usage_events(spark: SparkSession, base_dir: str) -> DataFrame:
     """Typed usage events: one row per delivered event, repeats included."""
-    return read_table(spark, base_dir, USAGE_EVENTS)
+    # Spark has no nanosecond type: without this setting it refuses such files, with it they are whole numbers.
+    spark.conf.set("spark.sql.legacy.parquet.nanosAsLong", "true")
+    return with_instants(read_table(spark, base_dir, USAGE_EVENTS))
 
 
 def event_log_rows(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from featurepulse.operators.latency import latency_value_counts, ranked_percentiles
+from featurepulse.operators.latency import latency_value_counts, ranked_percentiles, value_band
 from featurepulse.sources.tables import usage_events
 
 QS = {"p0": 0.0, "p25": 0.25, "p50": 0.5, "p90": 0.9, "p95": 0.95, "p99": 0.99, "p100": 1.0}
@@ -48,3 +48,14 @@ def test_null_values_count_as_rows_only(spark):
     }
     assert (got["a"].n, got["a"].events, got["a"].p50) == (2, 5, 15.0)
     assert (got["b"].n, got["b"].events, got["b"].p50) == (0, 2, None)
+
+
+def test_group_spread_over_bands(spark):
+    values = [-float("inf"), -300.0, -0.5, 0.0, 5e-324, 0.25, 1.0, 1.001, 40.0, 1000.0, 1e308, float("inf")]
+    frame = spark.createDataFrame([(None, v, 1) for v in values], "g string, value double, cnt long")
+    bands = [r.band for r in frame.orderBy("value").select(value_band(F.col("value")).alias("band")).collect()]
+    assert bands == sorted(bands) and len(set(bands)) >= 10
+    # Ranks 8 and 9 lie in different bands; the quantile falls half-way between them.
+    got = ranked_percentiles(frame, ["g"], {"between": 8.5 / 11, "low": 1 / 11}).collect()
+    assert [(r.g, r.n) for r in got] == [(None, 12)]
+    assert got[0].between == pytest.approx(520.0) and got[0].low == pytest.approx(-300.0)
