@@ -70,14 +70,29 @@ def _runs(length: int):
                 data, starts = joined(part["text"])
                 hasher = SpanHasher(data)
                 owner, anchor, first, last = anchor_runs(hasher, starts, length)
+                gram, block = hasher.of(anchor, anchor + GRAM), hasher.of(first, last + length)
+                # Copies of a block that meet here share a row, so a block with very many copies stays a few rows.
+                order = np.lexsort((gram, block))
+                gram, block = gram[order], block[order]
+                new = np.ones(len(order), bool)
+                new[1:] = (gram[1:] != gram[:-1]) | (block[1:] != block[:-1])
+                text_key = part["text_key"].take(pa.array(owner[order]))
+                run = pa.array(((first - starts[owner]) << 7 | (last - first))[order])
+                heads, others = np.flatnonzero(new), pa.array(~new)
+                sizes = np.diff(np.append(heads, len(order))) - 1
                 yield pa.record_batch(
                     [
-                        pa.array(hasher.of(anchor, anchor + GRAM).view(np.int64)),
-                        pa.array(hasher.of(first, last + length).view(np.int64)),
-                        part["text_key"].take(pa.array(owner)),
-                        pa.array((first - starts[owner]) << 7 | (last - first)),
+                        pa.array(gram[heads].view(np.int64)),
+                        pa.array(block[heads].view(np.int64)),
+                        text_key.take(pa.array(heads)),
+                        run.take(pa.array(heads)),
+                        pa.ListArray.from_arrays(
+                            pa.array(np.append(0, np.cumsum(sizes)), pa.int32()),
+                            pa.StructArray.from_arrays([text_key.filter(others), run.filter(others)], ["text_key", "run"]),
+                            mask=pa.array(sizes == 0),
+                        ),
                     ],
-                    ["gram", "block", "text_key", "run"],
+                    ["gram", "block", "text_key", "run", "copies"],
                 )
 
     return runs
@@ -198,13 +213,15 @@ def without_repeats(documents: DataFrame, length: int = 200, carry: Sequence[str
 
     gram = Window.partitionBy("gram")
     block = Window.partitionBy("gram", "block")
-    runs = texts.select("text_key", "text").mapInArrow(_runs(length), "gram long, block long, text_key long, run long")
+    place = "struct<text_key: long, run: long>"
+    runs = texts.select("text_key", "text").mapInArrow(_runs(length), f"gram long, block long, text_key long, run long, copies array<{place}>")
+    copies = F.coalesce("copies", F.array().cast(f"array<{place}>"))
     runs = (
-        runs.withColumn("same", F.count("*").over(block))
+        runs.withColumn("same", F.sum(1 + F.size(copies)).over(block))
         .withColumn("nth", F.row_number().over(block.orderBy("text_key", "run")))
         .withColumn("mixed", F.min("block").over(gram) != F.max("block").over(gram))
         .where("same > 1 or mixed")
-        .select("text_key", "run", (F.col("same") > 1).alias("whole"), (F.col("mixed") & (F.col("nth") == 1)).alias("asks"))
+        .select("text_key", "run", "copies", (F.col("same") > 1).alias("whole"), (F.col("mixed") & (F.col("nth") == 1)).alias("asks"))
         .where("whole or asks")
     )
     runs = staged(runs, "shared-runs")
@@ -217,7 +234,8 @@ def without_repeats(documents: DataFrame, length: int = 200, carry: Sequence[str
     suffixes = suffixes.mapInArrow(_suffixes(length, splitters), "bucket long, keys binary, rests binary, owners binary, starts binary")
     repeated = suffixes.groupBy("bucket").applyInArrow(_repeated, "text_key long, starts binary")
     repeated = repeated.groupBy("text_key").agg(F.collect_list("starts").alias("starts"))
-    whole = runs.where("whole").groupBy("text_key").agg(F.collect_set("run").alias("runs"))
+    places = runs.where("whole").select(F.inline(F.array_append(copies, F.struct("text_key", "run"))))
+    whole = places.groupBy("text_key").agg(F.collect_set("run").alias("runs"))
     judged = texts.join(whole, "text_key", "left").join(repeated, "text_key", "left")
     schema = StructType(documents.select(*columns).schema.fields)
     for count in ("n_bytes", "n_removed", "n_spans"):
