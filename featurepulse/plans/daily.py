@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featurepulse.operators import metrics, rollups
+from featurepulse.session import scratch_path
 from featurepulse.sources.sinks import replace_folder, write_metrics_parquet
 
 
@@ -54,6 +55,7 @@ def upsert_into_rollups(
     a failed run leaves the old table readable.  ``rollup_table`` may be read
     from ``out_path`` itself.
     """
-    metrics.require_parsed_timestamps(events)
-    merged = rollups.merge_metrics(rollup_table, metrics.daily_metrics(events, window_days))
+    # The merge reads the fresh metrics twice, so they are computed once and read back.
+    fresh = spark.read.parquet(run_daily_metrics(spark, events, scratch_path(spark, "fresh-metrics"), window_days))
+    merged = rollups.merge_metrics(rollup_table, fresh)
     return replace_folder(spark, merged, out_path, lambda w, p: w.parquet(p))

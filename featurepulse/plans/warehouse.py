@@ -1,9 +1,9 @@
 """Named queries over a warehouse folder.
 
 Each function takes a SparkSession and the folder holding the tables
-(``usage_events.parquet``, ``daily_rollups.parquet`` ...) and returns a lazy
-DataFrame; nothing runs until the caller acts on it.  They are thin: the work
-lives in :mod:`featurepulse.operators`.
+(``usage_events.parquet``, ``daily_rollups.parquet`` ...) and returns a
+DataFrame.  Most are lazy; those that write tables run at once and return what
+they wrote.  They are thin: the work lives in :mod:`featurepulse.operators`.
 """
 
 from __future__ import annotations
@@ -21,6 +21,7 @@ from featurepulse.operators import (
     latency,
     metrics,
     models,
+    releases,
     rollups,
     sessions,
     storage,
@@ -427,6 +428,14 @@ def version_adoption(spark: SparkSession, base_dir: str) -> DataFrame:
     return activity.version_adoption(_events(spark, base_dir))
 
 
+def release_error_rates(spark: SparkSession, base_dir: str) -> DataFrame:
+    return releases.release_error_rates(_events(spark, base_dir))
+
+
+def usage_cube(spark: SparkSession, base_dir: str) -> DataFrame:
+    return releases.usage_cube(_events(spark, base_dir))
+
+
 def feature_retention_cohorts(spark: SparkSession, base_dir: str) -> DataFrame:
     return activity.feature_retention_cohorts(_events(spark, base_dir))
 
