@@ -11,7 +11,6 @@ only one sequence per group of partitions needs padding.
 from __future__ import annotations
 
 import os
-import zlib
 from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass, field
@@ -30,7 +29,7 @@ ID_BYTES = 4
 _CACHED_WORDS = 1_000_000
 _SLICE_BYTES = 1 << 20
 _WORDS = word_table()
-_PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
+_PIECES = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids array<int>"
 
 
 class WordTokenizer:
@@ -191,18 +190,21 @@ class Packer:
             yield last
 
 
-def _rows(window: Window, sequence_id: int, keep_ids: bool = False) -> list[tuple]:
+def _rows(window: Window, sequence_id: int, unfilled: bool = False) -> list[tuple]:
     rows, offset = [], 0
     for p in window.pieces:
-        rows.append((p.doc_id, p.start, len(p), zlib.crc32(p.ids), p.doc_tokens, sequence_id, offset, p.ids if keep_ids else None))
+        rows.append((p.doc_id, p.start, len(p), p.doc_tokens, sequence_id, offset, p.ids, unfilled))
         offset += len(p)
     return rows
 
 
 def _batch(rows: list[tuple]) -> pa.RecordBatch:
-    names = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "ids"]
-    schema = pa.schema([(n, pa.binary() if n == "ids" else pa.int64()) for n in names])
-    return pa.RecordBatch.from_pylist([dict(zip(names, r, strict=True)) for r in rows], schema)
+    doc_id, start, length, doc_tokens, sequence_id, offset, ids, unfilled = zip(*rows, strict=True) if rows else [()] * 8
+    numbers = {"doc_id": doc_id, "start": start, "length": length, "doc_tokens": doc_tokens, "sequence_id": sequence_id, "offset": offset}
+    ends = np.cumsum([0, *length]).astype(np.int32)
+    lists = pa.ListArray.from_arrays(ends, np.frombuffer(b"".join(ids), "<i4"))
+    columns = {n: pa.array(v, pa.int64()) for n, v in numbers.items()} | {"ids": lists, "unfilled": pa.array(unfilled, pa.bool_())}
+    return pa.RecordBatch.from_pydict(columns)
 
 
 def packed(
@@ -217,8 +219,9 @@ def packed(
 
     ``documents`` has a 64-bit ``doc_id`` and ``text``.  A document is its ids
     followed by ``end_id``; a null or blank text is ``end_id`` alone.  One row
-    per piece: its place in the document and in its sequence, and the CRC-32 of
-    its ids.  Repeated ids are packed as documents of their own.
+    per piece: its place in the document and in its sequence, and its ``ids``.
+    The pieces of a ``sequence_id`` in order of ``offset`` are a training
+    sequence.  Repeated ``doc_id`` are packed as documents of their own.
     """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -238,19 +241,19 @@ def packed(
                 yield _batch(rows)
         rows = []
         for window in packer.rest():
-            rows += _rows(window, partition << 33 | done << 1, keep_ids=window.used < size)
+            rows += _rows(window, partition << 33 | done << 1, unfilled=window.used < size)
             done += 1
         yield _batch(rows)
 
     def merge(key: tuple[pa.Scalar, ...], pieces: pa.Table) -> pa.Table:
         left = pieces.sort_by([("sequence_id", "ascending"), ("offset", "ascending")]).to_pylist()
         packer = Packer(size, 1)
-        packer.open = [Window([Piece(p["doc_id"], p["start"], p["doc_tokens"], p["ids"]) for p in left])]
+        packer.open = [Window([Piece(p["doc_id"], p["start"], p["doc_tokens"], np.array(p["ids"], "<i4").tobytes()) for p in left])]
         rows = [r for k, w in enumerate(packer.rest()) for r in _rows(w, int(key[0].as_py()) << 33 | k << 1 | 1)]
-        return pa.Table.from_batches([_batch(rows)]).drop_columns("ids")
+        return pa.Table.from_batches([_batch(rows)]).drop_columns("unfilled")
 
-    pieces = staged(documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(pack, f"{_PIECES}, ids binary"), "packed-pieces")
+    pieces = staged(documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(pack, f"{_PIECES}, unfilled boolean"), "packed-pieces")
     # A group holds less than one sequence from each of merged_partitions partitions.
     group = F.floor(F.shiftright("sequence_id", 33) / merged_partitions)
-    left = pieces.where(F.col("ids").isNotNull()).groupBy(group)
-    return pieces.where(F.col("ids").isNull()).drop("ids").unionByName(left.applyInArrow(merge, _PIECES))
+    left = pieces.where("unfilled").groupBy(group)
+    return pieces.where("NOT unfilled").drop("unfilled").unionByName(left.applyInArrow(merge, _PIECES))

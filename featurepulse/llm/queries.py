@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import os
+import zlib
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,6 +30,12 @@ def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def ids_crc32(ids: pa.Array) -> pa.Array:
+    """CRC-32 of each list of ids, taken as little-endian 32-bit numbers."""
+    cuts, data = ids.offsets.to_pylist(), ids.values.to_numpy().astype("<i4", copy=False)
+    return pa.array([zlib.crc32(data[a:b]) for a, b in zip(cuts, cuts[1:], strict=False)], pa.int64())
+
+
 def near_duplicate_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Groups of documents that share at least 80 % of their five-word runs."""
     return ngram_join.linked_documents(read_table(spark, base_dir, "documents"))
@@ -70,8 +78,10 @@ def document_licenses(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def packed_documents(spark: SparkSession, base_dir: str) -> DataFrame:
-    """All documents as token sequences of at most 2048 ids."""
-    return packing.packed(read_table(spark, base_dir, "documents"), tokenizer_file("word_bpe_49k.json"))
+    """Places of all documents in token sequences of at most 2048 ids, and a digest of the ids of each piece."""
+    pieces = packing.packed(read_table(spark, base_dir, "documents"), tokenizer_file("word_bpe_49k.json"))
+    digest = F.arrow_udf(ids_crc32, "long")("ids").alias("ids_crc32")
+    return pieces.select("doc_id", "start", "length", digest, "doc_tokens", "sequence_id", "offset")
 
 
 def nearest_vectors(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -9,10 +9,11 @@ import struct
 import zlib
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 
 from featurepulse.llm import language_id, license_scan, packing, piece_tokenizer, quality_classifier, quality_rules
-from featurepulse.llm.queries import tokenizer_file
+from featurepulse.llm.queries import ids_crc32, packed_documents, tokenizer_file
 from featurepulse.sources.tables import read_table
 from tests.llm.corpus import by_id, documents, odd_texts
 
@@ -121,7 +122,8 @@ def test_packing_keeps_every_id_once(spark, odd):
         at = 0
         for p in sorted(pieces[r.doc_id], key=lambda p: p.start):
             part = ids[at : at + p.length]
-            assert (p.start, p.doc_tokens, p.ids_crc32) == (at, len(ids), zlib.crc32(struct.pack(f"<{len(part)}I", *part)))
+            assert (p.start, p.doc_tokens, p.ids) == (at, len(ids), part)
+            assert ids_crc32(pa.array([[7], p.ids], pa.list_(pa.int32()))[1:]).to_pylist() == [zlib.crc32(struct.pack(f"<{len(part)}I", *part))]
             at += p.length
         assert at == len(ids)
     for s in sequences.values():
@@ -134,6 +136,12 @@ def test_packing_keeps_every_id_once(spark, odd):
     assert packing.packed(odd.where("false"), path).count() == 0
 
 
+def test_packed_documents_have_digests_for_ids(spark, sample):
+    rows = packed_documents(spark, sample)
+    assert rows.columns == ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"]
+    assert rows.where("ids_crc32 IS NULL").count() == 0 < rows.count()
+
+
 def test_licence_notices(spark):
     mit = (
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
