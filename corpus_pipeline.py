@@ -33,9 +33,13 @@ def of_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near duplicates, the one with the smallest id."""
-    kept = ngram_join.linked_documents(docs).where("doc_id = component_id").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(*COLUMNS)
+    """One row of each group of near duplicates, one with the smallest id; rows without an id come last."""
+    # Ids may be missing or repeated, so rows are told apart by numbers, written down to stay the same.
+    rows = staged(docs.select(F.monotonically_increasing_id().alias("row"), *COLUMNS), "numbered-documents")
+    linked = ngram_join.linked_documents(rows.select(F.col("row").alias("doc_id"), "text")).select(F.col("doc_id").alias("row"), "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row"))["row"].alias("row")
+    kept = linked.join(rows.select("row", "doc_id"), "row").groupBy("component_id").agg(first)
+    return rows.join(kept, "row", "left_semi").select(*COLUMNS)
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
