@@ -19,8 +19,13 @@ COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
 def with_known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose language can be told; texts without letters go.  A missing ``lang`` is filled in."""
+    """Documents whose language can be told; texts without letters go.  A missing ``lang`` is filled in.
+
+    If no document tells its language, none can be learned: all texts with letters stay, without a ``lang``.
+    """
     languages, vectors = language_id.prototypes(docs)
+    if not languages:
+        return docs.where(F.col("text").rlike(r"\p{L}")).select(*COLUMNS)
     found = language_id.identified(docs, languages, vectors, carry=COLUMNS[1:])
     found = found.where(F.col("lang_pred") != language_id.UNDETERMINED)
     return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*COLUMNS)

@@ -25,3 +25,10 @@ def test_one_row_of_each_group_outlives_deduplication(spark):
     assert kept.count() == len(found)
     whole = corpus_pipeline.without_repeated_passages(spark, kept, "")
     assert sorted(r.text for r in whole.collect()) == sorted(r.text for r in kept.collect())
+
+
+def test_documents_stay_when_no_language_is_known(spark):
+    texts = ["one river", "漢字", "Ünder", "é", "12 + 3", " \n", ""]
+    docs = table(spark, [(i, t, None) for i, t in enumerate(texts)])
+    kept = corpus_pipeline.with_known_language(spark, docs.union(spark.createDataFrame([(9, None, None, "web", 0)], SCHEMA)), "")
+    assert sorted((r.doc_id, r.text, r.lang) for r in kept.collect()) == [(i, t, None) for i, t in enumerate(texts[:4])]
