@@ -4,14 +4,15 @@ A generalised suffix automaton over the tokens of all licence templates reads
 each text as a stream.  At every word it knows the longest run of words ending
 there that occurs in some template (the matching statistics).  Runs that cannot
 grow further are kept when long enough, chained in template order, and a
-template counts as found when the chain covers enough of its words.  Fixed
-phrases are counted besides, wherever their words stand together.
+template counts as found when the chain covers enough of its words, among them
+those that set it apart from similar licences.  Fixed phrases are counted besides, wherever their words stand together.
 
 Words are lower-case letters, digits and any non-ASCII characters.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator, Mapping, Sequence
 
 import numpy as np
@@ -30,6 +31,12 @@ def _word_hashes(text: str) -> np.ndarray:
     return words(LOWER[data], starts, _WORDS).hashes
 
 
+def _marks(template: str) -> list[tuple[int, int]]:
+    """First and last word of each part of a template in square brackets."""
+    ends = np.cumsum([len(_word_hashes(part)) for part in re.split(r"[\[\]]", template)]).tolist()
+    return [(a, b - 1) for a, b in zip(ends[::2], ends[1::2], strict=False)]
+
+
 class SuffixAutomaton:
     """All word runs of several token sequences, each with the places where it ends."""
 
@@ -101,6 +108,7 @@ class TemplateScan:
         pairs = [(label, _word_hashes(text)) for label, texts in sorted(templates.items()) for text in texts]
         self.labels = [label for label, _ in pairs]
         self.sizes = [len(h) for _, h in pairs]
+        self.marks = [_marks(text) for _, texts in sorted(templates.items()) for text in texts]
         self.vocabulary = np.unique(np.concatenate([h for _, h in pairs]))
         self.automaton = SuffixAutomaton([np.searchsorted(self.vocabulary, h).tolist() for _, h in pairs])
         self.shortest_run, self.largest_gap = shortest_run, largest_gap
@@ -110,33 +118,43 @@ class TemplateScan:
         at = np.minimum(np.searchsorted(self.vocabulary, hashes), len(self.vocabulary) - 1)
         return np.where(self.vocabulary[at] == hashes, at, -1)
 
-    def coverage(self, tokens: np.ndarray) -> dict[str, float]:
-        """Per label the largest share of a template's words covered by one chain of runs in a text."""
+    def coverage(self, tokens: np.ndarray) -> tuple[dict[str, float], float]:
+        """The largest share of a template's words covered by one chain of runs in a text.
+
+        Per label for chains with all words in brackets, and for any chain at all.
+        """
         known = np.zeros(len(tokens) + 2, bool)
         known[1:-1] = tokens >= 0
         edges = np.flatnonzero(known[1:] != known[:-1])
-        chains: dict[int, list[tuple[int, int, int]]] = {}
+        chains: dict[int, list[tuple[int, int, int, int]]] = {}
         best: dict[str, float] = {}
+        largest = 0.0
         for start, end in zip(edges[::2].tolist(), edges[1::2].tolist(), strict=True):
             if end - start < self.shortest_run:
                 continue
             for stop, length, state in self.automaton.runs(tokens[start:end].tolist(), self.shortest_run):
-                here: dict[int, list[tuple[int, int, int]]] = {}
+                here: dict[int, list[tuple[int, int, int, int]]] = {}
                 for template, last in self.automaton.ends[state]:
-                    # Chains end at (text position, template position) with so many words covered.
+                    marks = self.marks[template]
+                    own = sum(1 << k for k, (a, b) in enumerate(marks) if last - length < a and b <= last)
+                    # Chains end at (text position, template position) with so many words and these brackets covered.
+                    # A bracket missed so far stays missed, so chains with more of them come first.
                     before = [
-                        covered - max(0, t_end - (last - length))
-                        for at, t_end, covered in chains.get(template, [])
+                        ((own | seen).bit_count(), covered - max(0, t_end - (last - length)), own | seen)
+                        for at, t_end, covered, seen in chains.get(template, [])
                         if t_end < last and start + stop - length - at <= self.largest_gap
                     ]
-                    covered = length + max([0, *before])
-                    here.setdefault(template, []).append((start + stop, last, covered))
+                    _, covered, seen = max([(own.bit_count(), 0, own), *before])
+                    covered += length
+                    here.setdefault(template, []).append((start + stop, last, covered, seen))
                     share = min(1.0, covered / self.sizes[template])
-                    best[self.labels[template]] = max(best.get(self.labels[template], 0.0), share)
+                    largest = max(largest, share)
+                    if seen.bit_count() == len(marks):
+                        best[self.labels[template]] = max(best.get(self.labels[template], 0.0), share)
                 for template, ends in here.items():
                     near = [c for c in chains.get(template, []) if start + stop - c[0] <= self.largest_gap]
                     chains[template] = near + ends
-        return best
+        return best, largest
 
 
 def scanned(
@@ -191,10 +209,10 @@ def scanned(
                 dense = w.owner[:size] == w.owner[len(run) - size :]
                 for k in range(templates.shortest_run):
                     dense &= run[k : k + size]
-                found: dict[int, dict[str, float]] = {
+                found: dict[int, tuple[dict[str, float], float]] = {
                     i: templates.coverage(tokens[w.firsts[i] : w.firsts[i + 1]]) for i in np.unique(w.owner[:size][dense]).tolist()
                 }
-                own = [{x for x, c in found.get(i, {}).items() if c >= least_coverage} for i in range(n)]
+                own = [{x for x, c in found.get(i, ({}, 0.0))[0].items() if c >= least_coverage} for i in range(n)]
                 yield pa.record_batch(
                     [
                         part["doc_id"],
@@ -204,7 +222,7 @@ def scanned(
                         pa.array(last, mask=count == 0),
                         pa.array([",".join(sorted(b)) for b in base]),
                         pa.array([",".join(sorted(b | o)) for b, o in zip(base, own, strict=True)]),
-                        pa.array([max([0.0, *found.get(i, {}).values()]) for i in range(n)]),
+                        pa.array([found.get(i, ({}, 0.0))[1] for i in range(n)]),
                     ],
                     ["doc_id", "n_words", "n_base", "first_word", "last_word", "base_labels", "labels", "score"],
                 )

@@ -162,6 +162,26 @@ def test_licence_notices(spark):
     ]
 
 
+def test_similar_licences_are_told_apart(spark):
+    gnu = "This program is free software; you can redistribute it and/or modify it under the terms of the GNU {} as published by the Free Software Foundation; either version {} of the License, or (at your option) any later version."
+    expected = {
+        "This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License": "cc-by-nc-sa",
+        "This work is licensed under a Creative Commons Attribution 4.0 International License": "cc-by",
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 3.0 Unported License": "cc-by-sa",
+        gnu.format("General Public License", 2): "gpl,gpl-2.0",
+        gnu.format("General Public License", 3): "gpl,gpl-3.0",
+        gnu.format("Lesser General Public License", 2.1): "gpl,lgpl-2.1",
+        gnu.format("Affero General Public License", 3): "agpl-3.0,gpl",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies.": "isc",
+        "CC0 1.0 Universal": "cc0-1.0",
+        "The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software.": "mit",
+        "Secondary License means either the GNU General Public License, Version 2.0, or the GNU Lesser General Public License, Version 2.1": "gpl",
+        "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0 which is available at": "epl-2.0",
+    }
+    got = by_id(license_scan.scanned(documents(spark, list(expected))))
+    assert [got[i * 7]["labels"] for i in range(len(expected))] == list(expected.values())
+
+
 def test_automaton_finds_longest_runs():
     rng = random.Random(5)
     sequences = [[rng.randrange(3) for _ in range(25)] for _ in range(4)]
