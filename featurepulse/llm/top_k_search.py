@@ -101,7 +101,7 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 10, scale: int = 1024
 
     ``vectors`` has a 64-bit ``vec_id`` and an array ``embedding``; components x
     count as ``floor(scale * x)``.  Every usable row but those with the query's
-    own id is a candidate.  If a query id is repeated, its smallest vector asks.
+    own id is a candidate.  If a query id is repeated, its smallest usable vector asks.
     Scores beyond the range of a long count as its nearest end.
 
     Queries are taken in sets of about ``queries_at_once`` by hash of their id,
@@ -110,7 +110,8 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 10, scale: int = 1024
     """
     spark = vectors.sparkSession
     rows = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), "embedding")
-    queries = rows.where(is_query & F.col("embedding").isNotNull()).groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
+    usable = F.forall("embedding", lambda x: F.abs(x.cast("double") * scale) < float("inf"))
+    queries = rows.where(is_query & usable).groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
     sets = max(1, -(-queries.count() // queries_at_once))
     found = []
     for part in range(sets):

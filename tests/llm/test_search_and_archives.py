@@ -30,6 +30,12 @@ def test_top_k_equals_brute_force(spark, scale):
     assert top_k_search.nearest(df.where("false"), F.col("vec_id") % 20 == 0).count() == 0
 
 
+def test_a_repeated_query_asks_with_a_usable_vector(spark):
+    rows = [(0, [None, 1.0]), (0, [-math.inf, 1.0]), (0, [-1e308, 1.0]), (0, [2.0, 1.0]), (0, None), (1, [1.0, 1.0])]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    assert [tuple(r) for r in top_k_search.nearest(df, F.col("vec_id") == 0).collect()] == [(0, 1, 1, 3 * 1024**2)]
+
+
 def test_archives_round_trip(spark, tmp_path):
     big = "<p>é\r\n\r\nWARC/1.1</p>" * 20
     rows = [(3, "http://b.example.com/x?q=1", big), (1, "http://a.example.com/", big), (2, None, "small"), (4, "http://a.example.com/ü b", "small"), (5, "no url\r\n", None), (6, "http://[bad", ""), (9, "http://a.example.com/", big)]
