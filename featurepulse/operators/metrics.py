@@ -61,11 +61,9 @@ def feature_day_stats(events: DataFrame) -> DataFrame:
     )
 
 
-def daily_metrics(events: DataFrame, window_days: int = 30) -> DataFrame:
-    """Daily metrics of raw events (see the module docstring)."""
+def with_users(stats: DataFrame, users: DataFrame, window_days: int) -> DataFrame:
+    """``stats`` per (date, feature_id) with the day-level users of ``users``."""
     mau = f"mau_{window_days}d"
-    users = daily_and_rolling_users(events, window_days)
-    stats = feature_day_stats(events)
     return stats.join(users, "date", "left").select(
         "date",
         "feature_id",
@@ -77,6 +75,38 @@ def daily_metrics(events: DataFrame, window_days: int = 30) -> DataFrame:
     )
 
 
+def daily_metrics(events: DataFrame, window_days: int = 30) -> DataFrame:
+    """Daily metrics of raw events (see the module docstring)."""
+    return with_users(feature_day_stats(events), daily_and_rolling_users(events, window_days), window_days)
+
+
+def metric_schema(window_days: int = 30) -> str:
+    """Columns of stored daily metrics, as DDL."""
+    return f"date date, feature_id string, events long, p50 double, p95 double, dau long, mau_{window_days}d long"
+
+
+def restated_days(changed: list[date], window_days: int = 30) -> list[date]:
+    """Days whose metrics depend on events of the days ``changed``."""
+    return sorted({d + timedelta(i) for d in changed for i in range(window_days)})
+
+
+def restated_metrics(events: DataFrame, stored: DataFrame, changed: list[date], window_days: int = 30) -> DataFrame:
+    """Metrics of the days that differ once the events of the days ``changed`` have.
+
+    ``events`` are all events as they are now, with a ``date`` column; ``stored``
+    are the metrics from before.  Only rolling users depend on earlier days, so
+    the changed days are computed anew, and the ``window_days`` - 1 days after
+    each keep their counts and percentiles and get new rolling users.  Where the
+    table is stored by day, only the days needed are read.
+    """
+    affected = set(restated_days(changed, window_days))
+    counted = {d - timedelta(i) for d in affected for i in range(window_days)}
+    users = daily_and_rolling_users(events.where(F.col("date").isin(list(counted))), window_days)
+    fresh = feature_day_stats(events.where(F.col("date").isin(changed)).drop("date"))
+    later = stored.where(F.col("date").isin(list(affected - set(changed)))).select(*fresh.columns)
+    return with_users(fresh.unionByName(later), users, window_days)
+
+
 def metrics_without_latency(events: DataFrame, window_days: int = 30) -> DataFrame:
     """Daily metrics of events that carry no latency column: null double percentiles."""
     return daily_metrics(events.drop("latency_ms"), window_days)

@@ -28,8 +28,11 @@ from featurepulse.functions.time import MICROS_PER_HOUR
 SESSION_GAP_MINUTES = 30
 
 
-def _segments(events: DataFrame, gap_minutes: int) -> tuple[DataFrame, DataFrame]:
-    """(segments, in-segment transitions) of rows with a user."""
+SEGMENT_KEYS = ["user_id", "bucket", "seg"]
+
+
+def segment_rows(events: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES) -> DataFrame:
+    """Rows with a user and their segment: ``seg`` numbers those of one (user, UTC hour ``bucket``)."""
     gap = gap_minutes * 60_000_000
     micros = F.unix_micros(F.col("timestamp"))
     rows = events.where(F.col("user_id").isNotNull()).select(
@@ -45,9 +48,19 @@ def _segments(events: DataFrame, gap_minutes: int) -> tuple[DataFrame, DataFrame
     prev = F.lag("us").over(in_bucket)
     opens = F.when(prev.isNull() | (F.col("us") - prev > F.lit(gap)), 1).otherwise(0)
     running = in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    marked = rows.withColumn("opens", opens).withColumn("seg", F.sum("opens").over(running))
+    return rows.withColumn("opens", opens).withColumn("seg", F.sum("opens").over(running))
+
 
-    keys = ["user_id", "bucket", "seg"]
+def session_segments(marked: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES) -> DataFrame:
+    """(user_id, bucket, seg, session): the number of the user's session that each segment belongs to."""
+    bounds = marked.groupBy(*SEGMENT_KEYS).agg(F.min("us").alias("start_us"), F.max("us").alias("end_us"))
+    return _stitch(bounds, gap_minutes).select(*SEGMENT_KEYS, "session")
+
+
+def _segments(events: DataFrame, gap_minutes: int) -> tuple[DataFrame, DataFrame]:
+    """(segments, in-segment transitions) of rows with a user."""
+    marked = segment_rows(events, gap_minutes)
+    keys = SEGMENT_KEYS
     feature_rows = F.when(F.col("feature_id").isNotNull(), F.struct("us", "feature_id"))
     segments = marked.groupBy(*keys).agg(
         F.min("us").alias("start_us"),

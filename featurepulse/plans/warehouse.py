@@ -8,7 +8,10 @@ they wrote.  They are thin: the work lives in :mod:`featurepulse.operators`.
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from featurepulse.functions.time import utc_date
 from featurepulse.operators import (
@@ -17,6 +20,7 @@ from featurepulse.operators import (
     counts,
     delivery,
     enrich,
+    flows,
     graph,
     latency,
     metrics,
@@ -28,9 +32,9 @@ from featurepulse.operators import (
     summaries,
     validation,
 )
-from featurepulse.plans import daily, ingest, reports
+from featurepulse.plans import daily, ingest, reports, upkeep
 from featurepulse.session import scratch_path
-from featurepulse.sources import sinks, tables
+from featurepulse.sources import days, sinks, tables
 from featurepulse.sources.optional import optional_parquet
 
 
@@ -445,3 +449,35 @@ def csv_file_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     out = scratch_path(spark, "csv-ingest")
     files = tables.read_table(spark, base_dir, "landed_csv_files")
     return spark.read.parquet(ingest.run_csv_ingest(spark, files, f"{out}/events", f"{out}/refused").events_path)
+
+
+# --- upkeep of stored events and metrics ---------------------------------------------
+
+
+def user_erasure(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stored daily metrics after the monitoring account and three odd ids were erased from the stored events."""
+    out = scratch_path(spark, "erasure")
+    upkeep.store_tables(_events(spark, base_dir), f"{out}/events", f"{out}/daily_metrics")
+    users = spark.createDataFrame([("svc-canary-01",), ("007",), ("null",), (" ",)], "user_id string")
+    upkeep.erase_users(spark, f"{out}/events", f"{out}/daily_metrics", users)
+    return days.read_days(spark, f"{out}/daily_metrics", metrics.metric_schema())
+
+
+def incremental_metrics_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Metrics stored before 2026-05-25 UTC, brought up to date with all events received since."""
+    events, since = _events(spark, base_dir), datetime(2026, 5, 25, tzinfo=timezone.utc)
+    out = scratch_path(spark, "metrics-refresh")
+    known = events.where(F.col("received_at") < F.lit(since))
+    days.write_days(metrics.daily_metrics(known), f"{out}/daily_metrics", "feature_id")
+    return upkeep.refresh_metrics(spark, events, f"{out}/daily_metrics", since)
+
+
+# --- what happens within sessions -------------------------------------------------------
+
+
+def session_funnel(spark: SparkSession, base_dir: str) -> DataFrame:
+    return flows.session_funnel(_events(spark, base_dir), tables.read_table(spark, base_dir, "feature_flows"))
+
+
+def feature_co_usage(spark: SparkSession, base_dir: str) -> DataFrame:
+    return flows.feature_co_usage(_events(spark, base_dir))

@@ -8,7 +8,7 @@ import os
 
 import duckdb
 
-TABLES = ["usage_events", "event_log_rows", "landing_files", "daily_rollups", "dataset_files"]
+TABLES = ["usage_events", "event_log_rows", "landing_files", "daily_rollups", "dataset_files", "feature_flows"]
 
 
 def duck_result(base_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
