@@ -9,14 +9,19 @@ following days of their window; those days are rewritten too, and no others.
 from __future__ import annotations
 
 from datetime import date, datetime
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
+from featurepulse.functions.numbers import parse_latency_text
 from featurepulse.functions.time import utc_date
 from featurepulse.operators import metrics
 from featurepulse.session import scratch_path
-from featurepulse.sources import days
+from featurepulse.sources import days, tables
+from featurepulse.sources.listing import list_files
+from featurepulse.sources.sinks import micros_timestamps
 
 
 def store_tables(events: DataFrame, events_path: str, metrics_path: str, window_days: int = 30) -> None:
@@ -106,3 +111,80 @@ def refresh_metrics(
         .join(marks, ["date", "feature_id"], "left")
         .withColumn("change", F.coalesce("change", F.lit("same")))
     )
+
+
+def day_sizes(spark: SparkSession, path: str) -> DataFrame:
+    """(date, files, bytes, smallest) per stored day; ``smallest`` holds the two smallest file sizes."""
+    day = F.to_date(F.regexp_extract("path", r"/date=(\d{4}-\d{2}-\d{2})/[^/]*$", 1))
+    listed = list_files(spark, path).where(F.col("path").endswith(".parquet")).select(day.alias("date"), "length")
+    lengths = F.array_sort(F.collect_list("length"))
+    return listed.where(F.col("date").isNotNull()).groupBy("date").agg(
+        F.count("*").alias("files"), F.sum("length").alias("bytes"), F.slice(lengths, 1, 2).alias("smallest")
+    )
+
+
+def scattered_days(spark: SparkSession, path: str, target_bytes: int) -> list[tuple[date, int]]:
+    """Days whose rows fit in fewer files of ``target_bytes``, with that number of files.
+
+    A day is left alone where merging can't lower its number of files, or where no two of its files fit together.
+    """
+    wanted = F.ceil(F.col("bytes") / target_bytes)
+    together = F.aggregate("smallest", F.lit(0).cast("long"), lambda total, size: total + size)
+    found = day_sizes(spark, path).where((F.col("files") > wanted) & (together <= target_bytes))
+    return [(r.date, r.wanted) for r in found.select("date", wanted.alias("wanted")).orderBy("date").collect()]
+
+
+def compact_days(spark: SparkSession, path: str, order: str, target_bytes: int = 128 << 20) -> list[date]:
+    """Merge the small files of each day of the table at ``path``; the days rewritten.
+
+    Every row stays, repeats included, in ``order`` within its file.  A day ends as one file, or as files near
+    ``target_bytes`` if it is larger.  Rows are dealt by their place in the old files, so each task writes one
+    file of about equal size whatever the rows hold.  Merged files may compress better than expected and fit in
+    fewer files still; such days are merged once more before anything is swapped, so a second run finds nothing
+    to do.  A run that fails changes nothing or is finished by the next.
+    """
+    days.finish_swaps(spark, path)
+    changes, source = {}, path
+    while days.has_days(spark, source) and (todo := scattered_days(spark, source, target_bytes)):
+        starts = accumulate((n for _, n in todo), initial=0)
+        layout = spark.createDataFrame([(d, n, first) for (d, n), first in zip(todo, starts)], "date date, _files long, _first long")
+        stored = days.read_days(spark, source)
+        rows = stored.where(F.col("date").isin([d for d, _ in todo])).select(
+            "*", F.xxhash64("_metadata.file_path", "_metadata.row_index").alias("_place")
+        )
+        staged = days.hidden_sibling(spark, path, "staging")
+        file = (F.col("_first") + F.pmod("_place", "_files")).cast("int")
+        with micros_timestamps(spark):
+            (
+                rows.join(layout, "date")
+                .repartitionById(sum(n for _, n in todo), file)
+                .select(*stored.columns)
+                .sortWithinPartitions("date", order)
+                .write.partitionBy("date")
+                .option("compression", "zstd")
+                .parquet(staged)
+            )
+        changes |= {d: staged for d, _ in todo}
+        source = staged
+    if changes:
+        by_folder = {s: [days.day_folder(d) for d in changes if changes[d] == s] for s in changes.values()}
+        days.swap_days(spark, [days.DayChange(path, staged, folders) for staged, folders in by_folder.items()])
+    return sorted(changes)
+
+
+def import_events(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """Event tables of other tools as one: instants to the microsecond, finite latencies.
+
+    Each table's own schema decides how its ``timestamp`` and ``latency_ms`` are read, see ``tables.with_instants``.
+    The import fails if a timestamp is missing or cannot be read.  Columns that a table lacks are null.
+    """
+    imported = None
+    for path in paths:
+        table = tables.with_instants(tables.read_events(spark, path))
+        if "latency_ms" in table.columns:
+            text = isinstance(table.schema["latency_ms"].dataType, StringType)
+            number = parse_latency_text("latency_ms") if text else F.col("latency_ms").cast("double")
+            table = table.withColumn("latency_ms", F.when(F.abs(number) < float("inf"), number))
+        imported = table if imported is None else imported.unionByName(table, allowMissingColumns=True)
+    metrics.require_parsed_timestamps(imported)
+    return imported

@@ -62,14 +62,18 @@ def write_days(df: DataFrame, path: str, order: str) -> str:
     return path
 
 
+def has_days(spark: SparkSession, path: str) -> bool:
+    fs, p, _ = _fs_and_path(spark, path)
+    return fs.exists(p) and any(s.getPath().getName().startswith("date=") for s in fs.listStatus(p))
+
+
 def read_days(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
     """The table at ``path``.
 
     Columns come from ``schema`` (DDL), else from the files of all days, with
     ``date`` last; then a table without any day gives None.
     """
-    fs, p, _ = _fs_and_path(spark, path)
-    stored = fs.exists(p) and any(s.getPath().getName().startswith("date=") for s in fs.listStatus(p))
+    stored = has_days(spark, path)
     if schema:
         empty = spark.createDataFrame([], schema)
         return spark.read.schema(empty.schema).parquet(path).select(*empty.columns) if stored else empty

@@ -41,11 +41,16 @@ def with_instants(events: DataFrame, column: str = "timestamp") -> DataFrame:
     return events
 
 
-def usage_events(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Typed usage events: one row per delivered event, repeats included."""
+def read_events(spark: SparkSession, path: str) -> DataFrame:
+    """An event table as stored; timestamps in nanoseconds are whole numbers."""
     # Spark has no nanosecond type: without this setting it refuses such files, with it they are whole numbers.
     spark.conf.set("spark.sql.legacy.parquet.nanosAsLong", "true")
-    return with_instants(read_table(spark, base_dir, USAGE_EVENTS))
+    return spark.read.parquet(path)
+
+
+def usage_events(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Typed usage events: one row per delivered event, repeats included."""
+    return with_instants(read_events(spark, table_path(base_dir, USAGE_EVENTS)))
 
 
 def event_log_rows(spark: SparkSession, base_dir: str) -> DataFrame:

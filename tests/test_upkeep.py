@@ -7,10 +7,11 @@ from datetime import datetime, timezone
 
 import pytest
 
+from featurepulse.functions.time import utc_date
 from featurepulse.operators import metrics
 from featurepulse.plans import upkeep
 from featurepulse.sources import days
-from tests.frames import assert_same_rows, spark_rows
+from tests.frames import assert_same_rows, norm, spark_rows
 
 SCHEMA = "event_id long, timestamp timestamp, user_id string, feature_id string, latency_ms double, received_at timestamp"
 
@@ -125,3 +126,57 @@ def test_refresh_marks_restated_rows_and_keeps_other_files(spark, store):
     again = upkeep.refresh_metrics(spark, everything, stored, at(11, month=5))
     assert {r.change for r in again.collect()} == {"same"}
     assert files(stored) == after
+
+
+def scattered_store(spark, path: str, loads: int = 5, rows: int = 400) -> list[tuple]:
+    """Several appended files per day, and one day with a single file."""
+    made = [(i, at(1 + i % 3, i % 24), f"{i * 7919 % 100003}-{i * 104729 % 1000003}") for i in range(rows)]
+    made += made[:20]
+    df = spark.createDataFrame(made, "event_id long, timestamp timestamp, note string").withColumn("date", utc_date("timestamp"))
+    for i in range(loads):
+        df.where(f"event_id % {loads} = {i}").repartition("date").write.mode("append").partitionBy("date").parquet(path)
+    single = [(-1, at(9), None)]
+    spark.createDataFrame(single, df.drop("date").schema).withColumn("date", utc_date("timestamp")).write.mode("append").partitionBy("date").parquet(path)
+    return made + single
+
+
+@pytest.mark.parametrize("target, most_files", [(1 << 27, 1), (3_500, 2)])
+def test_compaction_keeps_every_row_and_finds_nothing_to_do_twice(spark, tmp_out, target, most_files):
+    path = f"{tmp_out}/lake"
+    made = scattered_store(spark, path)
+    before = files(path)
+    assert len(upkeep.compact_days(spark, path, "timestamp", target)) == 3
+    after = files(path)
+    assert max(map(len, after.values())) == most_files
+    assert after["date=2026-03-09"] == before["date=2026-03-09"]
+    stored = days.read_days(spark, path)
+    assert_same_rows(spark_rows(stored.select("event_id", "timestamp", "note")), [tuple(norm(v) for v in r) for r in made])
+    assert stored.where(stored.date != utc_date("timestamp")).isEmpty()
+    assert upkeep.compact_days(spark, path, "timestamp", target) == []
+    assert files(path) == after
+
+
+def test_compaction_that_dies_before_its_swap_changes_nothing(spark, tmp_out, monkeypatch):
+    path = f"{tmp_out}/lake"
+    scattered_store(spark, path)
+    before = files(path)
+    monkeypatch.setattr(days, "swap_days", lambda *a: (_ for _ in ()).throw(RuntimeError("lost")))
+    with pytest.raises(RuntimeError):
+        upkeep.compact_days(spark, path, "timestamp")
+    assert files(path) == before
+
+
+def test_import_refuses_unreadable_timestamps(spark, tmp_out):
+    text = spark.createDataFrame([(1, "2026-03-08T02:30:00.123456-05:00", "1e2"), (2, "2026-11-01T01:30:00Z", "slow")], "event_id long, timestamp string, latency_ms string")
+    text.write.parquet(f"{tmp_out}/text")
+    typed = spark.createDataFrame([(3, at(1), float("inf"), "x")], "event_id long, timestamp timestamp, latency_ms double, note string")
+    typed.write.parquet(f"{tmp_out}/typed")
+    rows = {r[0]: r[1:] for r in spark_rows(upkeep.import_events(spark, [f"{tmp_out}/text", f"{tmp_out}/typed"]))}
+    assert rows == {
+        1: ("2026-03-08T07:30:00.123456+00:00", 100.0, None),
+        2: ("2026-11-01T01:30:00+00:00", None, None),
+        3: ("2026-03-01T01:00:00+00:00", None, "x"),
+    }
+    text.selectExpr("event_id", "'yesterday' AS timestamp").write.parquet(f"{tmp_out}/bad")
+    with pytest.raises(ValueError, match="could not be parsed"):
+        upkeep.import_events(spark, [f"{tmp_out}/typed", f"{tmp_out}/bad"])
