@@ -24,6 +24,8 @@ from pyspark.sql.types import StructType
 from featurepulse.llm.textbytes import slices
 
 DIMENSIONS = 1024
+GRAMS_AT_ONCE = 4096
+TEXTS_AT_ONCE = 4096
 UNDETERMINED = "und"
 _BLANK = 32
 
@@ -44,9 +46,13 @@ def _letter_vector(code: int) -> np.ndarray:
     return np.random.default_rng([code, DIMENSIONS]).integers(0, 2, DIMENSIONS).astype(np.float32) * 2 - 1
 
 
-def trigram_counts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Counts (texts x distinct trigrams) and the vectors (trigrams x dimensions) they count."""
+def bundled(texts: pa.Array) -> np.ndarray:
+    """The sum of the trigram vectors of each text.
+
+    Trigrams are taken in blocks, so that texts in scripts with very many of them need no more memory.
+    """
     texts = [t or "" for t in texts.to_pylist()]
+    sums = np.zeros((len(texts), DIMENSIONS), np.float32)
     codes = np.frombuffer((" " + " ".join(texts) + " ").encode("utf-32-le", "replace"), np.uint32)
     owner = np.repeat(np.arange(len(texts) + 1), [len(t) + 1 for t in texts] + [1])[: len(codes) - 1]
     owner = np.append(0, owner)
@@ -55,27 +61,34 @@ def trigram_counts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     keep[1:] |= letters[:-1] != _BLANK
     keep[0] = True
     letters, owner = letters[keep], owner[keep]
-    alphabet = np.flatnonzero(np.bincount(letters, minlength=_BLANK + 1))
-    small = np.zeros(alphabet[-1] + 1, np.int64)
-    small[alphabet] = np.arange(len(alphabet))
-    ids, size = small[letters], len(alphabet)
     middle = np.flatnonzero(letters[1:-1] != _BLANK) + 1
     if not len(middle):
-        return np.zeros((len(texts), 0), np.float32), np.zeros((0, DIMENSIONS), np.float32)
-    grams = (ids[middle - 1] * size + ids[middle]) * size + ids[middle + 1]
-    if size <= 128:
-        present = np.flatnonzero(np.bincount(grams, minlength=1))
-        place = np.zeros(present[-1] + 1, np.int64)
-        place[present] = np.arange(len(present))
-        column = place[grams]
-    else:
-        present, column = np.unique(grams, return_inverse=True)
-    counts = np.bincount(owner[middle] * len(present) + column, minlength=len(texts) * len(present))
+        return sums
+    alphabet, ids = np.unique(letters, return_inverse=True)
+    size = len(alphabet)
     vectors = np.stack([_letter_vector(int(c)) for c in alphabet])
-    bound = np.roll(vectors, 2, axis=1)[present // (size * size)]
-    bound *= np.roll(vectors, 1, axis=1)[present // size % size]
-    bound *= vectors[present % size]
-    return counts.reshape(len(texts), len(present)).astype(np.float32), bound
+    grams = (ids[middle - 1] * size + ids[middle]) * size + ids[middle + 1]
+    # Counts per (trigram, text), by trigram.
+    cells, counts = np.unique(grams * len(texts) + owner[middle], return_counts=True)
+    gram, row = np.divmod(cells, len(texts))
+    first = np.flatnonzero(np.append(True, gram[1:] != gram[:-1]))
+    present, starts = gram[first], np.append(first, len(gram))
+    for at in range(0, len(present), GRAMS_AT_ONCE):
+        block = present[at : at + GRAMS_AT_ONCE]
+        bound = np.roll(vectors[block // (size * size)], 2, axis=1)
+        bound *= np.roll(vectors[block // size % size], 1, axis=1)
+        bound *= vectors[block % size]
+        cut = slice(starts[at], starts[at + len(block)])
+        held, place = np.unique(row[cut], return_inverse=True)
+        table = np.zeros((len(held), len(block)), np.float32)
+        table[place, np.repeat(np.arange(len(block)), np.diff(starts[at : at + len(block) + 1]))] = counts[cut]
+        sums[held] += table @ bound
+    return sums
+
+
+def _parts(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    for part in slices(batch):
+        yield from (part.slice(at, TEXTS_AT_ONCE) for at in range(0, part.num_rows, TEXTS_AT_ONCE))
 
 
 def prototypes(documents: DataFrame) -> tuple[list[str], np.ndarray]:
@@ -89,12 +102,12 @@ def prototypes(documents: DataFrame) -> tuple[list[str], np.ndarray]:
     def bundles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[str, np.ndarray] = {}
         for batch in batches:
-            for part in slices(batch):
-                counts, vectors = trigram_counts(part["text"])
+            for part in _parts(batch):
+                own = bundled(part["text"])
                 codes = part["lang"].dictionary_encode()
                 names, rows = codes.dictionary.to_pylist(), codes.indices.to_numpy()
                 for k, name in enumerate(names):
-                    total = counts[rows == k].sum(axis=0, dtype=np.float64) @ vectors
+                    total = own[rows == k].sum(axis=0, dtype=np.float64)
                     sums[name] = sums.get(name, 0) + np.rint(total).astype(np.int64)
         for name, total in sums.items():
             yield pa.record_batch([pa.array([name]), pa.array([total.tolist()], pa.list_(pa.int64()))], ["lang", "total"])
@@ -131,9 +144,8 @@ def identified(documents: DataFrame, languages: list[str], vectors: np.ndarray,
         names, profiles = shared.value
         names = np.array([*names, UNDETERMINED], object)
         for batch in batches:
-            for part in slices(batch):
-                counts, bound = trigram_counts(part["text"])
-                own = counts @ bound
+            for part in _parts(batch):
+                own = bundled(part["text"])
                 length = np.linalg.norm(own, axis=1)
                 known = (length > 0) & (len(profiles) > 0)
                 cosine = own @ profiles.T / np.maximum(length, 1e-9)[:, None] if len(profiles) else np.zeros((len(own), 1))

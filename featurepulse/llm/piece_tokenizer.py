@@ -1,12 +1,15 @@
 """Encoding texts into the pieces of a SentencePiece model, and back.
 
-An Aho-Corasick automaton over all pieces reads a text once.  At every position
-it reports the pieces that end there (following its output links), and a Viterbi
-step keeps the best total score up to that position.  Characters that no piece
-covers become byte pieces, so that decoding gives back the exact text.
-
-No piece continues from a non-blank into a blank, so the best segmentation of a
-text is that of its blank-led words side by side.  Each worker remembers the
+The model was built by merging: its scores are the order of merges and must not be
+added up.  An Aho-Corasick automaton over all pieces reads a text once.  At every
+position it reports the pieces that end there (following its output links).  The
+Viterbi step keeps the one that merging would leave standing beside the best piece
+before it; there is exactly one.  Whether two pieces stay apart is found by merging
+their joint text, once per pair.  Characters that no piece covers become byte pieces,
+so that decoding gives back the exact text.
+
+No piece continues from a non-blank into a blank, so the segmentation of a
+text is that of its blank-led words side by side.  Each worker remembers short
 words it has segmented, up to a fixed number.
 """
 
@@ -15,6 +18,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import pairwise
 
 import ahocorasick
 import numpy as np
@@ -25,6 +29,8 @@ from featurepulse.llm.textbytes import slices
 
 BLANK = "▁"
 _CACHED_WORDS = 400_000
+_CACHED_PAIRS = 1_000_000
+_LONGEST_CACHED = 40
 
 
 class PieceTokenizer:
@@ -35,8 +41,7 @@ class PieceTokenizer:
         self.automaton = ahocorasick.Automaton()
         self.bytes_of: list[bytes] = []
         self.byte_ids = [0] * 256
-        self.single: set[str] = set()
-        scores, pieces = [0.0], []
+        self.scores: dict[str, float] = {}
         for i in range(model.get_piece_size()):
             piece = model.id_to_piece(i)
             if model.is_byte(i):
@@ -47,49 +52,65 @@ class PieceTokenizer:
                 self.bytes_of.append(b"")
             else:
                 self.bytes_of.append(piece.replace(BLANK, " ").encode())
-                self.automaton.add_word(piece, (i, len(piece), model.get_score(i)))
-                pieces.append(piece)
-                scores.append(model.get_score(i))
-                if len(piece) == 1:
-                    self.single.add(piece)
+                self.scores[piece] = model.get_score(i)
+        for piece in self.scores:
+            # A piece that merging never builds is never used.
+            if self.merged(piece) == [piece]:
+                self.automaton.add_word(piece, (model.piece_to_id(piece), len(piece)))
         self.automaton.make_automaton()
-        if any(BLANK in p.lstrip(BLANK) for p in pieces):
+        if any(BLANK in p.lstrip(BLANK) for p in self.scores):
             raise ValueError("a piece holds a blank after another character, so words cannot be segmented on their own")
-        self.unknown_score = min(scores) - 10
         # Line ends that occur in no piece separate words too.
-        alone = "".join(c for c in "\n\r\t" if not any(c in p for p in pieces))
+        alone = "".join(c for c in "\n\r\t" if not any(c in p for p in self.scores))
         self.words = re.compile(f"[{alone}]| +[^ {alone}]*|[^ {alone}]+" if alone else " +[^ ]*|[^ ]+")
         self._known: dict[str, bytes] = {}
+        self._apart: dict[tuple[str, str], bool] = {}
+
+    def merged(self, text: str) -> list[str]:
+        """``text`` with its characters merged into pieces, the best-scored pair first, the leftmost of equal ones."""
+        parts = list(text)
+        while len(parts) > 1:
+            pairs = [(-self.scores[a + b], i) for i, (a, b) in enumerate(pairwise(parts)) if a + b in self.scores]
+            if not pairs:
+                break
+            _, i = min(pairs)
+            parts[i : i + 2] = [parts[i] + parts[i + 1]]
+        return parts
+
+    def stay_apart(self, left: str, right: str) -> bool:
+        """Whether merging leaves two neighbouring pieces as they are."""
+        key = left, right
+        if key not in self._apart:
+            if len(self._apart) >= _CACHED_PAIRS:
+                self._apart.clear()
+            self._apart[key] = self.merged(left + right) == [left, right]
+        return self._apart[key]
 
     def segment(self, word: str) -> list[int]:
-        """Ids of the segmentation with the largest total score; of equal ones, the one whose last piece is longest."""
+        """Ids of the pieces of a word."""
         # A literal blank mark in the text is not a blank: it goes to byte pieces.
         text = word.replace(BLANK, "\0").replace(" ", BLANK)
-        n = len(text)
-        best = [0.0] + [-np.inf] * n
-        back: list[tuple[int, int]] = [(0, 0)] * (n + 1)
+        # Per position the last piece of the text before it, as (id, text); byte pieces stand next to anything.
+        last: list[tuple[int, str] | None] = [None] * (len(text) + 1)
         done = 0
-        covered = self.single.issuperset(text)
 
-        def close(upto: int) -> None:
-            for p in range(done + 1, upto + 1):
-                if text[p - 1] not in self.single and best[p - 1] + self.unknown_score > best[p]:
-                    best[p], back[p] = best[p - 1] + self.unknown_score, (-1, p - 1)
+        def cover(upto: int) -> None:
+            for p in range(done, upto):
+                if text[p] not in self.scores:
+                    last[p + 1] = (-1, text[p])
 
-        for end, (piece, size, score) in self.automaton.iter(text):
-            if not covered and end > done:
-                close(end)
-                done = end
+        for end, (piece, size) in self.automaton.iter(text):
+            cover(end)
+            done = end
             start = end + 1 - size
-            if (total := best[start] + score) > best[end + 1]:
-                best[end + 1], back[end + 1] = total, (piece, start)
-        if not covered:
-            close(n)
-        ids, at = [], n
+            if last[end + 1] is None and (start == 0 or (before := last[start]) and (before[0] < 0 or self.stay_apart(before[1], text[start : end + 1]))):
+                last[end + 1] = (piece, text[start : end + 1])
+        cover(len(text))
+        ids, at = [], len(text)
         while at:
-            piece, start = back[at]
-            ids += [piece] if piece >= 0 else [self.byte_ids[b] for b in reversed(word[start:at].encode())]
-            at = start
+            piece, found = last[at]
+            ids += [piece] if piece >= 0 else [self.byte_ids[b] for b in reversed(word[at - 1].encode())]
+            at -= len(found)
         return ids[::-1]
 
     def encode(self, text: str) -> np.ndarray:
@@ -99,11 +120,12 @@ class PieceTokenizer:
             return np.frombuffer(b"".join(map(self._known.__getitem__, parts)), np.int32)
         except KeyError:
             new = set(parts).difference(self._known)
-            if len(self._known) + len(new) > _CACHED_WORDS:
-                self._known.clear()
-                new = set(parts)
-            self._known.update((w, np.array(self.segment(w), np.int32).tobytes()) for w in new)
-            return np.frombuffer(b"".join(map(self._known.__getitem__, parts)), np.int32)
+        if len(self._known) + len(new) > _CACHED_WORDS:
+            self._known.clear()
+            new = set(parts)
+        ids = {w: np.array(self.segment(w), np.int32).tobytes() for w in new}
+        self._known |= {w: i for w, i in ids.items() if len(w) <= _LONGEST_CACHED}
+        return np.frombuffer(b"".join([ids[w] if w in ids else self._known[w] for w in parts]), np.int32)
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of piece ids, without the blank put before it."""

@@ -149,7 +149,8 @@ def judged(documents: DataFrame, fewest_words: int = 50, most_repeats: int = 50,
     counted = staged(text_counts(documents), "quality-counts").select("*", *[r.vote() for r in voting])
     # At most 3 to the power of the number of rules rows.
     found = counted.groupBy(*names).count().orderBy(*names).collect()
-    good, habits = estimate([(tuple(r[n] for n in names), r["count"]) for r in found])
+    # An empty table says as little as texts on which every rule abstains.
+    good, habits = estimate([(tuple(r[n] for n in names), r["count"]) for r in found] or [((-1,) * len(names), 0)])
     odds = F.lit(math.log(good / (1 - good)))
     for name, habit in zip(names, habits, strict=True):
         for vote, (on_good, on_bad) in habit.items():

@@ -6,14 +6,17 @@ import os
 import zlib
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featurepulse.llm import (
+    collocations,
     language_id,
+    lexical_search,
     license_scan,
     ngram_join,
     packing,
+    personal_data,
     piece_tokenizer,
     quality_classifier,
     quality_rules,
@@ -87,3 +90,27 @@ def packed_documents(spark: SparkSession, base_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
     """The ten most similar vectors for every hundredth one."""
     return top_k_search.nearest(read_table(spark, base_dir, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def phrase_collocations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 2000 phrases of each language whose words most belong together."""
+    return collocations.collocations(read_table(spark, base_dir, "documents"))
+
+
+def document_personal_data(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Personal data in each document: counts of the strict formats, a digest of their places, and all spans."""
+    found = personal_data.personal_spans(read_table(spark, base_dir, "documents"))
+
+    def named(kind: str) -> Column:
+        return F.transform(kind, lambda s: F.concat_ws(":", F.lit(kind), s["start"], s["end"]))
+
+    strict = F.concat(*map(named, personal_data.STRICT))
+    others = F.transform("others", lambda s: F.concat_ws(":", s["name"], s["start"], s["end"]))
+    counts = [F.size(k).cast("long").alias(f"n_{k}") for k in personal_data.STRICT]
+    digest = F.sha2(F.array_join(strict, ",").cast("binary"), 256).alias("base_sha256")
+    return found.select("doc_id", *counts, digest, F.array_join(F.concat(strict, others), ",").alias("spans"))
+
+
+def documents_for_benchmark(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten documents that best match each benchmark item by its terms."""
+    return lexical_search.ranked_documents(read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "benchmark"))

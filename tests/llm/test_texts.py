@@ -91,20 +91,17 @@ def test_votes_are_weighed_without_labels():
     assert right > 0.97 * 5000
 
 
-def test_pieces_round_trip_and_have_the_best_score(spark, odd):
+def test_pieces_are_those_of_the_model_and_round_trip(spark, odd, sample):
+    from sentencepiece import SentencePieceProcessor
+
     path = tokenizer_file("piece_bpe_32k.model")
-    got = by_id(piece_tokenizer.encoded(odd, path))
-    assert all(r["round_trip"] for r in got.values())
-    tokenizer = piece_tokenizer.PieceTokenizer(path)
-    scores = {p: s for p, (_, _, s) in tokenizer.automaton.items()}
-    for word in [" the", "stonewalks", "  nights", " Ünder"]:
-        text = word.replace(" ", piece_tokenizer.BLANK)
-        best = [0.0]
-        for end in range(1, len(text) + 1):
-            single = [] if text[end - 1] in scores else [best[end - 1] + tokenizer.unknown_score]
-            best.append(max(single + [best[k] + scores[text[k:end]] for k in range(end) if text[k:end] in scores]))
-        pieces = [tokenizer.bytes_of[i].decode("utf-8", "replace").replace(" ", piece_tokenizer.BLANK) for i in tokenizer.segment(word)]
-        assert sum(scores[p] for p in pieces) == pytest.approx(best[-1])
+    model = SentencePieceProcessor(model_file=path)
+    for docs in (odd, read_table(spark, sample, "documents")):
+        texts = {r.doc_id: r.text or "" for r in docs.collect()}
+        rows = piece_tokenizer.encoded(docs, path).collect()
+        assert len(rows) == docs.count() and all(r.round_trip for r in rows)
+        # The model itself can't tell a literal blank mark from a blank.
+        assert not [r.doc_id for r in rows if piece_tokenizer.BLANK not in texts[r.doc_id] and r.pieces != model.encode(texts[r.doc_id])]
 
 
 def test_packing_keeps_every_id_once(spark, odd):
