@@ -53,8 +53,8 @@ def test_strict_formats_match_a_plain_search(spark):
 
 def test_candidates_are_judged_by_what_resembles_them(spark):
     secret = [f"w{i} token = \"a{i * 2654435761 % 2**64:016x}{i * 40503 % 2**32:08x}\" ends" for i in range(200)]
-    plain = [f"see page-{i}-of-the-long-story-{i} or figure {i}.{i}" for i in range(200)]
-    texts = [*secret, *plain, f"key: \"{'0a1b' * 6}\" here", "the identifier 0123456789abcdef01234567 appears", None]
+    plain = [f"see page-{i}-of-the-long-story-{i} or figure {i}.{i}, change b{i * 2654435761 % 2**64:016x}{i * 40503 % 2**32:08x} did it" for i in range(200)]
+    texts = [*secret, *plain, f"key: \"{'0a1b' * 6}c\" here", "the identifier c123456789abcdef012345678 appears", None]
     got = {r.doc_id: r.others for r in personal_data.personal_spans(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
     assert all([s.name for s in got[i]] == ["token"] for i in range(200))
     assert texts[3][got[3][0].start : got[3][0].end] == texts[3].split('"')[1]
