@@ -32,7 +32,7 @@ from featurepulse.operators import (
     summaries,
     validation,
 )
-from featurepulse.plans import daily, ingest, reports, upkeep
+from featurepulse.plans import daily, ingest, reports, stores, upkeep
 from featurepulse.session import scratch_path
 from featurepulse.sources import days, sinks, tables
 from featurepulse.sources.optional import optional_parquet
@@ -481,3 +481,20 @@ def session_funnel(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def feature_co_usage(spark: SparkSession, base_dir: str) -> DataFrame:
     return flows.feature_co_usage(_events(spark, base_dir))
+
+
+# --- questions answered from compact daily tables -----------------------------------------
+
+
+def active_users_by_period(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distinct users of every period, per feature and overall, from a stored activity table."""
+    out = scratch_path(spark, "activity")
+    stores.store_days(spark, stores.activity(_events(spark, base_dir)), out)
+    return stores.users_by_period(days.read_days(spark, out, stores.ACTIVITY))
+
+
+def latency_summary_store(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Weekly latency percentiles per release and feature, from stored daily summaries."""
+    out = scratch_path(spark, "latency-summaries")
+    stores.store_days(spark, stores.latency_summaries(_events(spark, base_dir)), out)
+    return stores.weekly_latency(days.read_days(spark, out, stores.SUMMARIES))
