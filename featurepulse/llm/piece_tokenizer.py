@@ -31,6 +31,7 @@ BLANK = "▁"
 _CACHED_WORDS = 400_000
 _CACHED_PAIRS = 1_000_000
 _LONGEST_CACHED = 40
+_NONE, _BYTES = -2, -1
 
 
 class PieceTokenizer:
@@ -64,7 +65,7 @@ class PieceTokenizer:
         alone = "".join(c for c in "\n\r\t" if not any(c in p for p in self.scores))
         self.words = re.compile(f"[{alone}]| +[^ {alone}]*|[^ {alone}]+" if alone else " +[^ ]*|[^ ]+")
         self._known: dict[str, bytes] = {}
-        self._apart: dict[tuple[str, str], bool] = {}
+        self._apart: dict[int, bool] = {}
 
     def merged(self, text: str) -> list[str]:
         """``text`` with its characters merged into pieces, the best-scored pair first, the leftmost of equal ones."""
@@ -79,38 +80,41 @@ class PieceTokenizer:
 
     def stay_apart(self, left: str, right: str) -> bool:
         """Whether merging leaves two neighbouring pieces as they are."""
-        key = left, right
-        if key not in self._apart:
-            if len(self._apart) >= _CACHED_PAIRS:
-                self._apart.clear()
-            self._apart[key] = self.merged(left + right) == [left, right]
-        return self._apart[key]
+        return self.merged(left + right) == [left, right]
 
     def segment(self, word: str) -> list[int]:
         """Ids of the pieces of a word."""
         # A literal blank mark in the text is not a blank: it goes to byte pieces.
         text = word.replace(BLANK, "\0").replace(" ", BLANK)
-        # Per position the last piece of the text before it, as (id, text); byte pieces stand next to anything.
-        last: list[tuple[int, str] | None] = [None] * (len(text) + 1)
-        done = 0
-
-        def cover(upto: int) -> None:
-            for p in range(done, upto):
-                if text[p] not in self.scores:
-                    last[p + 1] = (-1, text[p])
-
+        scores, apart = self.scores, self._apart
+        # The last piece of the text before each position, and where it starts.  Byte pieces stand next to anything.
+        last, begin = [_NONE] * (len(text) + 1), list(range(-1, len(text)))
+        last[0] = _BYTES
+        strange = [i for i, c in enumerate(text) if c not in scores]
         for end, (piece, size) in self.automaton.iter(text):
-            cover(end)
-            done = end
+            if last[end + 1] != _NONE:
+                continue
+            while strange and strange[0] < end:
+                last[strange.pop(0) + 1] = _BYTES
             start = end + 1 - size
-            if last[end + 1] is None and (start == 0 or (before := last[start]) and (before[0] < 0 or self.stay_apart(before[1], text[start : end + 1]))):
-                last[end + 1] = (piece, text[start : end + 1])
-        cover(len(text))
+            before = last[start]
+            if before == _NONE:
+                continue
+            if before != _BYTES:
+                pair = before << 32 | piece
+                fits = apart.get(pair)
+                if fits is None:
+                    if len(apart) >= _CACHED_PAIRS:
+                        apart.clear()
+                    fits = apart[pair] = self.stay_apart(text[begin[start] : start], text[start : end + 1])
+                if not fits:
+                    continue
+            last[end + 1], begin[end + 1] = piece, start
         ids, at = [], len(text)
         while at:
-            piece, found = last[at]
+            piece = last[at]
             ids += [piece] if piece >= 0 else [self.byte_ids[b] for b in reversed(word[at - 1].encode())]
-            at -= len(found)
+            at = begin[at]
         return ids[::-1]
 
     def encode(self, text: str) -> np.ndarray:
