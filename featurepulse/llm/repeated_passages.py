@@ -34,6 +34,8 @@ GRAM = 100
 BUCKET_WINDOWS = 2_000_000
 # An anchor's hash and its place share 64 bits; texts up to 256 MB have room for theirs.
 _PLACE = np.uint64((1 << 28) - 1)
+_SIGN = np.uint64(1 << 63)
+STRETCH = 1 << 16
 
 
 def anchor_runs(hasher: SpanHasher, text_starts: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
@@ -68,6 +70,8 @@ def _runs(length: int):
         for batch in batches:
             for part in slices(batch):
                 data, starts = joined(part["text"])
+                if len(data) > int(_PLACE):
+                    raise ValueError(f"a text has {len(data)} bytes; at most {int(_PLACE)} can be compared")
                 hasher = SpanHasher(data)
                 owner, anchor, first, last = anchor_runs(hasher, starts, length)
                 gram, block = hasher.of(anchor, anchor + GRAM), hasher.of(first, last + length)
@@ -180,16 +184,26 @@ def _cut(length: int, columns: list[str]):
 
 
 def _splitters(documents: DataFrame, length: int, buckets: int) -> np.ndarray:
-    """Keys that cut the windows of some texts into equal parts; they balance buckets and decide nothing else."""
+    """Keys that cut the windows of all texts into about equal parts; they balance buckets and decide nothing else.
+
+    Tasks sample keys from one stretch of text per batch, so every part of the table has its say.
+    """
     if buckets < 2:
         return np.zeros(0, np.uint64)
-    some = documents.where(F.octet_length("text") >= length).select("text").limit(200).toArrow()["text"].combine_chunks()
-    keys = []
-    for part in slices(pa.record_batch([some if isinstance(some, pa.Array) else some.chunk(0)], ["text"])):
-        data, starts = joined(part["text"])
-        if len(data) > length:
-            keys.append(_window_keys(data, SpanHasher(data), np.arange(0, len(data) - length, 7), length)[0])
-    return np.quantile(np.concatenate(keys), np.arange(1, buckets) / buckets, method="nearest") if keys else np.zeros(0, np.uint64)
+
+    def sampled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            text = batch["text"][batch.num_rows // 2].as_py().encode()[:STRETCH] if batch.num_rows else b""
+            data = np.frombuffer(text, np.uint8)
+            starts = np.arange(0, len(data) - length + 1, 251)
+            keys = _window_keys(data, SpanHasher(data), starts, length)[0] if len(starts) else np.zeros(0, np.uint64)
+            # Spark's numbers are signed: with the first bit turned they sort alike.
+            yield pa.record_batch([pa.array((keys ^ _SIGN).view(np.int64))], ["key"])
+
+    long_texts = documents.where(F.octet_length("text") >= length).select("text")
+    parts = [i / buckets for i in range(1, buckets)]
+    cuts = long_texts.mapInArrow(sampled, "key long").agg(F.percentile_approx("key", parts, 10_000)).first()[0]
+    return np.array(cuts or [], np.int64).view(np.uint64) ^ _SIGN
 
 
 def without_repeats(documents: DataFrame, length: int = 200, carry: Sequence[str] = ()) -> DataFrame:
@@ -201,7 +215,7 @@ def without_repeats(documents: DataFrame, length: int = 200, carry: Sequence[str
 
     Returns ``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` (removed runs) and
     ``kept``, the bytes left, one row per row of ``documents``.  A null text is
-    empty.  ``length`` lies between 101 and 227.  Columns of ``documents`` named
+    empty, and one of 256 MB or more is an error.  ``length`` lies between 101 and 227.  Columns of ``documents`` named
     in ``carry`` follow ``doc_id`` unchanged.
     """
     if not GRAM < length < GRAM + 128:
