@@ -149,9 +149,10 @@ def ranked_percentiles_of_counts(
             aggs.append(F.max(F.when(covers(lo), F.col("value"))).alias(lo_c))
             aggs.append(F.max(F.when(covers(hi), F.col("value"))).alias(hi_c))
             aggs.append(F.first(pos - lo).alias(frac_c))
-            finals.append(
-                (F.col(lo_c) + F.col(frac_c) * (F.col(hi_c) - F.col(lo_c))).alias(f"{prefix}{name}")
-            )
+            # Between equal values, or right on one, there is nothing to add; with infinite ones the sum would be NaN.
+            on_value = (F.col(frac_c) == 0) | (F.col(hi_c) == F.col(lo_c))
+            between = F.col(lo_c) + F.col(frac_c) * (F.col(hi_c) - F.col(lo_c))
+            finals.append(F.when(on_value, F.col(lo_c)).otherwise(between).alias(f"{prefix}{name}"))
     return ranked.groupBy(*keys).agg(*aggs).select(*keys, *finals)
 
 

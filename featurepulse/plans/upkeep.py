@@ -8,7 +8,7 @@ following days of their window; those days are rewritten too, and no others.
 
 from __future__ import annotations
 
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
@@ -113,6 +113,18 @@ def refresh_metrics(
     )
 
 
+def backfill_metrics(spark: SparkSession, events: DataFrame, metrics_path: str, first: date, last: date, window_days: int = 30) -> None:
+    """Compute the stored metrics of the days from ``first`` to ``last`` anew; the files of all other days stay.
+
+    Rolling users on the first days still count activity before the range.  A day without events loses its rows.
+    """
+    days.finish_swaps(spark, metrics_path)
+    fresh = metrics.metrics_for_dates(events, first.isoformat(), last.isoformat(), window_days)
+    staged = days.write_days(fresh, days.hidden_sibling(spark, metrics_path, "staging"), "feature_id")
+    span = [first + timedelta(i) for i in range((last - first).days + 1)]
+    days.swap_days(spark, [days.DayChange(metrics_path, staged, [days.day_folder(d) for d in span])])
+
+
 def day_sizes(spark: SparkSession, path: str) -> DataFrame:
     """(date, files, bytes, smallest) per stored day; ``smallest`` holds the two smallest file sizes."""
     day = F.to_date(F.regexp_extract("path", r"/date=(\d{4}-\d{2}-\d{2})/[^/]*$", 1))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from featurepulse.operators import latency
 from featurepulse.operators.latency import latency_value_counts, ranked_percentiles, value_band
 from featurepulse.sources.tables import usage_events
 
@@ -59,3 +60,12 @@ def test_group_spread_over_bands(spark):
     got = ranked_percentiles(frame, ["g"], {"between": 8.5 / 11, "low": 1 / 11}).collect()
     assert [(r.g, r.n) for r in got] == [(None, 12)]
     assert got[0].between == pytest.approx(520.0) and got[0].low == pytest.approx(-300.0)
+
+
+def test_percentiles_beside_infinite_latencies(spark):
+    inf = float("inf")
+    groups = {"middle": [1.0, 2.0, inf], "all": [inf, inf], "low": [-inf, 3.0, 4.0], "one": [inf]}
+    rows = [(f, v) for f, values in groups.items() for v in values]
+    events = spark.createDataFrame(rows, "feature_id string, latency_ms double")
+    got = {r.feature_id: r.p50 for r in latency.latency_percentiles(events, ["feature_id"], {"p50": 0.5}).collect()}
+    assert got == {"middle": 2.0, "all": inf, "low": 3.0, "one": inf}

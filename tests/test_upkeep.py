@@ -128,6 +128,18 @@ def test_refresh_marks_restated_rows_and_keeps_other_files(spark, store):
     assert files(stored) == after
 
 
+def test_backfill_replaces_only_its_days(spark, store):
+    _, stored = store
+    before = files(stored)
+    changed = spark.createDataFrame([r for r in ROWS if r[0] not in (4, 5)] + [(9, at(2), "new", "search", 3.0, at(2))], SCHEMA)
+    upkeep.backfill_metrics(spark, changed, stored, at(2).date(), at(3).date())
+    after = files(stored)
+    assert {d for d in after if after[d] == before.get(d)} == set(before) - {"date=2026-03-02", "date=2026-03-03"}
+    assert "date=2026-03-03" not in after
+    expected = [r for r in spark_rows(metrics.daily_metrics(changed)) if r[0] == "2026-03-02"]
+    assert_same_rows([r for r in stored_metrics(spark, stored) if r[0] == "2026-03-02"], expected)
+
+
 def scattered_store(spark, path: str, loads: int = 5, rows: int = 400) -> list[tuple]:
     """Several appended files per day, and one day with a single file."""
     made = [(i, at(1 + i % 3, i % 24), f"{i * 7919 % 100003}-{i * 104729 % 1000003}") for i in range(rows)]
