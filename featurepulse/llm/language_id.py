@@ -25,6 +25,7 @@ from featurepulse.llm.textbytes import slices
 
 DIMENSIONS = 1024
 GRAMS_AT_ONCE = 4096
+SMALL = 1 << 22
 TEXTS_AT_ONCE = 4096
 UNDETERMINED = "und"
 _BLANK = 32
@@ -46,6 +47,16 @@ def _letter_vector(code: int) -> np.ndarray:
     return np.random.default_rng([code, DIMENSIONS]).integers(0, 2, DIMENSIONS).astype(np.float32) * 2 - 1
 
 
+def _distinct(numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct values in order, and the place of each number among them; without sorting if the numbers are small."""
+    if numbers.max() >= SMALL:
+        return np.unique(numbers, return_inverse=True)
+    present = np.flatnonzero(np.bincount(numbers))
+    place = np.zeros(present[-1] + 1, np.int64)
+    place[present] = np.arange(len(present))
+    return present, place[numbers]
+
+
 def bundled(texts: pa.Array) -> np.ndarray:
     """The sum of the trigram vectors of each text.
 
@@ -64,15 +75,16 @@ def bundled(texts: pa.Array) -> np.ndarray:
     middle = np.flatnonzero(letters[1:-1] != _BLANK) + 1
     if not len(middle):
         return sums
-    alphabet, ids = np.unique(letters, return_inverse=True)
+    alphabet, ids = _distinct(letters)
     size = len(alphabet)
     vectors = np.stack([_letter_vector(int(c)) for c in alphabet])
     grams = (ids[middle - 1] * size + ids[middle]) * size + ids[middle + 1]
+    present, column = _distinct(grams)
     # Counts per (trigram, text), by trigram.
-    cells, counts = np.unique(grams * len(texts) + owner[middle], return_counts=True)
+    cells, place = _distinct(column * len(texts) + owner[middle])
+    counts = np.bincount(place)
     gram, row = np.divmod(cells, len(texts))
-    first = np.flatnonzero(np.append(True, gram[1:] != gram[:-1]))
-    present, starts = gram[first], np.append(first, len(gram))
+    starts = np.searchsorted(gram, np.arange(len(present) + 1))
     for at in range(0, len(present), GRAMS_AT_ONCE):
         block = present[at : at + GRAMS_AT_ONCE]
         bound = np.roll(vectors[block // (size * size)], 2, axis=1)
