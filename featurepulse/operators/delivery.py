@@ -138,6 +138,46 @@ def late_event_impact(events: DataFrame, publish_lag_days: int = 1) -> DataFrame
     )
 
 
+def retried_receipts(events: DataFrame) -> DataFrame:
+    """First receipt of every event that was received at more than one time.
+
+    (event_id, timestamp, first_received), one row per pair of id and event
+    time; rows that share an id but not the time are different events.
+    """
+    return (
+        events.groupBy("event_id", "timestamp")
+        .agg(F.min("received_at").alias("first_received"), F.max("received_at").alias("last_received"))
+        .where(F.col("first_received") < F.col("last_received"))
+        .drop("last_received")
+    )
+
+
+def repair_event_times(events: DataFrame, retried: DataFrame, max_delay_days: int = 30) -> DataFrame:
+    """All rows, with the event time of wrong device clocks replaced by the first receipt.
+
+    A clock is wrong if the event time is later than the first receipt of the
+    event or more than ``max_delay_days`` times 24 hours before it.
+    ``retried`` is the result of :func:`retried_receipts`; all other events
+    were first received when the row says.  It holds only the few events with
+    a retry, so once written as a table Spark can broadcast it when it is
+    small, and the events with their long texts are not shuffled.
+
+    Adds ``repaired``.  Rows without an event time or a receipt stay as they are.
+    """
+    first = retried.select(
+        F.col("event_id").alias("_id"), F.col("timestamp").alias("_time"), F.col("first_received").alias("_first")
+    )
+    same_event = events["event_id"].eqNullSafe(first["_id"]) & (events["timestamp"] == first["_time"])
+    received = F.coalesce("_first", "received_at")
+    delay = F.unix_micros(received) - F.unix_micros("timestamp")
+    wrong = F.coalesce(~delay.between(0, max_delay_days * MICROS_PER_DAY), F.lit(False))
+    return (
+        events.join(first, same_event, "left")
+        .withColumns({"repaired": wrong, "timestamp": F.when(wrong, received).otherwise(F.col("timestamp"))})
+        .select(*events.columns, "repaired")
+    )
+
+
 def events_by_time(events: DataFrame) -> DataFrame:
     """All rows in ascending time order with a stable tie-break, numbered from 1."""
     order = [F.col(c).asc_nulls_first() for c in TIME_ORDER if c in events.columns]

@@ -23,7 +23,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from featurepulse.functions.time import MICROS_PER_HOUR
+from featurepulse.functions.time import MICROS_PER_DAY, MICROS_PER_HOUR, utc_date
 
 SESSION_GAP_MINUTES = 30
 
@@ -114,6 +114,55 @@ def sessionize_events(events: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES)
     ).drop("session")
 
 
+def peak_concurrent_users(events: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES) -> DataFrame:
+    """Per UTC day, the most users online at one instant and the earliest such instant.
+
+    A user is online from the first to the last row of a session, both
+    included; a session counts on every day it touches.  Columns: date,
+    peak_users, peak_at.
+
+    Arrivals and departures are summed per instant, then followed within each
+    UTC hour; a day only adds up its hours.  So no task sorts a whole day.
+    """
+    marked = segment_rows(events.where(F.col("timestamp").isNotNull()), gap_minutes)
+    bounds = marked.groupBy(*SEGMENT_KEYS).agg(F.min("us").alias("start_us"), F.max("us").alias("end_us"))
+    online = _stitch(bounds, gap_minutes).groupBy("user_id", "session").agg(
+        F.min("start_us").alias("start_us"), F.max("end_us").alias("end_us")
+    )
+    first_day, last_day = (F.unix_date(utc_date(F.timestamp_micros(c))) for c in ("start_us", "end_us"))
+    day_start = F.col("day") * F.lit(MICROS_PER_DAY)
+    changes = (
+        online.select("start_us", "end_us", F.explode(F.sequence(first_day, last_day)).alias("day"))
+        .select(
+            "day",
+            F.inline(
+                F.array(
+                    F.struct(F.greatest("start_us", day_start).alias("us"), F.lit(1).alias("change")),
+                    F.struct((F.least("end_us", day_start + F.lit(MICROS_PER_DAY - 1)) + 1).alias("us"), F.lit(-1).alias("change")),
+                )
+            ),
+        )
+        .groupBy("day", "us")
+        .agg(F.sum("change").alias("change"))
+        .withColumn("hour", F.floor((F.col("us") - day_start) / F.lit(MICROS_PER_HOUR)))
+    )
+    so_far = Window.partitionBy("day", "hour").orderBy("us")
+    # The largest struct holds the most users and, among equals, the earliest instant.
+    hours = (
+        changes.withColumn("users", F.sum("change").over(so_far))
+        .groupBy("day", "hour")
+        .agg(F.sum("change").alias("change"), F.max(F.struct("users", (-F.col("us")).alias("before"))).alias("top"))
+    )
+    earlier = Window.partitionBy("day").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    users = F.coalesce(F.sum("change").over(earlier), F.lit(0)) + F.col("top.users")
+    peaks = hours.select("day", F.struct(users.alias("users"), "top.before").alias("top")).groupBy("day").agg(F.max("top").alias("top"))
+    return peaks.select(
+        F.date_from_unix_date("day").alias("date"),
+        F.col("top.users").alias("peak_users"),
+        F.timestamp_micros(-F.col("top.before")).alias("peak_at"),
+    )
+
+
 def feature_transitions(events: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES) -> DataFrame:
     """(src, dst, weight): consecutive distinct features within sessions.
 

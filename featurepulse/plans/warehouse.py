@@ -451,6 +451,13 @@ def csv_file_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.parquet(ingest.run_csv_ingest(spark, files, f"{out}/events", f"{out}/refused").events_path)
 
 
+def event_time_repair(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All events, with the times of devices whose clock is wrong by the receipt replaced by it."""
+    events, out = _events(spark, base_dir), scratch_path(spark, "retried-events")
+    delivery.retried_receipts(events).write.parquet(out)
+    return delivery.repair_event_times(events, spark.read.parquet(out))
+
+
 # --- upkeep of stored events and metrics ---------------------------------------------
 
 
@@ -483,6 +490,10 @@ def feature_co_usage(spark: SparkSession, base_dir: str) -> DataFrame:
     return flows.feature_co_usage(_events(spark, base_dir))
 
 
+def peak_concurrent_users(spark: SparkSession, base_dir: str) -> DataFrame:
+    return sessions.peak_concurrent_users(_events(spark, base_dir))
+
+
 # --- questions answered from compact daily tables -----------------------------------------
 
 
