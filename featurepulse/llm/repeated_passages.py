@@ -9,8 +9,9 @@ Such strings are found with a suffix array that is sparse where it can be:
    anchor bytes occur twice can be equal.  Where a whole block occurs twice, all its
    windows do.
 2. What remains are blocks that share anchor bytes with other blocks, mostly at the
-   edges of a repeated passage.  One of each kind sends its windows, as suffixes of
-   the text, to buckets: sampled splitters cut the range of their leading bytes.
+   edges of a repeated passage.  One of each kind takes part with its windows, as
+   suffixes of the text.  Tasks settle windows that are equal among their own and send
+   one of each to buckets: sampled splitters cut the range of their leading bytes.
 3. Every bucket sorts its suffixes by leading bytes, then by a hash of the window,
    and compares neighbours.  Splitters part different keys only, so equal windows
    never lie on two sides of a boundary.
@@ -32,6 +33,7 @@ from featurepulse.llm.textbytes import SpanHasher, joined, slices
 
 GRAM = 100
 BUCKET_WINDOWS = 2_000_000
+HELD_WINDOWS = 1_000_000
 # An anchor's hash and its place share 64 bits; texts up to 256 MB have room for theirs.
 _PLACE = np.uint64((1 << 28) - 1)
 _SIGN = np.uint64(1 << 63)
@@ -111,10 +113,44 @@ def _window_keys(data: np.ndarray, hasher: SpanHasher, starts: np.ndarray, lengt
     return lead << np.uint64(32) | full >> np.uint64(32), full.astype(np.uint32)
 
 
+def _sorted_windows(keys: np.ndarray, rests: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The order of windows by key, which of them open a run of equal ones, and which are not alone in theirs."""
+    order = np.lexsort((rests, keys))
+    same = (keys[order][1:] == keys[order][:-1]) & (rests[order][1:] == rests[order][:-1])
+    opens = np.append(True, ~same)[: len(order)]
+    twice = np.zeros(len(order), bool)
+    twice[1:] |= same
+    twice[:-1] |= same
+    return order, opens, twice
+
+
+def _packed(held: list[tuple[np.ndarray, ...]], splitters: np.ndarray) -> pa.RecordBatch:
+    """One window of each kind per bucket, and in a row of its own every window that has an equal one here."""
+    windows = [np.concatenate(column) for column in zip(*held, strict=True)]
+    order, opens, twice = _sorted_windows(*windows[:2])
+    one, known = ([column[order[chosen]] for column in windows] for chosen in (opens, twice))
+    buckets, cuts = np.unique(np.searchsorted(splitters, one[0], "right"), return_index=True)
+    cuts = [*cuts.tolist(), len(one[0])]
+    packed = [[column[a:b].tobytes() for a, b in zip(cuts, cuts[1:], strict=False)] for column in one]
+    if len(known[0]):
+        # A negative number marks windows that need no comparison; it spreads them over tasks.
+        buckets = np.append(buckets, -1 - (int(known[2].min()) & (1 << 62) - 1))
+        for column, values in zip(packed, (b"", b"", known[2].tobytes(), known[3].tobytes()), strict=True):
+            column.append(values)
+    return pa.record_batch([pa.array(buckets, pa.int64()), *(pa.array(c, pa.binary()) for c in packed)], ["bucket", "keys", "rests", "owners", "starts"])
+
+
 def _suffixes(length: int, splitters: np.ndarray):
-    """Windows of the requested runs, packed by bucket."""
+    """Windows of the requested runs, packed by bucket.
+
+    Equal windows are found here first, among ``HELD_WINDOWS`` at a time, and only
+    one of them goes on.  So what a bucket gets of a passage with very many copies
+    is bounded by the number of tasks.
+    """
 
     def suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[tuple[np.ndarray, ...]] = []
+        count = 0
         for batch in batches:
             for part in slices(batch, limit=1 << 21):
                 data, text_starts = joined(part["text"])
@@ -127,14 +163,13 @@ def _suffixes(length: int, splitters: np.ndarray):
                 start = np.repeat(run >> 7, size) + nth
                 text = np.repeat(text, size)
                 key, rest = _window_keys(data, hasher, start + text_starts[text], length)
-                bucket = np.searchsorted(splitters, key, "right")
-                order = np.argsort(bucket, kind="stable")
-                owner = part["text_key"].to_numpy()[text]
-                present, at = np.unique(bucket[order], return_index=True)
-                columns = [x[order] for x in (key, rest, owner, start.astype(np.uint32))]
-                cuts = [*at.tolist(), len(order)]
-                packed = [pa.array([c[a:b].tobytes() for a, b in zip(cuts, cuts[1:], strict=False)], pa.binary()) for c in columns]
-                yield pa.record_batch([pa.array(present, pa.int64()), *packed], ["bucket", "keys", "rests", "owners", "starts"])
+                held.append((key, rest, part["text_key"].to_numpy()[text], start.astype(np.uint32)))
+                count += len(key)
+                if count >= HELD_WINDOWS:
+                    yield _packed(held, splitters)
+                    held, count = [], 0
+        if count:
+            yield _packed(held, splitters)
 
     return suffixes
 
@@ -143,16 +178,14 @@ def _repeated(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
     """Windows of a bucket that occur at least twice, as their starts per text."""
     kinds = {"keys": np.uint64, "rests": np.uint32, "owners": np.int64, "starts": np.uint32}
     keys, rests, owners, starts = (np.frombuffer(b"".join(table[c].to_pylist()), t) for c, t in kinds.items())
-    order = np.lexsort((rests, keys))
-    same = (keys[order][1:] == keys[order][:-1]) & (rests[order][1:] == rests[order][:-1])
-    twice = np.zeros(len(order), bool)
-    twice[1:] |= same
-    twice[:-1] |= same
-    found = order[twice]
-    found = found[np.argsort(owners[found], kind="stable")]
-    texts, at = np.unique(owners[found], return_index=True)
-    cuts = [*at.tolist(), len(found)]
-    return pa.table({"text_key": texts, "starts": pa.array([starts[found[a:b]].tobytes() for a, b in zip(cuts, cuts[1:], strict=False)], pa.binary())})
+    if key[0].as_py() >= 0:
+        order, _, twice = _sorted_windows(keys, rests)
+        owners, starts = owners[order[twice]], starts[order[twice]]
+    order = np.argsort(owners, kind="stable")
+    owners, starts = owners[order], starts[order]
+    texts, at = np.unique(owners, return_index=True)
+    cuts = [*at.tolist(), len(owners)]
+    return pa.table({"text_key": texts, "starts": pa.array([starts[a:b].tobytes() for a, b in zip(cuts, cuts[1:], strict=False)], pa.binary())})
 
 
 def _cut(length: int, columns: list[str]):
@@ -245,7 +278,8 @@ def without_repeats(documents: DataFrame, length: int = 200, carry: Sequence[str
     asked = runs.where("asks").groupBy("text_key").agg(F.collect_set("run").alias("runs"))
     # All columns ride along so that both joins read one and the same shuffle of the texts.
     suffixes = texts.join(asked, "text_key").select(*columns, "text_key", "text", "runs")
-    suffixes = suffixes.mapInArrow(_suffixes(length, splitters), "bucket long, keys binary, rests binary, owners binary, starts binary")
+    # A repeated task must hold the same windows together, so the order of texts is fixed.
+    suffixes = suffixes.sortWithinPartitions("text_key").mapInArrow(_suffixes(length, splitters), "bucket long, keys binary, rests binary, owners binary, starts binary")
     repeated = suffixes.groupBy("bucket").applyInArrow(_repeated, "text_key long, starts binary")
     repeated = repeated.groupBy("text_key").agg(F.collect_list("starts").alias("starts"))
     places = runs.where("whole").select(F.inline(F.array_append(copies, F.struct("text_key", "run"))))

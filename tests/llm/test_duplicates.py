@@ -5,6 +5,8 @@ from __future__ import annotations
 import re
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from featurepulse.llm import ngram_join, repeated_passages
@@ -48,9 +50,10 @@ def test_long_chains_are_one_component(spark):
     assert got == {i: 0 for i in range(201)} | {500: 500, 501: 500}
 
 
-@pytest.mark.parametrize("bucket", [repeated_passages.BUCKET_WINDOWS, 500])
-def test_removed_bytes_equal_brute_force(spark, monkeypatch, bucket):
+@pytest.mark.parametrize(("bucket", "held"), [(repeated_passages.BUCKET_WINDOWS, repeated_passages.HELD_WINDOWS), (500, 200), (500, 1)])
+def test_removed_bytes_equal_brute_force(spark, monkeypatch, bucket, held):
     monkeypatch.setattr(repeated_passages, "BUCKET_WINDOWS", bucket)
+    monkeypatch.setattr(repeated_passages, "HELD_WINDOWS", held)
     docs = documents(spark, odd_texts(2))
     docs = docs.unionByName(docs.where("doc_id = 49"))
     texts = [(r.doc_id, (r.text or "").encode()) for r in docs.collect()]
@@ -68,6 +71,17 @@ def test_removed_bytes_equal_brute_force(spark, monkeypatch, bucket):
     assert any(0 < e[2] < e[1] for e in expected)
 
 
+def test_a_bucket_gets_one_of_many_equal_windows():
+    def sent(copies: int) -> int:
+        text = "".join(chr(97 + i * i % 23) for i in range(300))
+        runs = pa.array([[5 << 7 | 9]] * copies, pa.list_(pa.int64()))
+        batch = pa.record_batch([pa.array(range(copies), pa.int64()), pa.array([text] * copies), runs], ["text_key", "text", "runs"])
+        (packed,) = repeated_passages._suffixes(200, np.zeros(0, np.uint64))([batch])
+        return sum(len(k) // 8 for k in packed["keys"].to_pylist())
+
+    assert sent(1) == sent(400) == 10
+
+
 def test_empty_tables(spark):
     none = documents(spark, ["x"]).where("false")
     assert ngram_join.linked_documents(none).count() == 0
