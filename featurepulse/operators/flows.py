@@ -8,6 +8,9 @@ session is not read as a whole: for each part of it, tasks work out how far the
 part leads from *every* step a session may have reached before it.  These short
 lists, one per part and flow, are then applied in time order.  A part ends with
 a (user, hour) segment or an Arrow batch, never between rows of equal time.
+That takes a list per part and flow, so only users with very many rows are treated
+so.  All rows of any other user meet in one task, which follows the flows'
+common beginnings together and returns nothing but counts.
 
 **Co-usage.** Sessions with the same set of features are counted first; pairs
 are formed once per distinct set and carry its count.  Large sets are cut into
@@ -17,7 +20,9 @@ session that used thousands of features.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +32,10 @@ from pyspark.sql import functions as F
 
 from featurepulse.operators.sessions import SEGMENT_KEYS, SESSION_GAP_MINUTES, segment_rows, session_segments
 
-FLOWS_PER_PASS = 1_000
+FLOWS_PER_PASS = 20_000
+#: Users with more rows are followed in parts.
+BUSY_ROWS = 250_000
+CHUNK_ROWS = 1_000_000
 SET_BLOCK = 128
 
 
@@ -96,6 +104,73 @@ def _advance_batches(batches: Iterator[pa.RecordBatch], flows: list[tuple[int, l
         yield from advanced(held)
 
 
+def _beginnings(flows: list[tuple[int, list[str]]]) -> dict:
+    """The flows as a tree: each feature leads to those that may follow it.  Nothing follows a null."""
+    tree: dict = {}
+    for _, features in flows:
+        at = tree
+        for feature in features:
+            if feature is None:
+                break
+            at = at.setdefault(feature, {})
+    return tree
+
+
+def _users_by_beginning(batch: pa.RecordBatch, tree: dict, gap: int, counts: Counter) -> None:
+    """Add the users of ``batch``, whose rows are whole and in (user, time) order, to ``counts`` per beginning of a flow."""
+    us = batch["us"].to_numpy()
+    new_user = _changes(batch, ["user_id"])
+    opens = new_user | (np.diff(us, prepend=us[:1]) > gap)
+    session = np.cumsum(opens) - 1
+    user = (np.cumsum(new_user) - 1)[opens]
+    moment = np.cumsum(opens | (np.diff(us, prepend=us[:1]) != 0)) - 1
+    owner = session[np.flatnonzero(np.diff(moment, prepend=-1))]
+    encoded = batch["feature_id"].dictionary_encode()
+    codes = encoded.indices.fill_null(-1).to_numpy()
+    order = np.argsort(codes, kind="stable")
+    cuts = np.searchsorted(codes[order], np.arange(len(encoded.dictionary) + 1))
+    moments = {f: moment[order[cuts[i] : cuts[i + 1]]] for i, f in enumerate(encoded.dictionary.to_pylist())}
+
+    todo = [((), tree, None, None)]
+    while todo:
+        done, following, at, alive = todo.pop()
+        for feature, later in following.items():
+            found = moments.get(feature)
+            if found is None:
+                continue
+            if at is None:
+                reached = owner[found]
+                first = np.flatnonzero(np.diff(reached, prepend=-1))
+                reached, places = reached[first], found[first]
+            else:
+                place = np.searchsorted(found, at, "right")
+                places = found[np.minimum(place, len(found) - 1)]
+                ok = (place < len(found)) & (owner[places] == alive)
+                reached, places = alive[ok], places[ok]
+            if len(reached):
+                counts[(*done, feature)] += 1 + int(np.count_nonzero(np.diff(user[reached])))
+                if later:
+                    todo.append(((*done, feature), later, places, reached))
+
+
+def _beginning_batches(batches: Iterator[pa.RecordBatch], tree: dict, gap: int) -> Iterator[pa.RecordBatch]:
+    counts: Counter = Counter()
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        held.append(batch)
+        if sum(b.num_rows for b in held) >= CHUNK_ROWS:
+            chunk = pa.concat_batches(held)
+            # The last user may go on in the next batch.
+            last = int(np.flatnonzero(_changes(chunk, ["user_id"]))[-1])
+            if last:
+                _users_by_beginning(chunk.slice(0, last), tree, gap, counts)
+            held = [chunk.slice(last)]
+    if sum(b.num_rows for b in held):
+        _users_by_beginning(pa.concat_batches(held), tree, gap, counts)
+    if counts:
+        yield pa.record_batch([pa.array(map(list, counts), pa.list_(pa.string())), pa.array(counts.values(), pa.int64())], ["beginning", "n"])
+
+
 def session_funnel(events: DataFrame, flows: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES) -> DataFrame:
     """Per flow and step, the users with a session that reached it: (flow_id, step, name, feature_id, users, conversion).
 
@@ -104,10 +179,19 @@ def session_funnel(events: DataFrame, flows: DataFrame, gap_minutes: int = SESSI
     flow is reached by nobody.  ``flow_id`` identifies a flow.  The flows are
     sent to the tasks in blocks, one pass over the sessions for each.
     """
-    marked = segment_rows(events, gap_minutes)
+    # At most one user per BUSY_ROWS rows.
+    busy = [r.user_id for r in events.where("user_id IS NOT NULL").groupBy("user_id").count().where(F.col("count") > BUSY_ROWS).collect()]
+    is_busy = F.col("user_id").isin(busy)
+    marked = segment_rows(events.where(is_busy), gap_minutes)
     sessions = session_segments(marked, gap_minutes)
+    others = (
+        events.where(F.col("user_id").isNotNull() & F.col("timestamp").isNotNull() & ~is_busy)
+        .select("user_id", F.unix_micros("timestamp").alias("us"), "feature_id")
+        .repartition("user_id")
+        .sortWithinPartitions("user_id", "us")
+    )
     schema = "user_id string, bucket long, seg long, us long, flow_id long, reached array<int>"
-    parts, block = [], []
+    parts, counted, block = [], [], []
 
     def add_pass() -> None:
         wanted = sorted({f for _, features in block for f in features if f is not None})
@@ -119,6 +203,8 @@ def session_funnel(events: DataFrame, flows: DataFrame, gap_minutes: int = SESSI
         )
         todo = list(block)
         parts.append(rows.mapInArrow(lambda batches: _advance_batches(batches, todo), schema))
+        tree, gap = _beginnings(block), gap_minutes * 60_000_000
+        counted.append(others.mapInArrow(lambda batches: _beginning_batches(batches, tree, gap), "beginning array<string>, n long"))
 
     for flow in flows.select("flow_id", "features").where(F.size("features") > 0).toLocalIterator():
         block.append((flow.flow_id, list(flow.features)))
@@ -127,9 +213,11 @@ def session_funnel(events: DataFrame, flows: DataFrame, gap_minutes: int = SESSI
             block = []
     if block or not parts:
         add_pass()
-    advances = parts[0]
-    for part in parts[1:]:
-        advances = advances.unionByName(part)
+    advances = reduce(DataFrame.unionByName, parts)
+    # Passes may share beginnings, with the same count in each.
+    by_beginning = reduce(
+        DataFrame.unionByName, [c.groupBy("beginning").agg(F.sum("n").alias("n")) for c in counted]
+    ).groupBy("beginning").agg(F.max("n").alias("n"))
 
     def onwards(step, part):
         return F.coalesce(F.get(part["reached"], step), step)
@@ -144,13 +232,15 @@ def session_funnel(events: DataFrame, flows: DataFrame, gap_minutes: int = SESSI
         .groupBy("flow_id", "step")
         .agg(F.count(F.lit(1)).alias("ended"))
     )
-    steps = flows.select("flow_id", "name", F.posexplode("features").alias("pos", "feature_id"))
+    steps = flows.select("flow_id", "name", "features", F.posexplode("features").alias("pos", "feature_id"))
     by_step = Window.partitionBy("flow_id").orderBy("step")
-    users = F.coalesce(F.sum("ended").over(by_step.rowsBetween(0, Window.unboundedFollowing)), F.lit(0))
+    users = F.coalesce(F.sum("ended").over(by_step.rowsBetween(0, Window.unboundedFollowing)), F.lit(0)) + F.coalesce("n", F.lit(0))
     before = F.lag("users").over(by_step)
     return (
         steps.withColumn("step", F.col("pos") + 1)
+        .withColumn("beginning", F.slice("features", 1, F.col("step")))
         .join(furthest, ["flow_id", "step"], "left")
+        .join(by_beginning, "beginning", "left")
         .withColumn("users", users)
         .select(
             "flow_id",

@@ -69,9 +69,11 @@ def events(spread):
     return spread.createDataFrame(made_up_rows(), "user_id string, timestamp timestamp, feature_id string").repartition(5)
 
 
-@pytest.mark.parametrize("per_pass", [2, 1000])
-def test_funnel_matches_a_walk_through_each_session(spread, events, monkeypatch, per_pass):
+@pytest.mark.parametrize(("per_pass", "busy_rows", "chunk_rows"), [(2, 0, 1), (1000, 0, 1), (2, 1000, 50), (1000, 1000, 1000), (1000, 10_000, 8)])
+def test_funnel_matches_a_walk_through_each_session(spread, events, monkeypatch, per_pass, busy_rows, chunk_rows):
     monkeypatch.setattr(flows, "FLOWS_PER_PASS", per_pass)
+    monkeypatch.setattr(flows, "BUSY_ROWS", busy_rows)
+    monkeypatch.setattr(flows, "CHUNK_ROWS", chunk_rows)
     users = defaultdict(set)
     for user, rows in sessions_of(made_up_rows()):
         for flow, _, features in FLOWS:
