@@ -42,6 +42,13 @@ def read_all(spark: SparkSession, path: str, schema: str | None = None) -> DataF
     return spark.read.parquet(path).drop(BATCH_COLUMN)
 
 
+def read_before(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
+    """Rows of the batches before ``batch_id``, so that a replayed batch does not see itself."""
+    if not _exists(spark, path):
+        return None
+    return spark.read.parquet(path).where(F.col(BATCH_COLUMN) < batch_id).drop(BATCH_COLUMN)
+
+
 def read_latest(spark: SparkSession, path: str, keys: list[str]) -> DataFrame | None:
     """The latest version of each keyed row of a changelog."""
     if not _exists(spark, path):

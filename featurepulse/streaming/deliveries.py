@@ -2,90 +2,67 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from featurepulse.functions.time import MICROS_PER_HOUR
+from featurepulse.operators.delivery import dedup_events
+from featurepulse.streaming import changelog
 from featurepulse.streaming.aggregates import DEFAULT_TRIGGER, _start_keyed, daily_feature_events
 
-# Order that picks the first delivery among copies with the same event id.
-_PICK_ORDER = [
-    "received_at",
-    "timestamp",
-    "user_id",
-    "event",
-    "feature_id",
-    "_lat_rank",
-    "_lat_sort",
-    "app_version",
-    "platform",
-    "context",
-]
-
-
-def _first_delivery_picker(order: list[str], out_columns: list[str]):
-    """State function for one event id, built as a closure so workers need no import.
-
-    Most ids arrive once, so a single row is passed through without any
-    pandas work; only ids with several copies in one micro-batch are sorted.
-    """
+# Marks rows whose event id was emitted before.
+REPLACES = "_replaces"
 
-    def pick(key, frames: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        if state.exists:
-            for _ in frames:
-                pass
-            return
-        parts = list(frames)
-        rows = parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True)
-        if len(rows) > 1:
-            cols = [c for c in order if c in rows.columns]
-            rows = rows.sort_values(cols, na_position="first", kind="stable").head(1)
-        state.update((True,))
-        yield rows[out_columns]
 
-    return pick
+def _keep_first(batch: DataFrame, batch_id: int, out_path: str) -> None:
+    first = dedup_events(batch)
+    emitted = changelog.read_before(batch.sparkSession, out_path, batch_id)
+    if emitted is None:
+        kept = first.withColumn(REPLACES, F.lit(False))
+    else:
+        # Structs compare with missing times first, as the order of deliveries does.
+        known = emitted.groupBy(F.col("event_id").alias("_id")).agg(F.min(F.struct("received_at")).alias("_known"))
+        kept = (
+            first.join(known, first["event_id"].eqNullSafe(known["_id"]), "left")
+            .where(F.col("_known").isNull() | (F.struct("received_at") <= F.col("_known")))
+            .select(*first.columns, F.col("_known").isNotNull().alias(REPLACES))
+        )
+    changelog.write_batch(kept, out_path, batch_id)
 
 
 def start_dedup(stream: DataFrame, out_path: str, checkpoint: str, trigger=None) -> StreamingQuery:
     """Keep the first received copy of each event id, across restarts.
 
-    The state per event id is one flag.  Within a micro-batch the copies of
-    an id are ordered by received_at and then the remaining columns (nulls
-    first, NaN above all numbers, text by code point) and the first is
-    emitted; a copy of an id emitted in an earlier batch is dropped.  Output
-    goes to an exactly-once Parquet file sink.
+    Each micro-batch is reduced to one row per id as :func:`dedup_events` does,
+    and ids that an earlier batch emitted are dropped.  The emitted rows are a
+    changelog and the memory of seen ids at once: a batch reads only their id and
+    receipt.  A copy received no later than the one emitted before is written
+    as a possible replacement.  Read the result with :func:`read_deduplicated`.
     """
-    lat = F.col("latency_ms")
-    # Latency travels as text through pandas, where NaN and null would merge;
-    # a numeric copy and a rank (null, number, NaN) keep the pick order exact.
-    ranked = (
-        stream.withColumn("_lat_rank", F.when(lat.isNull(), 0).when(F.isnan(lat), 2).otherwise(1))
-        .withColumn("_lat_sort", F.when(~F.isnan(lat), lat))
-        .withColumn("latency_ms", lat.cast("string"))
-    )
-    carried = ranked.drop("_lat_rank", "_lat_sort").schema
-    picked = ranked.groupBy("event_id").applyInPandasWithState(
-        _first_delivery_picker(list(_PICK_ORDER), carried.fieldNames()),
-        outputStructType=carried,
-        stateStructType="seen boolean",
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.NoTimeout,
-    ).withColumn("latency_ms", F.col("latency_ms").cast("double")).select(*stream.columns)
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        _keep_first(batch, batch_id, out_path)
+
     return (
-        picked.writeStream.outputMode("append")
-        .format("parquet")
-        .option("path", out_path)
-        .option("checkpointLocation", checkpoint)
+        stream.writeStream.option("checkpointLocation", checkpoint)
+        .foreachBatch(sink)
         .trigger(**(trigger or DEFAULT_TRIGGER))
         .start()
     )
 
 
+def read_deduplicated(spark: SparkSession, out_path: str) -> DataFrame | None:
+    """One row per event id; only ids with a possible replacement are compared again."""
+    rows = changelog.read_all(spark, out_path)
+    if rows is None:
+        return None
+    replaced = rows.where(REPLACES).select(F.col("event_id").alias("_id")).distinct()
+    same_id = rows["event_id"].eqNullSafe(replaced["_id"])
+    again = dedup_events(rows.join(replaced, same_id, "left_semi").drop(REPLACES))
+    return rows.join(replaced, same_id, "left_anti").drop(REPLACES).unionByName(again)
+
+
 def late_mask(threshold_hours: int = 48):
     """True when receipt came more than ``threshold_hours`` after the event time."""
     delay = F.unix_micros(F.col("received_at")) - F.unix_micros(F.col("timestamp"))
