@@ -35,13 +35,18 @@ def usage_cube(events: DataFrame) -> DataFrame:
     where features are totalled.
     """
     levels = ["platform", "app_version", "feature_id"]
-    # The cube repeats its input once per level, so it gets one row per user and combination.
-    per_user = events.groupBy(*levels, "user_id").agg(F.count(F.lit(1)).alias("n"))
-    cube = per_user.cube(*levels).agg(
-        *[(F.grouping(c) == 1).alias(name) for c, name in zip(levels, ["all_platforms", "all_versions", "all_features"])],
-        F.sum("n").alias("events"),
-        F.count_distinct("user_id").alias("users"),
+    totals = ["all_platforms", "all_versions", "all_features"]
+    # All combinations of one user meet in one task: there they are repeated once per level and made distinct,
+    # so that only counts are shuffled afterwards.
+    per_user = events.groupBy(*levels, "user_id").agg(F.count(F.lit(1)).alias("n")).repartition("user_id")
+    level = F.explode(F.array(*[F.struct(*[F.lit(bool(i >> k & 1)).alias(t) for k, t in enumerate(totals)]) for i in range(8)]))
+    repeated = per_user.withColumn("level", level).select(
+        "user_id", "n", "level.*", *[F.when(~F.col(f"level.{t}"), F.col(c)).alias(c) for c, t in zip(levels, totals)]
     )
-    return cube.where(F.col("all_features") | F.col("feature_id").isNotNull()).select(
-        "all_platforms", "all_versions", "all_features", *levels, "events", "users"
+    return (
+        repeated.where(F.col("all_features") | F.col("feature_id").isNotNull())
+        .groupBy("user_id", *totals, *levels)
+        .agg(F.sum("n").alias("n"))
+        .groupBy(*totals, *levels)
+        .agg(F.sum("n").alias("events"), F.count("user_id").alias("users"))
     )

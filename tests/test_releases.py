@@ -42,3 +42,8 @@ def test_cube_tells_missing_values_from_totals(spark):
     assert got[True, True, False, None, None, "menu"] == (6, 2)
     assert got[True, False, True, None, "2", None] == (1, 0)
     assert (True, True, False, None, None, None) not in got
+
+
+def test_cube_levels_are_made_distinct_per_user_before_a_shuffle(spark):
+    plan = usage_cube(events(spark))._jdf.queryExecution().executedPlan().toString()
+    assert "Expand" not in plan and plan.count("Exchange") == 3
