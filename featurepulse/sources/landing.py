@@ -18,7 +18,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 LANDED_COLUMNS = ["timestamp", "user_id", "event", "feature_id", "latency_ms", "app_version"]
@@ -63,21 +63,21 @@ def landed_headers(spark: SparkSession, paths: str | list[str]) -> DataFrame:
 
 def malformed_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """(source_file, lines, malformed_lines): data lines and those with a wrong field count."""
-    lines = landed_lines(spark, paths).withColumn("fields", field_count(F.col("value")))
-    header = lines.where("is_header").select("source_file", F.col("fields").alias("header_fields"))
-    data = lines.where(~F.col("is_header"))
-    counted = data.join(header, "source_file").groupBy("source_file").agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.count_if(F.col("fields") != F.col("header_fields")).alias("malformed_lines"),
+    place = F.when(F.col("_metadata.file_block_start") == 0, F.monotonically_increasing_id())
+    # One pass: lines are counted per number of fields, and compared with the header once that is known.
+    per_width = (
+        spark.read.text(paths)
+        .select(F.col("_metadata.file_path").alias("source_file"), field_count(F.col("value")).alias("fields"), (F.length("value") > 0).alias("filled"), place.alias("place"))
+        .groupBy("source_file", "fields", "filled")
+        .agg(F.count("*").alias("lines"), F.min("place").alias("place"))
     )
+    first = F.min(F.when(F.col("place").isNotNull(), F.struct("place", "fields", "filled"))).over(Window.partitionBy("source_file"))
+    wrong = F.when(F.col("fields") != F.col("header.fields"), F.col("lines")).otherwise(0)
     return (
-        header.select("source_file")
-        .join(counted, "source_file", "left")
-        .select(
-            "source_file",
-            F.coalesce("lines", F.lit(0)).cast("bigint").alias("lines"),
-            F.coalesce("malformed_lines", F.lit(0)).cast("bigint").alias("malformed_lines"),
-        )
+        per_width.withColumn("header", first)
+        .where("filled AND header.filled")
+        .groupBy("source_file")
+        .agg((F.sum("lines") - 1).alias("lines"), F.sum(wrong).alias("malformed_lines"))
     )
 
 

@@ -45,3 +45,10 @@ def test_header_only_file(spark, tmp_out):
     path = _write(tmp_out, "empty.csv", "timestamp,user_id,event,feature_id\n")
     counts = [(r.lines, r.malformed_lines) for r in malformed_lines(spark, [path]).collect()]
     assert counts == [(0, 0)]
+
+
+def test_files_are_read_once(spark, tmp_out):
+    path = _write(tmp_out, "one.csv", "a,b\n1,2\n\n1\n")
+    counted = malformed_lines(spark, [path])
+    assert [(r.lines, r.malformed_lines) for r in counted.collect()] == [(2, 1)]
+    assert counted._jdf.queryExecution().sparkPlan().toString().count("FileScan text") == 1
