@@ -21,10 +21,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from featurepulse.llm.textbytes import slices
+from featurepulse.llm.textbytes import SLICE_BYTES, slices
 
 DIMENSIONS = 1024
-GRAMS_AT_ONCE = 4096
+GRAMS_AT_ONCE = 256
 SMALL = 1 << 22
 TEXTS_AT_ONCE = 4096
 UNDETERMINED = "und"
@@ -57,13 +57,15 @@ def _distinct(numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return present, place[numbers]
 
 
-def bundled(texts: pa.Array) -> np.ndarray:
-    """The sum of the trigram vectors of each text.
+def bundled(texts: pa.Array, group: np.ndarray | None = None, groups: int = 0) -> np.ndarray:
+    """The sum of the trigram vectors of each text, or of all texts in each of ``groups`` if ``group`` tells theirs.
 
-    Trigrams are taken in blocks, so that texts in scripts with very many of them need no more memory.
+    Trigrams are taken in blocks that fit a processor's cache, so that texts in scripts with very many of them need
+    no more memory.
     """
     texts = [t or "" for t in texts.to_pylist()]
-    sums = np.zeros((len(texts), DIMENSIONS), np.float32)
+    n = len(texts) if group is None else groups
+    sums = np.zeros((n, DIMENSIONS), np.float32)
     codes = np.frombuffer((" " + " ".join(texts) + " ").encode("utf-32-le", "replace"), np.uint32)
     owner = np.repeat(np.arange(len(texts) + 1), [len(t) + 1 for t in texts] + [1])[: len(codes) - 1]
     owner = np.append(0, owner)
@@ -77,29 +79,32 @@ def bundled(texts: pa.Array) -> np.ndarray:
         return sums
     alphabet, ids = _distinct(letters)
     size = len(alphabet)
-    vectors = np.stack([_letter_vector(int(c)) for c in alphabet])
+    third = np.stack([_letter_vector(int(c)) for c in alphabet])
+    first, second = np.roll(third, 2, axis=1), np.roll(third, 1, axis=1)
     grams = (ids[middle - 1] * size + ids[middle]) * size + ids[middle + 1]
     present, column = _distinct(grams)
-    # Counts per (trigram, text), by trigram.
-    cells, place = _distinct(column * len(texts) + owner[middle])
+    # Counts per (trigram, row of the sums), by trigram.
+    rows = owner[middle] if group is None else group[owner[middle]]
+    cells, place = _distinct(column * n + rows)
     counts = np.bincount(place)
-    gram, row = np.divmod(cells, len(texts))
+    gram, row = np.divmod(cells, n)
     starts = np.searchsorted(gram, np.arange(len(present) + 1))
     for at in range(0, len(present), GRAMS_AT_ONCE):
         block = present[at : at + GRAMS_AT_ONCE]
-        bound = np.roll(vectors[block // (size * size)], 2, axis=1)
-        bound *= np.roll(vectors[block // size % size], 1, axis=1)
-        bound *= vectors[block % size]
+        # Neighbours in a block mostly share their first two letters.
+        pairs, pair = np.unique(block // size, return_inverse=True)
+        bound = (first[pairs // size] * second[pairs % size])[pair]
+        bound *= third[block % size]
         cut = slice(starts[at], starts[at + len(block)])
         held, place = np.unique(row[cut], return_inverse=True)
         table = np.zeros((len(held), len(block)), np.float32)
-        table[place, np.repeat(np.arange(len(block)), np.diff(starts[at : at + len(block) + 1]))] = counts[cut]
+        table[place, gram[cut] - at] = counts[cut]
         sums[held] += table @ bound
     return sums
 
 
-def _parts(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    for part in slices(batch):
+def _parts(batch: pa.RecordBatch, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    for part in slices(batch, limit=limit):
         yield from (part.slice(at, TEXTS_AT_ONCE) for at in range(0, part.num_rows, TEXTS_AT_ONCE))
 
 
@@ -114,12 +119,11 @@ def prototypes(documents: DataFrame) -> tuple[list[str], np.ndarray]:
     def bundles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[str, np.ndarray] = {}
         for batch in batches:
-            for part in _parts(batch):
-                own = bundled(part["text"])
+            # Texts are added up per language before any vector is made, so larger parts take less work.
+            for part in _parts(batch, 4 * SLICE_BYTES):
                 codes = part["lang"].dictionary_encode()
-                names, rows = codes.dictionary.to_pylist(), codes.indices.to_numpy()
-                for k, name in enumerate(names):
-                    total = own[rows == k].sum(axis=0, dtype=np.float64)
+                names = codes.dictionary.to_pylist()
+                for name, total in zip(names, bundled(part["text"], codes.indices.to_numpy(), len(names)), strict=True):
                     sums[name] = sums.get(name, 0) + np.rint(total).astype(np.int64)
         for name, total in sums.items():
             yield pa.record_batch([pa.array([name]), pa.array([total.tolist()], pa.list_(pa.int64()))], ["lang", "total"])

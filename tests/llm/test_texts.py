@@ -9,6 +9,7 @@ import struct
 import zlib
 from collections import Counter
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
@@ -36,6 +37,13 @@ def test_languages_of_held_out_documents(spark, sample):
     assert sum(r.lang == r.lang_pred for r in got) >= 0.97 * len(got) > 100
 
 
+def test_texts_of_a_group_are_bundled_together():
+    texts = pa.array(["One two, three.", None, "два три", "one 2 two", "", "三个字母"])
+    group = np.array([0, 1, 1, 0, 1, 1])
+    single = language_id.bundled(texts)
+    assert (language_id.bundled(texts, group, 2) == np.stack([single[group == k].sum(axis=0) for k in (0, 1)])).all()
+
+
 def test_language_of_odd_texts(spark, odd):
     got = by_id(language_id.with_predicted_language(odd))
     for r in odd.collect():
