@@ -4,8 +4,9 @@ Repeated payloads are stored once: the capture with the smallest id is a full
 response record, the others are revisit records that refer to it.
 
 The index sorts captures by their reversed-host URL key into compressed blocks
-and keeps one directory row per block.  A lookup searches the directory for the
-blocks that can hold a key and then reads byte ranges of the archives.
+and keeps a directory beside them, one row per block.  A lookup searches the
+directory for the blocks that can hold a key, reads only those, and then byte
+ranges of the archives.
 """
 
 from __future__ import annotations
@@ -26,6 +27,7 @@ from featurepulse.llm.textbytes import slices
 
 END = b"\r\n\r\n"
 _ID = "urn:capture:"
+_SAFE = "!#$%&'()*+,/:;=?@[]~"
 _CAPTURE = "url_key string, page_id long, record_type string, refers_to long, payload_bytes long, payload_digest string, file string, offset long, length long"
 
 
@@ -50,7 +52,7 @@ def _record(page_id: int | None, url: str | None, payload: bytes, digest: str, r
     block = http + (payload if refers_to is None else b"")
     head = ["WARC/1.1", f"WARC-Type: {'response' if refers_to is None else 'revisit'}", f"WARC-Record-ID: <{_ID}{'' if page_id is None else page_id}>", f"WARC-Date: {captured_at}"]
     if url is not None:
-        head.append("WARC-Target-URI: " + quote(url, safe="!#$%&'()*+,/:;=?@[]~"))
+        head.append("WARC-Target-URI: " + quote(url, safe=_SAFE))
     if refers_to is not None:
         head += [f"WARC-Refers-To: <{_ID}{refers_to}>", "WARC-Profile: http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"]
     head += [f"WARC-Payload-Digest: sha256:{digest}", "Content-Type: application/http;msgtype=response", f"Content-Length: {len(block)}"]
@@ -143,7 +145,7 @@ def read_captures(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_index(captures: DataFrame, path: str, block_lines: int = 3000) -> None:
-    """Write the capture index to a new folder: sorted compressed blocks with their first and last keys."""
+    """Write the capture index to a new folder: sorted compressed ``blocks``, and the ``directory`` of their first and last keys."""
     names = captures.columns
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -155,40 +157,52 @@ def write_index(captures: DataFrame, path: str, block_lines: int = 3000) -> None
 
     # The id splits a key that holds very many captures.
     ranged = captures.repartitionByRange("url_key", "page_id").sortWithinPartitions("url_key", "page_id")
-    ranged.mapInArrow(blocks, "first_key string, last_key string, lines binary").write.parquet(path)
-
-
-def indexed_captures(spark: SparkSession, path: str, keys: list[str] | None = None) -> DataFrame:
-    """Captures in an index, all of them or those in blocks that can hold one of ``keys``."""
-    names = [c.split()[0] for c in _CAPTURE.split(", ")]
-    schema = pa.schema([(n, pa.string() if n in ("url_key", "record_type", "payload_digest", "file") else pa.int64()) for n in names])
-
-    def lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for data in batch["lines"].to_pylist():
-                rows = [dict(zip(names, json.loads(line), strict=True)) for line in zlib.decompress(data).decode().split("\n")]
-                yield pa.RecordBatch.from_pylist(rows, schema)
-
-    blocks = spark.read.parquet(path)
-    if keys is not None:
-        blocks = blocks.where(F.col("first_key").isin(keys))
-    return blocks.select("lines").mapInArrow(lines, _CAPTURE)
+    numbered = ranged.mapInArrow(blocks, "first_key string, last_key string, lines binary").withColumn("block", F.monotonically_increasing_id())
+    numbered.write.parquet(f"{path}/blocks")
+    written = captures.sparkSession.read.schema(numbered.schema).parquet(f"{path}/blocks")
+    written.select("first_key", "last_key", "block").orderBy("first_key", "last_key").write.parquet(f"{path}/directory")
 
 
 class CaptureIndex:
-    """Lookups in a capture index; holds its directory, one pair of keys per block."""
+    """Lookups in a capture index; holds its directory, a pair of keys and a number per block."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark, self.path = spark, path
-        directory = spark.read.parquet(path).select("first_key", "last_key").orderBy("first_key", "last_key").collect()
-        self.first, self.last = [r[0] for r in directory], [r[1] for r in directory]
+        directory = spark.read.schema("first_key string, last_key string, block long").parquet(f"{path}/directory")
+        rows = directory.orderBy("first_key", "last_key").collect()
+        self.first, self.last, self.blocks = ([r[i] for r in rows] for i in range(3))
+
+    def lookup(self, urls: DataFrame) -> DataFrame:
+        """All captures of the URLs in the column ``url``, each once; a null stands for captures without a URL.
+
+        Tasks search the directory for the blocks that can hold each URL's key, and then those blocks for the keys.
+        """
+        shared = self.spark.sparkContext.broadcast((self.first, self.last, self.blocks))
+        names = [c.split()[0] for c in _CAPTURE.split(", ")]
+        schema = pa.schema([(n, pa.string() if n in ("url_key", "record_type", "payload_digest", "file") else pa.int64()) for n in names])
+
+        def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            first, last, blocks = shared.value
+            for batch in batches:
+                keys = {url_key(quote(url or "", safe=_SAFE)) for url in batch["url"].to_pylist()}
+                found = [(block, key) for key in keys for block in blocks[bisect_left(last, key) : bisect_right(first, key)]]
+                yield pa.record_batch([pa.array([f[0] for f in found], pa.int64()), pa.array([f[1] for f in found], pa.string())], ["block", "key"])
+
+        def lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for data, keys in zip(batch["lines"].to_pylist(), batch["keys"].to_pylist(), strict=True):
+                    wanted = set(keys)
+                    rows = (json.loads(line) for line in zlib.decompress(data).decode().split("\n"))
+                    yield pa.RecordBatch.from_pylist([dict(zip(names, row, strict=True)) for row in rows if row[0] in wanted], schema)
+
+        asked = urls.select("url").mapInArrow(places, "block long, key string").groupBy("block").agg(F.collect_set("key").alias("keys"))
+        blocks = self.spark.read.schema("block long, lines binary").parquet(f"{self.path}/blocks")
+        return blocks.join(asked, "block").select("lines", "keys").mapInArrow(lines, _CAPTURE)
 
     def captures(self, url: str) -> list[dict]:
         """All captures of a URL, by id."""
-        key = url_key(quote(url, safe="!#$%&'()*+,/:;=?@[]~"))
-        blocks = self.first[bisect_left(self.last, key) : bisect_right(self.first, key)]
-        found = indexed_captures(self.spark, self.path, sorted(set(blocks))).where(F.col("url_key") == key) if blocks else None
-        return [r.asDict() for r in found.orderBy("page_id").collect()] if found else []
+        found = self.lookup(self.spark.createDataFrame([(url,)], "url string"))
+        return [r.asDict() for r in found.orderBy("page_id").collect()]
 
     def record(self, capture: dict) -> bytes:
         """The record of a capture, read as a byte range of its archive."""
@@ -203,8 +217,9 @@ class CaptureIndex:
 
 
 def archived(pages: DataFrame, path: str) -> DataFrame:
-    """Write ``pages`` to archives and an index in the new folder ``path``, and read all captures back from them."""
+    """Write ``pages`` to archives and an index in the new folder ``path``, and look all their captures up again."""
     spark = pages.sparkSession
     write_archives(pages, f"{path}/archives")
     write_index(staged(read_captures(spark, f"{path}/archives"), "captures"), f"{path}/index")
-    return indexed_captures(spark, f"{path}/index").select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url_key", "file", "offset", "length")
+    found = CaptureIndex(spark, f"{path}/index").lookup(pages)
+    return found.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url_key", "file", "offset", "length")

@@ -55,6 +55,17 @@ def test_archives_round_trip(spark, tmp_path):
     assert warc.archived(pages.where("false"), str(tmp_path / "none")).count() == 0
 
 
+def test_lookups_search_the_directory_for_blocks(spark, tmp_path):
+    rows = [(i, f"http://h{i % 7}.example.com/{i % 3}", "x") for i in range(60)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    warc.write_archives(pages, str(tmp_path / "a"))
+    warc.write_index(warc.read_captures(spark, str(tmp_path / "a")), str(tmp_path / "i"), block_lines=2)
+    index = warc.CaptureIndex(spark, str(tmp_path / "i"))
+    assert len(index.blocks) >= 30 and index.first == sorted(index.first)
+    asked = spark.createDataFrame([(rows[5][1],), (rows[8][1],), (rows[5][1],), ("http://none.example.com/",)], "url string")
+    assert sorted(r.page_id for r in index.lookup(asked).collect()) == [i for i, url, _ in rows if url in (rows[5][1], rows[8][1])]
+
+
 def test_url_keys_put_domains_together():
     assert warc.url_key("https://News.Example.com/A?b=C") == "com,example,news)/a?b=C"
     assert warc.url_key("nothing") == "nothing"
