@@ -7,7 +7,7 @@ rows in time order.  One account may send a large share of all rows, so a
 session is not read as a whole: for each part of it, tasks work out how far the
 part leads from *every* step a session may have reached before it.  These short
 lists, one per part and flow, are then applied in time order.  A part ends with
-a (user, hour) segment or an Arrow batch, never between rows of equal time.
+a segment or an Arrow batch, never between rows of equal time.
 That takes a list per part and flow, so only users with very many rows are treated
 so.  All rows of any other user meet in one task, which follows the flows'
 common beginnings together and returns nothing but counts.
@@ -182,20 +182,21 @@ def session_funnel(events: DataFrame, flows: DataFrame, gap_minutes: int = SESSI
     # At most one user per BUSY_ROWS rows.
     busy = [r.user_id for r in events.where("user_id IS NOT NULL").groupBy("user_id").count().where(F.col("count") > BUSY_ROWS).collect()]
     is_busy = F.col("user_id").isin(busy)
-    marked = segment_rows(events.where(is_busy), gap_minutes)
-    sessions = session_segments(marked, gap_minutes)
+    n_rows = events.count()
+    marked = segment_rows(events.where(is_busy), n_rows, gap_minutes)
+    sessions = session_segments(marked, n_rows, gap_minutes)
     others = (
         events.where(F.col("user_id").isNotNull() & F.col("timestamp").isNotNull() & ~is_busy)
         .select("user_id", F.unix_micros("timestamp").alias("us"), "feature_id")
         .repartition("user_id")
         .sortWithinPartitions("user_id", "us")
     )
-    schema = "user_id string, bucket long, seg long, us long, flow_id long, reached array<int>"
+    schema = "user_id string, bucket long, us long, flow_id long, reached array<int>"
     parts, counted, block = [], [], []
 
     def add_pass() -> None:
         wanted = sorted({f for _, features in block for f in features if f is not None})
-        # The window that numbers segments leaves all rows of a (user, hour) in one partition.
+        # All rows of a segment lie in one partition.
         rows = (
             marked.where(F.col("feature_id").isin(wanted))
             .select(*SEGMENT_KEYS, "us", "feature_id")
@@ -260,10 +261,11 @@ def feature_co_usage(events: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES)
     sessions_b, sessions_both, lift = sessions_both * N / (sessions_a *
     sessions_b) over the N sessions that hold any feature.
     """
-    marked = segment_rows(events, gap_minutes)
+    n_rows = events.count()
+    marked = segment_rows(events, n_rows, gap_minutes)
     used = marked.where(F.col("feature_id").isNotNull()).select(*SEGMENT_KEYS, "feature_id").distinct()
     sets = (
-        used.join(session_segments(marked, gap_minutes), SEGMENT_KEYS)
+        used.join(session_segments(marked, n_rows, gap_minutes), SEGMENT_KEYS)
         .groupBy("user_id", "session")
         .agg(F.array_sort(F.collect_set("feature_id")).alias("features"))
         .groupBy("features")

@@ -7,15 +7,17 @@ continues the session).
 Sessionizing is sequential per user, and one account may send a large share
 of all rows, so the rows of one user are never sorted in a single task:
 
-1. rows are split into segments within each (user, UTC hour), with a window
-   over that bucket only;
-2. segments (at most one row per session per hour) are stitched per user: a
-   segment opens a new session when it starts more than the gap after the
-   previous segment ended.
+1. time is cut into buckets as long as the gap; a user's rows in one bucket
+   always share a session and make up a segment;
+2. segments are stitched per user: a segment opens a new session when it
+   starts more than the gap after the previous segment ended.
+
+Both steps are dealt to more tasks the more rows there are, so that what one
+task holds stays bounded.
 
 Per-segment summaries carry what stitching needs: bounds, row counts, the
 set of features and the first and last feature in (timestamp, feature_id)
-order, so transitions that cross an hour boundary are found too.
+order, so transitions that cross a bucket's boundary are found too.
 """
 
 from __future__ import annotations
@@ -28,38 +30,43 @@ from featurepulse.functions.time import MICROS_PER_DAY, MICROS_PER_HOUR, utc_dat
 SESSION_GAP_MINUTES = 30
 
 
-SEGMENT_KEYS = ["user_id", "bucket", "seg"]
+SEGMENT_KEYS = ["user_id", "bucket"]
+ROWS_PER_TASK = 1_000_000
 
 
-def segment_rows(events: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES) -> DataFrame:
-    """Rows with a user and their segment: ``seg`` numbers those of one (user, UTC hour ``bucket``)."""
-    gap = gap_minutes * 60_000_000
+def _dealt(df: DataFrame, rows: int, *keys: str) -> DataFrame:
+    """``df`` dealt by ``keys`` to the usual number of tasks, or to more if ``rows`` rows would be too many for them."""
+    tasks = -(-rows // ROWS_PER_TASK)
+    usual = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(tasks, *keys) if tasks > usual else df.repartition(*keys)
+
+
+def segment_rows(events: DataFrame, n_rows: int, gap_minutes: int = SESSION_GAP_MINUTES) -> DataFrame:
+    """Rows with a user and their segment, the ``bucket`` of time they lie in; a segment's rows share a partition.
+
+    ``n_rows``, the number of ``events``, decides over how many tasks they are dealt.
+    """
+    width = F.lit(max(gap_minutes * 60_000_000, 1)).cast("bigint")
     micros = F.unix_micros(F.col("timestamp"))
     rows = events.where(F.col("user_id").isNotNull()).select(
         "user_id",
         "timestamp",
         "feature_id",
-        F.round((micros - F.pmod(micros, F.lit(MICROS_PER_HOUR))) / F.lit(MICROS_PER_HOUR))
-        .cast("bigint")
-        .alias("bucket"),
+        F.call_function("div", micros - F.pmod(micros, width), width).alias("bucket"),
         micros.alias("us"),
     )
-    in_bucket = Window.partitionBy("user_id", "bucket").orderBy("us")
-    prev = F.lag("us").over(in_bucket)
-    opens = F.when(prev.isNull() | (F.col("us") - prev > F.lit(gap)), 1).otherwise(0)
-    running = in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return rows.withColumn("opens", opens).withColumn("seg", F.sum("opens").over(running))
+    return _dealt(rows, n_rows, *SEGMENT_KEYS)
 
 
-def session_segments(marked: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES) -> DataFrame:
-    """(user_id, bucket, seg, session): the number of the user's session that each segment belongs to."""
+def session_segments(marked: DataFrame, n_rows: int, gap_minutes: int = SESSION_GAP_MINUTES) -> DataFrame:
+    """(user_id, bucket, session): the number of the user's session that each segment belongs to."""
     bounds = marked.groupBy(*SEGMENT_KEYS).agg(F.min("us").alias("start_us"), F.max("us").alias("end_us"))
-    return _stitch(bounds, gap_minutes).select(*SEGMENT_KEYS, "session")
+    return _stitch(bounds, n_rows, gap_minutes).select(*SEGMENT_KEYS, "session")
 
 
-def _segments(events: DataFrame, gap_minutes: int) -> tuple[DataFrame, DataFrame]:
+def _segments(events: DataFrame, n_rows: int, gap_minutes: int) -> tuple[DataFrame, DataFrame]:
     """(segments, in-segment transitions) of rows with a user."""
-    marked = segment_rows(events, gap_minutes)
+    marked = segment_rows(events, n_rows, gap_minutes)
     keys = SEGMENT_KEYS
     feature_rows = F.when(F.col("feature_id").isNotNull(), F.struct("us", "feature_id"))
     segments = marked.groupBy(*keys).agg(
@@ -81,14 +88,14 @@ def _segments(events: DataFrame, gap_minutes: int) -> tuple[DataFrame, DataFrame
     return segments, inner
 
 
-def _stitch(segments: DataFrame, gap_minutes: int) -> DataFrame:
+def _stitch(segments: DataFrame, n_rows: int, gap_minutes: int) -> DataFrame:
     """Segments with a per-user session number."""
     gap = gap_minutes * 60_000_000
     per_user = Window.partitionBy("user_id").orderBy("start_us")
     prev_end = F.lag("end_us").over(per_user)
     opens = F.when(prev_end.isNull() | (F.col("start_us") - prev_end > F.lit(gap)), 1).otherwise(0)
     running = per_user.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return segments.withColumn("opens", opens).withColumn("session", F.sum("opens").over(running))
+    return _dealt(segments, n_rows, "user_id").withColumn("opens", opens).withColumn("session", F.sum("opens").over(running))
 
 
 def sessionize_events(events: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES) -> DataFrame:
@@ -100,8 +107,9 @@ def sessionize_events(events: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES)
     segments' feature lists in one buffer.  Each segment's rows count once,
     on its first exploded row.
     """
-    segments, _ = _segments(events, gap_minutes)
-    stitched = _stitch(segments, gap_minutes)
+    n_rows = events.count()
+    segments, _ = _segments(events, n_rows, gap_minutes)
+    stitched = _stitch(segments, n_rows, gap_minutes)
     flat = stitched.select(
         "user_id", "session", "start", "end", "events", F.posexplode_outer("features").alias("_pos", "_feature")
     )
@@ -124,9 +132,10 @@ def peak_concurrent_users(events: DataFrame, gap_minutes: int = SESSION_GAP_MINU
     Arrivals and departures are summed per instant, then followed within each
     UTC hour; a day only adds up its hours.  So no task sorts a whole day.
     """
-    marked = segment_rows(events.where(F.col("timestamp").isNotNull()), gap_minutes)
+    n_rows = events.count()
+    marked = segment_rows(events.where(F.col("timestamp").isNotNull()), n_rows, gap_minutes)
     bounds = marked.groupBy(*SEGMENT_KEYS).agg(F.min("us").alias("start_us"), F.max("us").alias("end_us"))
-    online = _stitch(bounds, gap_minutes).groupBy("user_id", "session").agg(
+    online = _stitch(bounds, n_rows, gap_minutes).groupBy("user_id", "session").agg(
         F.min("start_us").alias("start_us"), F.max("end_us").alias("end_us")
     )
     first_day, last_day = (F.unix_date(utc_date(F.timestamp_micros(c))) for c in ("start_us", "end_us"))
@@ -169,8 +178,9 @@ def feature_transitions(events: DataFrame, gap_minutes: int = SESSION_GAP_MINUTE
     Within a session, rows with a feature are taken in (timestamp, feature_id)
     order and each consecutive pair with different features adds one.
     """
-    segments, inner = _segments(events, gap_minutes)
-    stitched = _stitch(segments, gap_minutes).where(F.col("first_feature").isNotNull())
+    n_rows = events.count()
+    segments, inner = _segments(events, n_rows, gap_minutes)
+    stitched = _stitch(segments, n_rows, gap_minutes).where(F.col("first_feature").isNotNull())
     in_session = Window.partitionBy("user_id", "session").orderBy("start_us")
     crossing = (
         stitched.select(

@@ -6,6 +6,9 @@ import random
 from collections import defaultdict
 from datetime import datetime, timedelta, timezone
 
+from pyspark.sql import functions as F
+
+from featurepulse.operators import sessions
 from featurepulse.operators.delivery import repair_event_times, retried_receipts
 from featurepulse.operators.sessions import peak_concurrent_users
 
@@ -78,3 +81,11 @@ def test_peaks_equal_a_count_at_every_start(spark):
     assert got == expected
     assert max(users for users, _ in expected.values()) > 3
     assert peak_concurrent_users(events.where("false")).count() == 0
+
+
+def test_sessions_are_dealt_to_more_tasks_as_rows_grow(spark, monkeypatch):
+    monkeypatch.setattr(sessions, "ROWS_PER_TASK", 2)
+    events = spark.range(60).selectExpr("concat('u', id % 20) AS user_id", "timestamp_seconds(id * 1000) AS timestamp", "'f' AS feature_id")
+    marked = sessions.segment_rows(events, events.count())
+    assert marked.rdd.getNumPartitions() == 30
+    assert sessions.sessionize_events(events).agg(F.sum("events")).first()[0] == 60
