@@ -151,10 +151,9 @@ def peak_concurrent_users(events: DataFrame, gap_minutes: int = SESSION_GAP_MINU
                 )
             ),
         )
-        .groupBy("day", "us")
-        .agg(F.sum("change").alias("change"))
         .withColumn("hour", F.floor((F.col("us") - day_start) / F.lit(MICROS_PER_HOUR)))
     )
+    changes = _dealt(changes, n_rows, "day", "hour").groupBy("day", "hour", "us").agg(F.sum("change").alias("change"))
     so_far = Window.partitionBy("day", "hour").orderBy("us")
     # The largest struct holds the most users and, among equals, the earliest instant.
     hours = (
