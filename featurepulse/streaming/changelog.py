@@ -32,7 +32,8 @@ def _exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
+    # A batch without rows leaves a folder without partitions, which has no columns to read.
+    return fs.exists(hpath) and any("=" in s.getPath().getName() for s in fs.listStatus(hpath))
 
 
 def read_all(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
@@ -49,11 +50,13 @@ def read_before(spark: SparkSession, path: str, batch_id: int) -> DataFrame | No
     return spark.read.parquet(path).where(F.col(BATCH_COLUMN) < batch_id).drop(BATCH_COLUMN)
 
 
-def read_latest(spark: SparkSession, path: str, keys: list[str]) -> DataFrame | None:
-    """The latest version of each keyed row of a changelog."""
+def read_latest(spark: SparkSession, path: str, keys: list[str], before: int | None = None) -> DataFrame | None:
+    """The latest version of each keyed row of a changelog, or the one that held ``before`` some batch."""
     if not _exists(spark, path):
         return None
     df = spark.read.parquet(path)
+    if before is not None:
+        df = df.where(F.col(BATCH_COLUMN) < before)
     values = [c for c in df.columns if c not in keys and c != BATCH_COLUMN]
     latest = df.groupBy(*keys).agg(
         F.max_by(F.struct(*values), F.col(BATCH_COLUMN)).alias("v")
