@@ -53,7 +53,7 @@ def erase_users(
     on_hit_days = F.col("date").isin(hit)
     staged_events = days.hidden_sibling(spark, events_path, "staging")
     kept = events.where(on_hit_days).join(gone, "user_id", "left_anti").select(*events.columns)
-    days.write_days(kept, staged_events, "timestamp")
+    days.write_days_in_place(kept, staged_events, "timestamp")
     remaining = events.where(~on_hit_days).unionByName(spark.read.schema(events.schema).parquet(staged_events))
 
     stored = days.read_days(spark, metrics_path, metrics.metric_schema(window_days))

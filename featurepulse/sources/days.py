@@ -51,10 +51,14 @@ def write_days(df: DataFrame, path: str, order: str) -> str:
     Ranges of (date, ``order``) are dealt to the tasks, so a day with very many
     rows is written by several of them and a quiet one leaves a single file.
     """
+    return write_days_in_place(df.repartitionByRange("date", order), path, order)
+
+
+def write_days_in_place(df: DataFrame, path: str, order: str) -> str:
+    """As :func:`write_days`, by the tasks that hold the rows: for rows that come from few files a day."""
     with micros_timestamps(df.sparkSession):
         (
-            df.repartitionByRange("date", order)
-            .sortWithinPartitions("date", order)
+            df.sortWithinPartitions("date", order)
             .write.partitionBy("date")
             .option("compression", "zstd")
             .parquet(path)

@@ -192,3 +192,11 @@ def test_import_refuses_unreadable_timestamps(spark, tmp_out):
     text.selectExpr("event_id", "'yesterday' AS timestamp").write.parquet(f"{tmp_out}/bad")
     with pytest.raises(ValueError, match="could not be parsed"):
         upkeep.import_events(spark, [f"{tmp_out}/typed", f"{tmp_out}/bad"])
+
+
+def test_erasure_shuffles_no_events_to_write_them(spark, store, monkeypatch):
+    events, stored = store
+    dealt, real = [], days.write_days
+    monkeypatch.setattr(days, "write_days", lambda df, path, order: dealt.append(order) or real(df, path, order))
+    upkeep.erase_users(spark, events, stored, spark.createDataFrame([("gone",)], "user_id string"))
+    assert dealt == ["feature_id"]
