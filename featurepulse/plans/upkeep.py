@@ -9,6 +9,7 @@ following days of their window; those days are rewritten too, and no others.
 from __future__ import annotations
 
 from datetime import date, datetime, timedelta
+from functools import reduce
 from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +22,7 @@ from featurepulse.operators import metrics
 from featurepulse.session import scratch_path
 from featurepulse.sources import days, tables
 from featurepulse.sources.listing import list_files
-from featurepulse.sources.sinks import micros_timestamps
+from featurepulse.sources.sinks import micros_timestamps, setting
 
 
 def store_tables(events: DataFrame, events_path: str, metrics_path: str, window_days: int = 30) -> None:
@@ -146,11 +147,34 @@ def scattered_days(spark: SparkSession, path: str, target_bytes: int) -> list[tu
     return [(r.date, r.wanted) for r in found.select("date", wanted.alias("wanted")).orderBy("date").collect()]
 
 
+# Days merged by one job; each adds a scan to its plan.
+DAYS_PER_JOB = 100
+
+
+def _one_task_per_day(stored: DataFrame, whole: list[date]) -> DataFrame:
+    """Rows of the days ``whole``, each day in a partition of its own."""
+    return reduce(DataFrame.unionAll, [stored.where(F.col("date") == F.lit(d)).coalesce(1) for d in whole])
+
+
+def _dealt_to_files(stored: DataFrame, wanted: list[tuple[date, int]]) -> DataFrame:
+    """Rows of the given days, each day dealt evenly to its number of partitions."""
+    starts = accumulate((n for _, n in wanted), initial=0)
+    layout = stored.sparkSession.createDataFrame(
+        [(d, n, first) for (d, n), first in zip(wanted, starts)], "date date, _files long, _first long"
+    )
+    rows = stored.where(F.col("date").isin([d for d, _ in wanted])).select(
+        "*", F.xxhash64("_metadata.file_path", "_metadata.row_index").alias("_place")
+    )
+    file = (F.col("_first") + F.pmod("_place", "_files")).cast("int")
+    return rows.join(layout, "date").repartitionById(sum(n for _, n in wanted), file).select(*stored.columns)
+
+
 def compact_days(spark: SparkSession, path: str, order: str, target_bytes: int = 128 << 20) -> list[date]:
     """Merge the small files of each day of the table at ``path``; the days rewritten.
 
     Every row stays, repeats included, in ``order`` within its file.  A day ends as one file, or as files near
-    ``target_bytes`` if it is larger.  Rows are dealt by their place in the old files, so each task writes one
+    ``target_bytes`` if it is larger.  A day that fits in one file is read and written by one task, without a
+    shuffle.  Rows of larger days are dealt by their place in the old files, so each task writes one
     file of about equal size whatever the rows hold.  Merged files may compress better than expected and fit in
     fewer files still; such days are merged once more before anything is swapped, so a second run finds nothing
     to do.  A run that fails changes nothing or is finished by the next.
@@ -158,24 +182,22 @@ def compact_days(spark: SparkSession, path: str, order: str, target_bytes: int =
     days.finish_swaps(spark, path)
     changes, source = {}, path
     while days.has_days(spark, source) and (todo := scattered_days(spark, source, target_bytes)):
-        starts = accumulate((n for _, n in todo), initial=0)
-        layout = spark.createDataFrame([(d, n, first) for (d, n), first in zip(todo, starts)], "date date, _files long, _first long")
         stored = days.read_days(spark, source)
-        rows = stored.where(F.col("date").isin([d for d, _ in todo])).select(
-            "*", F.xxhash64("_metadata.file_path", "_metadata.row_index").alias("_place")
-        )
         staged = days.hidden_sibling(spark, path, "staging")
-        file = (F.col("_first") + F.pmod("_place", "_files")).cast("int")
-        with micros_timestamps(spark):
-            (
-                rows.join(layout, "date")
-                .repartitionById(sum(n for _, n in todo), file)
-                .select(*stored.columns)
-                .sortWithinPartitions("date", order)
-                .write.partitionBy("date")
-                .option("compression", "zstd")
-                .parquet(staged)
-            )
+        small, large = [d for d, n in todo if n == 1], [(d, n) for d, n in todo if n > 1]
+        merged = [_one_task_per_day(stored, small[i : i + DAYS_PER_JOB]) for i in range(0, len(small), DAYS_PER_JOB)]
+        if large:
+            merged.append(_dealt_to_files(stored, large))
+        # Else a union of single partitions is one partition again, and one task would write all days.
+        with micros_timestamps(spark), setting(spark, "spark.sql.unionOutputPartitioning", "false"):
+            for rows in merged:
+                (
+                    rows.sortWithinPartitions("date", order)
+                    .write.mode("append")
+                    .partitionBy("date")
+                    .option("compression", "zstd")
+                    .parquet(staged)
+                )
         changes |= {d: staged for d, _ in todo}
         source = staged
     if changes:

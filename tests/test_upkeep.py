@@ -194,6 +194,30 @@ def test_import_refuses_unreadable_timestamps(spark, tmp_out):
         upkeep.import_events(spark, [f"{tmp_out}/typed", f"{tmp_out}/bad"])
 
 
+def shuffled(spark, job) -> int:
+    """Number of shuffles that ``job`` makes."""
+    def made() -> int:
+        return spark.sparkContext._jsc.sc().newShuffleId()
+
+    before = made()
+    job()
+    return made() - before - 1
+
+
+def test_days_of_one_file_are_merged_by_a_task_each_without_a_shuffle(spark, tmp_out):
+    rows = spark.createDataFrame(ROWS, SCHEMA).withColumn("date", utc_date("timestamp"))
+    for _ in range(2):
+        rows.coalesce(1).write.mode("append").partitionBy("date").parquet(f"{tmp_out}/lake")
+    merged = []
+    # One shuffle adds up the sizes of each day's files and one puts the days in order, once before and once after.
+    listing = shuffled(spark, lambda: upkeep.scattered_days(spark, f"{tmp_out}/lake", 128 << 20))
+    assert shuffled(spark, lambda: merged.extend(upkeep.compact_days(spark, f"{tmp_out}/lake", "timestamp"))) == 2 * listing
+    found = files(f"{tmp_out}/lake")
+    assert len(merged) == len(found) == 6
+    assert len({f.split("-")[1] for names in found.values() for f in names}) == 6
+    assert days.read_days(spark, f"{tmp_out}/lake").count() == 2 * len(ROWS)
+
+
 def test_erasure_shuffles_no_events_to_write_them(spark, store, monkeypatch):
     events, stored = store
     dealt, real = [], days.write_days
