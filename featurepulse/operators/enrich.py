@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from featurepulse.functions.noise import seeded_half_normal_jitter
 from featurepulse.operators.latency import latency_value_counts, ranked_percentiles
+from featurepulse.operators.sessions import _dealt
 
 # Baseline latency in ms per feature; every other feature (and a missing one) gets the default.
 BASELINE_MS = {"menu": 30, "inventory": 30, "matchmake": 60, "level_load": 60}
@@ -30,33 +31,27 @@ def baseline_latency(feature: str = "feature_id", columns: list[str] | None = No
     return expr
 
 
-# Copies of one row that a single task regenerates.
+# Copies of one row that a single task counts or regenerates.
 COPY_CHUNK = 1_000_000
 
 
-def enrich_latency(
-    events: DataFrame, seed: int, sigma: float = JITTER_SIGMA_MS, copy_chunk: int = COPY_CHUNK
-) -> DataFrame:
-    """Overwrite (or append) latency_ms with baseline + floor(|N(0, sigma)|).
+# Enough for few rows to share one by chance, few enough to count them all in little memory.
+HASH_BUCKETS = 1 << 20
 
-    Each row gets its own draw from a hash of the seed, the row's content and
-    its index among identical copies, so results do not depend on how the
-    data is split and exact copies still draw independently.  Columns keep
-    their order; latency_ms is appended when the input has none.
 
-    Plan: rows that agree on everything but latency are counted with a
-    map-side partial count, then regenerated with their copy index 1..n --
-    exact, because the latency they differ in is overwritten.  A flood of
-    identical rows is thereby collapsed before the shuffle, and its copies are
-    regenerated in chunks of ``copy_chunk`` spread over tasks.
-    """
-    cols = events.columns
-    content = [c for c in cols if c != "latency_ms"]
+def _numbered(rows: DataFrame, content: list[str]) -> DataFrame:
+    """Every row's ``content`` with its index among identical copies."""
+    copies = F.sequence(F.lit(1).cast("bigint"), F.col("_n"))
+    return rows.groupBy(*content).agg(F.count(F.lit(1)).alias("_n")).select(*content, F.explode(copies).alias("_copy"))
+
+
+def _numbered_in_chunks(rows: DataFrame, content: list[str], copy_chunk: int) -> DataFrame:
+    """As :func:`_numbered`, the copies of one row spread over tasks."""
     one, chunk = F.lit(1).cast("bigint"), F.lit(copy_chunk).cast("bigint")
     last_chunk = F.floor((F.col("_n") - one) / chunk).cast("bigint")
-    tasks = int(events.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    keyed = (
-        events.groupBy(*content)
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (
+        rows.groupBy(*content)
         .agg(F.count(F.lit(1)).alias("_n"))
         .select(*content, "_n", F.explode(F.sequence(F.lit(0).cast("bigint"), last_chunk)).alias("_chunk"))
         .repartition(tasks, "_chunk", *content)
@@ -67,6 +62,36 @@ def enrich_latency(
             ).alias("_copy"),
         )
     )
+
+
+def enrich_latency(
+    events: DataFrame, seed: int, sigma: float = JITTER_SIGMA_MS, copy_chunk: int = COPY_CHUNK
+) -> DataFrame:
+    """Overwrite (or append) latency_ms with baseline + floor(|N(0, sigma)|).
+
+    Each row gets its own draw from a hash of the seed, the row's content and
+    its index among identical copies, so results do not depend on how the
+    data is split and exact copies still draw independently.  Columns keep
+    their order; latency_ms is appended when the input has none.
+
+    Plan: rows that agree on everything but latency are counted, then
+    regenerated with their copy index 1..n -- exact, because the latency they
+    differ in is overwritten.  More rows are dealt to more tasks, so what one
+    task counts stays bounded.  A flood of identical rows would meet in one of
+    them: counts per hash bucket tell where more than ``copy_chunk`` rows
+    would, and those rows are counted before the shuffle, their copies
+    regenerated in chunks of ``copy_chunk`` spread over tasks.
+    """
+    cols = events.columns
+    content = [c for c in cols if c != "latency_ms"]
+    bucket = F.pmod(F.xxhash64(*content), F.lit(HASH_BUCKETS))
+    sizes = events.groupBy(bucket.alias("bucket")).agg(F.count(F.lit(1)).alias("n"))
+    n_rows = sizes.agg(F.sum("n")).first()[0] or 0
+    # At most one bucket per ``copy_chunk`` rows.
+    floods = [r.bucket for r in sizes.where(F.col("n") > copy_chunk).collect()]
+    keyed = _numbered(_dealt(events.where(~bucket.isin(floods)).select(*content), n_rows, *content), content)
+    if floods:
+        keyed = keyed.unionByName(_numbered_in_chunks(events.where(bucket.isin(floods)), content, copy_chunk))
     # Instants count by their microseconds: as text they would follow the session time zone and lose digits.
     instants = {name for name, kind in events.dtypes if kind == "timestamp"}
     parts = [F.unix_micros(c).alias(c) if c in instants else F.col(c) for c in content]

@@ -7,7 +7,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from featurepulse.operators import activity, approx, counts, enrich, graph, models
+from featurepulse.operators import activity, approx, counts, enrich, graph, models, sessions
 from featurepulse.sources.sinks import read_events_csv, write_events_csv
 from featurepulse.sources.tables import usage_events
 
@@ -191,3 +191,11 @@ def test_csv_export_keeps_empty_strings(spark, tmp_out):
     rows = spark.createDataFrame([("", "a"), (None, "b"), (" ", "c")], "user_id string, event string")
     write_events_csv(spark, rows, tmp_out + "/csv")
     assert sorted(read_events_csv(spark, tmp_out + "/csv", rows.schema).collect(), key=lambda r: r.event) == rows.collect()
+
+
+def test_enrichment_deals_more_rows_to_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(sessions, "ROWS_PER_TASK", 10)
+    events = spark.range(400).selectExpr("id AS event_id", "concat('lab_', id % 3) AS feature_id")
+    enriched = enrich.enrich_latency(events, 1)
+    assert enriched.rdd.getNumPartitions() == 40
+    assert enriched.select("event_id").distinct().count() == 400
